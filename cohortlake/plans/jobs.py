@@ -10,11 +10,16 @@ summary of what it wrote).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cohortlake.operators import marts
+from cohortlake.operators import checks, marts, metrics
+from cohortlake.operators.marts import MARTS_SQL
+from cohortlake.operators.star import STAR_SQL
+from cohortlake.plans import quality
 from cohortlake.plans.workspace import Workspace
 from cohortlake.session import apply_job_conf, new_run_folder
-from cohortlake.sources.tables import write_table, read_table
+from cohortlake.sources.landing import read_landed
+from cohortlake.sources.tables import read_table, write_table
 
 
 def workspace(spark: SparkSession, source_dir: str, job: str) -> Workspace:
@@ -89,3 +94,374 @@ def approx_daily_games(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = workspace(spark, source_dir, "approx_daily_games")
     write_table(marts.approx_daily_games(ws.table("fact_games")), ws.root, "mart_daily_games_approx")
     return read_table(spark, ws.root, "mart_daily_games_approx")
+
+
+# ---------------------------------------------------------------------------
+# Checks.  Each returns its violations; no rows means the check passes.
+
+
+def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Games fact rows with a missing player rating."""
+    fact = workspace(spark, source_dir, "check_not_null").table("fact_games")
+    return checks.check_not_null(fact, "player_rating", ["game_key", "player_key", "player_rating"])
+
+
+def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Player keys landed more than once in the profiles (re-fetches and repeats)."""
+    return checks.check_unique(read_landed(spark, source_dir, "profiles"), "player_key")
+
+
+def check_unique_combination(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Archive listings repeated for the same player and month."""
+    return checks.check_unique_combination(read_landed(spark, source_dir, "archive_index"), ["player_key", "archive_month"])
+
+
+def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Result buckets outside win, loss and draw."""
+    fact = workspace(spark, source_dir, "check_accepted_values").table("fact_games")
+    return checks.check_accepted_values(fact, "result_bucket", ["win", "loss", "draw"])
+
+
+def check_accepted_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Games whose player rating lies outside 100 to 3600."""
+    fact = workspace(spark, source_dir, "check_accepted_range").table("fact_games")
+    return checks.check_accepted_range(fact, "player_rating", 100, 3600, ["game_key", "player_rating"])
+
+
+def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed archive rows whose owner has no landed profile."""
+    games = read_landed(spark, source_dir, "archive_games")
+    profiles = read_landed(spark, source_dir, "profiles")
+    return checks.check_relationships(games, "player_key", profiles, "player_key", ["game_id", "player_key", "fetched_at"])
+
+
+def check_not_null_proportion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A row when fewer than 99% of players have a join date."""
+    players = workspace(spark, source_dir, "check_not_null_proportion").table("dim_players")
+    return checks.check_not_null_proportion(players, "joined_date", 0.99)
+
+
+def check_expression(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Funnel cohorts where month-6 activity is below month-3 activity."""
+    funnel = workspace(spark, source_dir, "check_expression").table("mart_growth_funnel")
+    return checks.check_expression(
+        funnel, "active_by_month6 >= active_by_month3", ["cohort_month", "active_by_month3", "active_by_month6"]
+    )
+
+
+def check_not_in_future(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Games dated after the pinned run date."""
+    ws = workspace(spark, source_dir, "check_not_in_future")
+    return checks.check_not_in_future(ws.table("fact_games"), "game_date", ws.as_of, ["game_key", "game_date"])
+
+
+def reconcile_daily_games(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dates where the daily mart disagrees with the fact, or only one side has."""
+    ws = workspace(spark, source_dir, "reconcile_daily_games")
+    return checks.reconcile_group_counts(ws.table("mart_daily_games"), ws.table("fact_games"), "game_date", "games_played")
+
+
+def reconcile_time_class_total(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A row when the time-class mart's total differs from the fact's row count."""
+    ws = workspace(spark, source_dir, "reconcile_time_class_total")
+    return checks.reconcile_total(ws.table("mart_time_class_performance"), ws.table("fact_games"), "games")
+
+
+def reconcile_segment_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Players in only one of the segments mart and the player dimension."""
+    ws = workspace(spark, source_dir, "reconcile_segment_coverage")
+    return checks.reconcile_key_coverage(ws.table("mart_player_segments"), ws.table("dim_players"), "player_key")
+
+
+def check_rating_diff(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Games whose stored rating difference is wrong."""
+    return checks.check_rating_diff(workspace(spark, source_dir, "check_rating_diff").table("fact_games"))
+
+
+def check_retention_bound(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Retention cells with more active players than the cohort."""
+    return checks.check_retention_bound(workspace(spark, source_dir, "check_retention_bound").table("mart_retention"))
+
+
+def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fifty-check report over the curated tables."""
+    ws = workspace(spark, source_dir, "quality_report")
+    return quality.quality_report(ws.curated(), ws.as_of)
+
+
+def validate_landed_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rules broken by landed profile rows, written beside the processed profiles."""
+    ws = workspace(spark, source_dir, "validate_landed_profiles")
+    ws.table("processed_profiles")
+    bad = checks.validate_landed_profiles(ws.landed("profiles"), ws.as_of)
+    write_table(bad, ws.root, "profile_violations")
+    return read_table(spark, ws.root, "profile_violations")
+
+
+def validate_landed_archives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rules broken by landed archive rows, written as the quarantine of invalid rows."""
+    ws = workspace(spark, source_dir, "validate_landed_archives")
+    bad = checks.validate_landed_archives(ws.landed("archive_games"), ws.as_of)
+    write_table(bad, ws.root, "archive_violations")
+    return read_table(spark, ws.root, "archive_violations")
+
+
+def archive_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Archive months listed but never landed, and landed months the listing lacks."""
+    return checks.archive_completeness(
+        read_landed(spark, source_dir, "archive_index"), read_landed(spark, source_dir, "archive_games")
+    )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the checks above, over the landed tables and the
+# star and mart CTEs; the tests compare each job with its text.
+
+_AS_OF_SQL = "DATE '2025-01-15'"
+_MIDNIGHT_SQL = "TIMESTAMP '2025-01-15 00:00:00'"
+
+CHECK_NOT_NULL_SQL = STAR_SQL + "select game_key, player_key, player_rating from fact_games where player_rating is null"
+CHECK_UNIQUE_SQL = """
+select player_key, count(*) as n_records from profiles
+where player_key is not null group by player_key having count(*) > 1
+"""
+CHECK_UNIQUE_COMBINATION_SQL = """
+select player_key, archive_month, count(*) as n_records from archive_index
+group by player_key, archive_month having count(*) > 1
+"""
+CHECK_ACCEPTED_VALUES_SQL = STAR_SQL + """
+select result_bucket, count(*) as n_records from fact_games
+where result_bucket is not null and result_bucket not in ('win', 'loss', 'draw') group by result_bucket
+"""
+CHECK_ACCEPTED_RANGE_SQL = STAR_SQL + """
+select game_key, player_rating from fact_games where player_rating < 100 or player_rating > 3600
+"""
+CHECK_RELATIONSHIPS_SQL = """
+select game_id, player_key, fetched_at from archive_games g
+where player_key is not null and not exists (select 1 from profiles p where p.player_key = g.player_key)
+"""
+CHECK_NOT_NULL_PROPORTION_SQL = STAR_SQL + """
+select cast(count(joined_date) as double) / count(*) as non_null_proportion from dim_players
+having count(*) > 0 and cast(count(joined_date) as double) / count(*) < 0.99
+"""
+CHECK_EXPRESSION_SQL = MARTS_SQL + """
+select cohort_month, active_by_month3, active_by_month6 from mart_growth_funnel
+where not (active_by_month6 >= active_by_month3)
+"""
+CHECK_NOT_IN_FUTURE_SQL = STAR_SQL + f"select game_key, game_date from fact_games where game_date > {_AS_OF_SQL}"
+RECONCILE_DAILY_GAMES_SQL = MARTS_SQL + """
+, fact_counts as (select game_date, count(*) as n_fact from fact_games group by game_date)
+select coalesce(d.game_date, f.game_date) as game_date, d.games_played, f.n_fact
+from mart_daily_games d full outer join fact_counts f on d.game_date = f.game_date
+where coalesce(d.games_played, -1) <> coalesce(f.n_fact, -1)
+"""
+RECONCILE_TIME_CLASS_TOTAL_SQL = MARTS_SQL + """
+select * from (
+    select (select sum(games) from mart_time_class_performance)::bigint as mart_total,
+           (select count(*) from fact_games)::bigint as fact_total
+) where mart_total <> fact_total
+"""
+RECONCILE_SEGMENT_COVERAGE_SQL = MARTS_SQL + """
+select coalesce(s.player_key, p.player_key) as player_key
+from mart_player_segments s full outer join dim_players p on s.player_key = p.player_key
+where s.player_key is null or p.player_key is null
+"""
+CHECK_RATING_DIFF_SQL = STAR_SQL + """
+select game_key, player_rating, opponent_rating, rating_diff from fact_games
+where opponent_rating is not null and rating_diff is not null and rating_diff <> player_rating - opponent_rating
+"""
+CHECK_RETENTION_BOUND_SQL = MARTS_SQL + """
+select cohort_month, months_since_join, active_players, cohort_size from mart_retention
+where active_players > cohort_size
+"""
+_TRIM = "' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)"
+VALIDATE_LANDED_PROFILES_SQL = f"""
+select player_key, fetched_at, rule from (
+    select player_key, fetched_at, 'null_joined' as rule, 1 as k from profiles where joined is null
+    union all select player_key, fetched_at, 'joined_in_future', 2 from profiles
+        where make_timestamp(joined * 1000000) > {_MIDNIGHT_SQL}
+    union all select player_key, fetched_at, 'last_online_before_joined', 3 from profiles where last_online < joined
+    union all select player_key, fetched_at, 'username_not_normal', 4 from profiles
+        where username <> lower(trim(username, {_TRIM}))
+    union all select player_key, fetched_at, 'empty_title', 5 from profiles where title = ''
+    union all select player_key, fetched_at, 'unknown_status', 6 from profiles
+        where status is null or status not in ('premium', 'basic', 'staff', 'mod', 'closed',
+                                               'closed:fair_play_violations')
+)
+"""
+_RESULTS_SQL = (
+    "('win', 'checkmated', 'resigned', 'timeout', 'abandoned', 'agreed', 'repetition', 'stalemate', "
+    "'insufficient', '50move', 'timevsinsufficient', 'kingofthehill', 'threecheck', 'bughousepartnerlose', 'lose')"
+)
+VALIDATE_LANDED_ARCHIVES_SQL = f"""
+select game_id, player_key, fetched_at, rule from (
+    select game_id, player_key, fetched_at, 'null_end_time' as rule from archive_games where end_time is null
+    union all select game_id, player_key, fetched_at, 'end_in_future' from archive_games
+        where make_timestamp(end_time * 1000000) > {_MIDNIGHT_SQL}
+    union all select game_id, player_key, fetched_at, 'month_mismatch' from archive_games
+        where archive_month <> date_trunc('month', make_timestamp(end_time * 1000000))::date
+    union all select game_id, player_key, fetched_at, 'null_time_class' from archive_games where time_class is null
+    union all select game_id, player_key, fetched_at, 'rating_out_of_range' from archive_games
+        where white.rating is null or white.rating < 100 or white.rating > 3600
+           or black.rating is null or black.rating < 100 or black.rating > 3600
+    union all select game_id, player_key, fetched_at, 'unknown_result' from archive_games
+        where white.result is null or white.result not in {_RESULTS_SQL}
+           or black.result is null or black.result not in {_RESULTS_SQL}
+)
+"""
+ARCHIVE_COMPLETENESS_SQL = """
+select coalesce(l.player_key, g.player_key) as player_key,
+       coalesce(l.archive_month, g.archive_month) as archive_month,
+       case when g.player_key is null then 'listed_only' else 'landed_only' end as side
+from (select distinct player_key, archive_month from archive_index) l
+full outer join (select distinct player_key, archive_month from archive_games) g
+  on l.player_key = g.player_key and l.archive_month = g.archive_month
+where l.player_key is null or g.player_key is null
+"""
+
+
+# ---------------------------------------------------------------------------
+# Metric and serving queries over the marts.
+
+
+def _marts(spark: SparkSession, source_dir: str, job: str, *names: str) -> list[DataFrame]:
+    ws = workspace(spark, source_dir, job)
+    return [ws.table(n) for n in names]
+
+
+def metric_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Games and mean player rating by colour and rated flag, as the chart builder asks."""
+    (fact,) = _marts(spark, source_dir, "metric_query", "fact_games")
+    return metrics.metric_query(
+        fact,
+        [metrics.Metric("games", "COUNT", "*"), metrics.Metric("avg_player_rating", "AVG", "player_rating")],
+        group_by=["player_color", "rated"],
+    ).select("player_color", "rated", F.col("games").cast("long"), F.col("avg_player_rating").cast("double"))
+
+
+def raw_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Date, games and win rate of the daily mart, unaggregated and limited."""
+    (daily,) = _marts(spark, source_dir, "raw_query", "mart_daily_games")
+    return metrics.raw_query(daily, ["game_date", "games_played", "win_rate"])
+
+
+def total_games(spark: SparkSession, source_dir: str) -> DataFrame:
+    (daily,) = _marts(spark, source_dir, "total_games", "mart_daily_games")
+    return metrics.total_games(daily)
+
+
+def avg_retention_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    (retention,) = _marts(spark, source_dir, "avg_retention_curve", "mart_retention")
+    return metrics.avg_retention_curve(retention)
+
+
+def games_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    (daily,) = _marts(spark, source_dir, "games_per_day", "mart_daily_games")
+    return metrics.games_per_day(daily)
+
+
+def players_by_recency(spark: SparkSession, source_dir: str) -> DataFrame:
+    (segments,) = _marts(spark, source_dir, "players_by_recency", "mart_player_segments")
+    return metrics.players_by_recency(segments)
+
+
+def month6_retention_by_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
+    (funnel,) = _marts(spark, source_dir, "month6_retention_by_cohort", "mart_growth_funnel")
+    return metrics.month6_retention_by_cohort(funnel)
+
+
+def time_control_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    (perf,) = _marts(spark, source_dir, "time_control_table", "mart_time_class_performance")
+    return metrics.time_control_table(perf)
+
+
+def segment_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
+    (segments,) = _marts(spark, source_dir, "segment_sizes", "mart_player_segments")
+    return metrics.segment_sizes(segments)
+
+
+def time_controls_by_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    (perf,) = _marts(spark, source_dir, "time_controls_by_volume", "mart_time_class_performance")
+    return metrics.time_controls_by_volume(perf)
+
+
+def largest_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    (segments,) = _marts(spark, source_dir, "largest_segment", "mart_player_segments")
+    return metrics.largest_segment(segments)
+
+
+def retention_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    (retention,) = _marts(spark, source_dir, "retention_change", "mart_retention")
+    return metrics.retention_change(retention)
+
+
+def best_time_control(spark: SparkSession, source_dir: str) -> DataFrame:
+    (perf,) = _marts(spark, source_dir, "best_time_control", "mart_time_class_performance")
+    return metrics.best_time_control(perf)
+
+
+def notebook_mart_analytics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The notebook's retention curve, segment sizes and time controls by volume."""
+    return metrics.notebook_mart_analytics(workspace(spark, source_dir, "notebook_mart_analytics").curated())
+
+
+def chatbot_demo_answers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """English answers to the three demo questions over the marts."""
+    return metrics.chatbot_demo_answers(workspace(spark, source_dir, "chatbot_demo_answers").curated())
+
+
+METRIC_QUERY_SQL = STAR_SQL + """
+select player_color, rated, count(*) as games, avg(player_rating)::double as avg_player_rating
+from fact_games group by player_color, rated
+"""
+RAW_QUERY_SQL = MARTS_SQL + """
+select game_date, games_played, win_rate from mart_daily_games order by game_date nulls last limit 5000
+"""
+TOTAL_GAMES_SQL = MARTS_SQL + "select sum(games_played)::bigint as games from mart_daily_games"
+AVG_RETENTION_CURVE_SQL = MARTS_SQL + """
+select months_since_join,
+       cast(sum(round(retention_rate * 1000)::bigint) as double) / (count(retention_rate) * 1000) as avg_retention
+from mart_retention group by months_since_join order by months_since_join
+"""
+GAMES_PER_DAY_SQL = MARTS_SQL + """
+select game_date, sum(games_played)::bigint as games from mart_daily_games
+group by game_date order by game_date nulls last limit 5000
+"""
+PLAYERS_BY_RECENCY_SQL = MARTS_SQL + """
+select recency_segment, count(player_key) as players from mart_player_segments
+group by recency_segment order by recency_segment nulls last limit 5000
+"""
+MONTH6_RETENTION_BY_COHORT_SQL = MARTS_SQL + """
+select cohort_month, avg(pct_retained_month6) as pct_month6 from mart_growth_funnel
+group by cohort_month order by cohort_month nulls last limit 5000
+"""
+TIME_CONTROL_TABLE_SQL = MARTS_SQL + """
+select time_class, rules, games, win_rate, avg_player_rating from mart_time_class_performance
+order by time_class nulls last, rules nulls last, games nulls last, win_rate nulls last,
+         avg_player_rating nulls last limit 5000
+"""
+SEGMENT_SIZES_SQL = MARTS_SQL + """
+select recency_segment, count(*) as players from mart_player_segments group by recency_segment
+"""
+TIME_CONTROLS_BY_VOLUME_SQL = MARTS_SQL + """
+select time_class, rules, games, win_rate, avg_player_rating from mart_time_class_performance
+"""
+LARGEST_SEGMENT_SQL = MARTS_SQL + """
+, counts as (select recency_segment, count(*) as players from mart_player_segments group by recency_segment)
+select recency_segment, players from counts where players = (select max(players) from counts)
+"""
+RETENTION_CHANGE_SQL = MARTS_SQL + """
+, curve as (
+    select months_since_join,
+           cast(sum(round(retention_rate * 1000)::bigint) as double) / (count(retention_rate) * 1000) as avg_retention
+    from mart_retention group by months_since_join
+)
+select months_since_join, avg_retention,
+       avg_retention - lag(avg_retention) over (order by months_since_join) as change_from_previous,
+       avg_retention - first_value(avg_retention) over (order by months_since_join) as change_from_start
+from curve where months_since_join between 1 and 6 order by months_since_join
+"""
+BEST_TIME_CONTROL_SQL = MARTS_SQL + """
+, eligible as (select * from mart_time_class_performance where games >= 50 and win_rate is not null)
+select time_class, rules, games, win_rate from eligible where win_rate = (select max(win_rate) from eligible)
+"""

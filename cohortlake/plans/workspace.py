@@ -24,6 +24,16 @@ from cohortlake.sources.tables import read_table, write_table
 # The run date pinned for recency, tenure and not-in-the-future checks.
 DEFAULT_AS_OF = dt.date(2025, 1, 15)
 
+# The six marts, in build order.
+MART_NAMES = (
+    "mart_retention",
+    "mart_growth_funnel",
+    "mart_player_segments",
+    "mart_daily_games",
+    "mart_time_class_performance",
+    "mart_rating_trend",
+)
+
 # Declared schemas of written tables, by table name.
 _SCHEMAS = {
     "processed_profiles": schemas.PROCESSED_PROFILES,
@@ -91,6 +101,13 @@ class Workspace:
         """True when table ``name`` is already written and recorded."""
         return name in self._done
 
+    def curated(self) -> dict[str, DataFrame]:
+        """The eleven curated tables by their marts-layer names (star copies and marts)."""
+        out = {copy: self.table(source) for copy, source in schemas.CONFORMED.items()}
+        for name in MART_NAMES:
+            out[name] = self.table(name)
+        return out
+
     def star(self) -> dict[str, DataFrame]:
         """The five star tables, built and written."""
         return {name: self.table(name) for name in schemas.STAR}
