@@ -9,15 +9,20 @@ summary of what it wrote).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortlake.operators import checks, marts, metrics
 from cohortlake.operators.marts import MARTS_SQL
 from cohortlake.operators.star import STAR_SQL
-from cohortlake.plans import quality
+from cohortlake.plans import pipeline, quality
 from cohortlake.plans.workspace import Workspace
 from cohortlake.session import apply_job_conf, new_run_folder
+from cohortlake.schemas import STAR
+from cohortlake.sources import warehouse as wh
 from cohortlake.sources.landing import read_landed
 from cohortlake.sources.tables import read_table, write_table
 
@@ -465,3 +470,104 @@ BEST_TIME_CONTROL_SQL = MARTS_SQL + """
 , eligible as (select * from mart_time_class_performance where games >= 50 and win_rate is not null)
 select time_class, rules, games, win_rate from eligible where win_rate = (select max(win_rate) from eligible)
 """
+
+
+# ---------------------------------------------------------------------------
+# The chain's steps as jobs.  Each starts from the landed tables in a new run
+# folder and returns a small summary of what it wrote.
+
+
+def _root(spark: SparkSession, job: str) -> str:
+    apply_job_conf(spark)
+    return new_run_folder(spark, job)
+
+
+def _star(spark: SparkSession, source_dir: str, root: str) -> dict[str, DataFrame]:
+    processed = pipeline.ingest(spark, source_dir, os.path.join(root, "processed"))
+    star, _ = pipeline.build_star_schema(spark, processed, os.path.join(root, "star"))
+    return star
+
+
+def build_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and write the five star tables; one row per table with its row count."""
+    root = _root(spark, "build_star_schema")
+    processed = pipeline.ingest(spark, source_dir, os.path.join(root, "processed"))
+    _, counts = pipeline.build_star_schema(spark, processed, os.path.join(root, "star"))
+    return pipeline._counts(spark, counts)
+
+
+def export_star_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export the star as CSV folders; one row per table with the rows written."""
+    root = _root(spark, "export_star_csv")
+    written = wh.export_star_csv(_star(spark, source_dir, root), os.path.join(root, "export"))
+    return pipeline._counts(spark, written, EXPORT_COUNTS)
+
+
+def guarded_warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the exported star into an empty warehouse: (loaded, fact_games)."""
+    root = _root(spark, "guarded_warehouse_load")
+    wh.export_star_csv(_star(spark, source_dir, root), os.path.join(root, "export"))
+    loaded, rows = pipeline.load_star(spark, os.path.join(root, "export"), os.path.join(root, "warehouse"))
+    return spark.createDataFrame([(loaded, rows)], "loaded boolean, fact_games bigint")
+
+
+def _loaded_warehouse(spark: SparkSession, source_dir: str, root: str) -> str:
+    wh.export_star_csv(_star(spark, source_dir, root), os.path.join(root, "export"))
+    warehouse = os.path.join(root, "warehouse")
+    pipeline.load_star(spark, os.path.join(root, "export"), warehouse)
+    return warehouse
+
+
+def warehouse_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts of the five star tables in the loaded warehouse."""
+    root = _root(spark, "warehouse_row_counts")
+    warehouse = _loaded_warehouse(spark, source_dir, root)
+    return wh.table_row_counts(spark, warehouse, list(STAR))
+
+
+def conformed_star_copies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staging views and stored copies of the loaded star; one row per copy."""
+    root = _root(spark, "conformed_star_copies")
+    warehouse = _loaded_warehouse(spark, source_dir, root)
+    _, counts = pipeline.conformed_star_copies(spark, warehouse, os.path.join(root, "marts"))
+    return pipeline._counts(spark, counts)
+
+
+def build_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the eleven curated tables from the loaded star; one row per table."""
+    root = _root(spark, "build_marts")
+    warehouse = _loaded_warehouse(spark, source_dir, root)
+    _, counts = pipeline.build_marts(spark, warehouse, os.path.join(root, "marts"))
+    return pipeline._counts(spark, counts)
+
+
+def gated_publish(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the rebuilt curated layer only if all fifty checks pass."""
+    root = _root(spark, "gated_publish")
+    warehouse = _loaded_warehouse(spark, source_dir, root)
+    tables, _ = pipeline.build_marts(spark, warehouse, os.path.join(root, "marts"))
+    published, failed, version = pipeline.gated_publish(spark, tables, os.path.join(root, "published"))
+    return spark.createDataFrame([(published, failed, version)], "published boolean, failed_checks bigint, version string")
+
+
+def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole chain as one restartable job: (published, failed_checks, fact_games)."""
+    root = _root(spark, "full_refresh")
+    result = pipeline.full_refresh(spark, source_dir, root)
+    return spark.createDataFrame(
+        [(result["published"], result["failed_checks"], result["fact_games"])],
+        "published boolean, failed_checks bigint, fact_games bigint",
+    )
+
+
+def dashboard_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh the six dashboard datasets from the marts; one row per dataset."""
+    ws = workspace(spark, source_dir, "dashboard_datasets")
+    counts = pipeline.refresh_dashboard(spark, ws.curated(), os.path.join(ws.root, "dashboard"))
+    return pipeline._counts(spark, counts, DATASET_COUNTS)
+
+
+EXPORT_COUNTS = T.StructType(
+    [T.StructField("table_name", T.StringType()), T.StructField("rows_written", T.LongType())]
+)
+DATASET_COUNTS = T.StructType([T.StructField("dataset", T.StringType()), T.StructField("row_count", T.LongType())])

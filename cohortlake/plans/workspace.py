@@ -45,14 +45,25 @@ _SCHEMAS = {
 class Workspace:
     """Tables of one run: landed inputs in ``source_dir``, outputs under ``root``."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, root: str, as_of: dt.date = DEFAULT_AS_OF):
+    def __init__(
+        self,
+        spark: SparkSession,
+        source_dir: str | None,
+        root: str,
+        as_of: dt.date = DEFAULT_AS_OF,
+        inputs: dict[str, DataFrame] | None = None,
+        resume: bool = True,
+    ):
+        """``inputs`` supplies tables by name instead of building them (for
+        example processed tables from an earlier ingest).  With ``resume``
+        false, tables recorded by an earlier run in ``root`` are rebuilt."""
         self.spark = spark
         self.source_dir = source_dir
         self.root = root
         self.as_of = as_of
         self.log = CommitLog(spark, root)
-        self._done = set(self.log.done())
-        self._tables: dict[str, DataFrame] = {}
+        self._done = set(self.log.done()) if resume else set()
+        self._tables: dict[str, DataFrame] = dict(inputs or {})
         self._recipes: dict[str, Callable[[], DataFrame]] = {
             "processed_profiles": lambda: star.process_profiles(self.landed("profiles")),
             "processed_games": lambda: star.process_archive_games(self.landed("archive_games")),
