@@ -128,8 +128,9 @@ def _place_on_owner_side(games: DataFrame, profiles: DataFrame) -> DataFrame:
     return joined.withColumn("_side", side)
 
 
-def build_fact_games(games: DataFrame, profiles: DataFrame, dim_time_class: DataFrame) -> DataFrame:
-    """One row per archive row placed on its owner's side.
+def place_games(games: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Archive rows placed on their owner's side: the games fact without its
+    time-class key, plus the time_class and rules to look the key up by.
 
     game_key = 2 * game_id, plus 1 for black.  The result bucket is win, draw
     (agreed, repetition, stalemate, insufficient, 50move, timevsinsufficient)
@@ -141,7 +142,7 @@ def build_fact_games(games: DataFrame, profiles: DataFrame, dim_time_class: Data
     player_rating = F.when(is_white, F.col("white_rating")).otherwise(F.col("black_rating"))
     opponent_rating = F.when(is_white, F.col("black_rating")).otherwise(F.col("white_rating"))
     player_result = F.when(is_white, F.col("white_result")).otherwise(F.col("black_result"))
-    sided = placed.select(
+    return placed.select(
         (F.col("game_id") * 2 + F.when(is_white, F.lit(0)).otherwise(F.lit(1))).alias("game_key"),
         "player_key",
         F.to_date("end_time").alias("game_date"),
@@ -156,8 +157,13 @@ def build_fact_games(games: DataFrame, profiles: DataFrame, dim_time_class: Data
         result_bucket(player_result).alias("result_bucket"),
         (player_rating - opponent_rating).alias("rating_diff"),
     )
+
+
+def build_fact_games(games: DataFrame, profiles: DataFrame, dim_time_class: DataFrame) -> DataFrame:
+    """One row per archive row placed on its owner's side (see ``place_games``),
+    with the time-class key looked up by (time_class, rules)."""
     keys = dim_time_class.select("time_class", "rules", "time_class_key")
-    with_key = lookup_join(sided, keys, ["time_class", "rules"], "left", null_safe=True)
+    with_key = lookup_join(place_games(games, profiles), keys, ["time_class", "rules"], "left", null_safe=True)
     return conform(with_key, FACT_GAMES)
 
 

@@ -53,6 +53,13 @@ class CommitLog:
         rows = records.orderBy("recorded_at").collect()
         return {r["step"]: r["value"] for r in rows}
 
+    def values(self, step: str) -> list[str]:
+        """Every value recorded for ``step``, oldest first."""
+        records = self.records()
+        if records is None:
+            return []
+        return [r["value"] for r in records.filter(records.step == step).orderBy("recorded_at").collect()]
+
     def record(self, step: str, value: str = "") -> None:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         row = self.spark.createDataFrame([(step, value, now)], _SCHEMA)
