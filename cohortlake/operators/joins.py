@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Lookup tables up to this many rows are broadcast to every task.
 BROADCAST_ROWS = 2_000_000
@@ -64,7 +65,7 @@ def hot_keys(big: DataFrame, keys: Sequence[str], hot_key_rows: int = HOT_KEY_RO
     if not rows:
         return None
     spark = big.sparkSession
-    schema = big.select(*keys).schema.add("_salts", "int")
+    schema = T.StructType(big.select(*keys).schema.fields + [T.StructField("_salts", T.IntegerType())])
     data = [tuple(r[k] for k in keys) + (min(MAX_SALTS, -(-r["count"] // hot_key_rows)),) for r in rows]
     return spark.createDataFrame(data, schema)
 

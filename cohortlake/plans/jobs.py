@@ -28,9 +28,10 @@ from cohortlake.sources.tables import read_table, write_table
 
 
 def workspace(spark: SparkSession, source_dir: str, job: str) -> Workspace:
-    """A workspace in a fresh run folder for one run of ``job``."""
+    """A workspace in a fresh run folder for one run of ``job``; a fresh folder
+    has nothing to resume, so no step log is kept."""
     apply_job_conf(spark)
-    return Workspace(spark, source_dir, new_run_folder(spark, job))
+    return Workspace(spark, source_dir, new_run_folder(spark, job), durable=False)
 
 
 def ingest_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -483,7 +484,7 @@ def _root(spark: SparkSession, job: str) -> str:
 
 
 def _star(spark: SparkSession, source_dir: str, root: str) -> dict[str, DataFrame]:
-    processed = pipeline.ingest(spark, source_dir, os.path.join(root, "processed"))
+    processed = pipeline.ingest(spark, source_dir, os.path.join(root, "processed"), durable=False)
     star, _ = pipeline.build_star_schema(spark, processed, os.path.join(root, "star"))
     return star
 
@@ -491,7 +492,7 @@ def _star(spark: SparkSession, source_dir: str, root: str) -> dict[str, DataFram
 def build_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and write the five star tables; one row per table with its row count."""
     root = _root(spark, "build_star_schema")
-    processed = pipeline.ingest(spark, source_dir, os.path.join(root, "processed"))
+    processed = pipeline.ingest(spark, source_dir, os.path.join(root, "processed"), durable=False)
     _, counts = pipeline.build_star_schema(spark, processed, os.path.join(root, "star"))
     return pipeline._counts(spark, counts)
 
@@ -571,3 +572,41 @@ EXPORT_COUNTS = T.StructType(
     [T.StructField("table_name", T.StringType()), T.StructField("rows_written", T.LongType())]
 )
 DATASET_COUNTS = T.StructType([T.StructField("dataset", T.StringType()), T.StructField("row_count", T.LongType())])
+
+
+BUILD_STAR_SCHEMA_SQL = STAR_SQL + """
+select 'dim_date' as table_name, count(*) as row_count from dim_date
+union all select 'dim_players', count(*) from dim_players
+union all select 'dim_time_class', count(*) from dim_time_class
+union all select 'fact_games', count(*) from fact_games
+union all select 'fact_player_monthly_activity', count(*) from fact_player_monthly_activity
+"""
+EXPORT_STAR_CSV_SQL = STAR_SQL + """
+select 'dim_date' as table_name, count(*) as rows_written from dim_date
+union all select 'dim_players', count(*) from dim_players
+union all select 'dim_time_class', count(*) from dim_time_class
+union all select 'fact_games', count(*) from fact_games
+union all select 'fact_player_monthly_activity', count(*) from fact_player_monthly_activity
+"""
+WAREHOUSE_ROW_COUNTS_SQL = BUILD_STAR_SCHEMA_SQL
+GUARDED_WAREHOUSE_LOAD_SQL = STAR_SQL + "select true as loaded, count(*) as fact_games from fact_games"
+CONFORMED_STAR_COPIES_SQL = STAR_SQL + """
+select 'dim_players' as table_name, count(*) as row_count from dim_players
+union all select 'dim_time_class', count(*) from dim_time_class
+union all select 'dim_date', count(*) from dim_date
+union all select 'fct_games', count(*) from fact_games
+union all select 'fct_player_monthly_activity', count(*) from fact_player_monthly_activity
+"""
+BUILD_MARTS_SQL = MARTS_SQL + """
+select 'dim_players' as table_name, count(*) as row_count from dim_players
+union all select 'dim_time_class', count(*) from dim_time_class
+union all select 'dim_date', count(*) from dim_date
+union all select 'fct_games', count(*) from fact_games
+union all select 'fct_player_monthly_activity', count(*) from fact_player_monthly_activity
+union all select 'mart_retention', count(*) from mart_retention
+union all select 'mart_growth_funnel', count(*) from mart_growth_funnel
+union all select 'mart_player_segments', count(*) from mart_player_segments
+union all select 'mart_daily_games', count(*) from mart_daily_games
+union all select 'mart_time_class_performance', count(*) from mart_time_class_performance
+union all select 'mart_rating_trend', count(*) from mart_rating_trend
+"""

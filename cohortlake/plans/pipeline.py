@@ -42,9 +42,11 @@ def _counts(spark: SparkSession, counts: dict[str, int], schema: T.StructType =
     return spark.createDataFrame(list(counts.items()), schema)
 
 
-def ingest(spark: SparkSession, source_dir: str, processed_root: str) -> dict[str, DataFrame]:
-    """Process the landed profiles and archive games; writes both processed tables."""
-    ws = Workspace(spark, source_dir, processed_root)
+def ingest(spark: SparkSession, source_dir: str, processed_root: str, durable: bool = True) -> dict[str, DataFrame]:
+    """Process the landed profiles and archive games; writes both processed tables.
+
+    With ``durable``, each finished table is recorded so an interrupted ingest resumes."""
+    ws = Workspace(spark, source_dir, processed_root, durable=durable)
     return {"processed_profiles": ws.table("processed_profiles"), "processed_games": ws.table("processed_games")}
 
 
@@ -55,7 +57,7 @@ def build_star_schema(
     games that could not be placed.  Returns the written tables and their row counts.
 
     With ``resume``, tables an interrupted earlier run already wrote are kept."""
-    ws = Workspace(spark, None, star_root, inputs=processed, resume=resume)
+    ws = Workspace(spark, None, star_root, inputs=processed, resume=resume, durable=resume)
     tables = ws.star()
     ws.table("quarantined_games")
     return tables, {name: df.count() for name, df in tables.items()}
@@ -96,7 +98,7 @@ def build_marts(
     """Rebuild the curated layer: staging views, five copies, six marts; all fully rebuilt."""
     copies, counts = conformed_star_copies(spark, warehouse_root, marts_root)
     star = {table: copies[copy] for copy, table in schemas.CONFORMED.items()}
-    ws = Workspace(spark, None, marts_root, as_of, inputs=star)
+    ws = Workspace(spark, None, marts_root, as_of, inputs=star, durable=False)
     tables = dict(copies)
     for name in MART_NAMES:
         tables[name] = ws.table(name)
@@ -105,13 +107,20 @@ def build_marts(
 
 
 def gated_publish(
-    spark: SparkSession, tables: dict[str, DataFrame], publish_root: str, as_of: dt.date = DEFAULT_AS_OF
+    spark: SparkSession,
+    tables: dict[str, DataFrame],
+    publish_root: str,
+    as_of: dt.date = DEFAULT_AS_OF,
+    checks=None,
 ) -> tuple[bool, int, str]:
     """Write the tables as a new version, check that version, and publish it only
-    when every check passes.  Returns (published, failed checks, version)."""
+    when every check passes.  Returns (published, failed checks, version).
+
+    ``checks`` defaults to the fifty-check suite over the eleven curated tables."""
     version = pub.new_version()
-    written = pub.write_version({n: tables[n] for n in SUITE_TABLES}, publish_root, version)
-    report = quality_report(written, as_of)
+    names = SUITE_TABLES if checks is None else sorted({c.table for c in checks} | set(tables))
+    written = pub.write_version({n: tables[n] for n in names}, publish_root, version)
+    report = quality_report(written, as_of, checks)
     write_table(report, pub.version_path(publish_root, version), "quality_report")
     stored = read_table(spark, pub.version_path(publish_root, version), "quality_report")
     failed = stored.filter("status = 'fail'").count()

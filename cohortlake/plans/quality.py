@@ -123,6 +123,6 @@ def default_suite() -> list[Check]:
     ]
 
 
-def quality_report(tables: dict[str, DataFrame], as_of: dt.date) -> DataFrame:
-    """Run the default suite over the eleven curated tables."""
-    return C.run_checks(tables, default_suite(), as_of)
+def quality_report(tables: dict[str, DataFrame], as_of: dt.date, checks: list[Check] | None = None) -> DataFrame:
+    """Run ``checks`` (by default the fifty-check suite) over the curated tables."""
+    return C.run_checks(tables, default_suite() if checks is None else checks, as_of)

@@ -53,16 +53,18 @@ class Workspace:
         as_of: dt.date = DEFAULT_AS_OF,
         inputs: dict[str, DataFrame] | None = None,
         resume: bool = True,
+        durable: bool = True,
     ):
         """``inputs`` supplies tables by name instead of building them (for
         example processed tables from an earlier ingest).  With ``resume``
-        false, tables recorded by an earlier run in ``root`` are rebuilt."""
+        false, tables recorded by an earlier run in ``root`` are rebuilt.  With
+        ``durable`` false (a throw-away run folder) nothing is recorded at all."""
         self.spark = spark
         self.source_dir = source_dir
         self.root = root
         self.as_of = as_of
-        self.log = CommitLog(spark, root)
-        self._done = set(self.log.done()) if resume else set()
+        self.log = CommitLog(spark, root) if durable else None
+        self._done = set(self.log.done()) if (durable and resume) else set()
         self._tables: dict[str, DataFrame] = dict(inputs or {})
         self._recipes: dict[str, Callable[[], DataFrame]] = {
             "processed_profiles": lambda: star.process_profiles(self.landed("profiles")),
@@ -102,7 +104,8 @@ class Workspace:
             return self._tables[name]
         if name not in self._done:
             write_table(self._recipes[name](), self.root, name)
-            self.log.record(name)
+            if self.log is not None:
+                self.log.record(name)
             self._done.add(name)
         df = read_table(self.spark, self.root, name, _SCHEMAS.get(name))
         self._tables[name] = df
