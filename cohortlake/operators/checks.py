@@ -91,7 +91,7 @@ def check_relationships(
 def check_not_null_proportion(df: DataFrame, col: str, at_least: float) -> DataFrame:
     """One row with ``non_null_proportion`` when the share of non-null ``col`` is below
     ``at_least``; no row otherwise or when the table is empty."""
-    share = df.agg((F.count(col) / F.count(F.lit(1))).cast("double").alias("non_null_proportion"))
+    share = df.agg(F.try_divide(F.count(col), F.count(F.lit(1))).cast("double").alias("non_null_proportion"))
     return share.filter(F.col("non_null_proportion") < F.lit(at_least))
 
 
@@ -305,7 +305,7 @@ def _fused_failures(check: Check, df: DataFrame, as_of: dt.date) -> Column:
     if check.kind == "accepted_values":
         return F.count_distinct(F.when(col.isNotNull() & ~col.isin(*check.values), col))
     if check.kind == "not_null_proportion":
-        share = F.count(col) / F.count(F.lit(1))
+        share = F.try_divide(F.count(col), F.count(F.lit(1)))
         return F.when(share < F.lit(check.at_least), F.lit(1)).otherwise(F.lit(0))
     if check.kind == "expression":
         return F.count_if(~F.expr(check.expression))

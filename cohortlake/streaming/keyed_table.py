@@ -52,10 +52,13 @@ class KeyedTable:
     def _with_range(self, df: DataFrame) -> DataFrame:
         return df.withColumn(RANGE_COL, F.floor(F.col(self.range_key) / F.lit(self.range_width)).cast("long"))
 
+    @property
+    def _stored_schema(self) -> T.StructType:
+        return T.StructType(self.schema.fields + [T.StructField(RANGE_COL, T.LongType())])
+
     def _stored(self) -> DataFrame | None:
         try:
-            schema = T.StructType(self.schema.fields + [T.StructField(RANGE_COL, T.LongType())])
-            return self.spark.read.schema(schema).parquet(self.data_path)
+            return self.spark.read.schema(self._stored_schema).parquet(self.data_path)
         except AnalysisException as error:
             if is_missing_path(error):
                 return None
@@ -85,13 +88,16 @@ class KeyedTable:
             rows = self._with_range(batch.select(*self.schema.fieldNames()))
             # The set of touched ranges is bounded by the batch, not the table.
             ranges = [r[0] for r in rows.select(RANGE_COL).distinct().collect()]
+            if not ranges:
+                self.log.record(f"merged:{batch_id}")
+                return
             stored = self._stored()
             if stored is not None and ranges:
                 rows = rows.unionByName(stored.filter(F.col(RANGE_COL).isin(ranges)))
             merged = latest_per_key(rows, self.keys, self.order_col)
             merged.write.mode("overwrite").partitionBy(RANGE_COL).parquet(staged)
             self.log.record(step)
-        swap = self.spark.read.parquet(staged)
+        swap = self.spark.read.schema(self._stored_schema).parquet(staged)
         (
             swap.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
