@@ -7,6 +7,7 @@ import os
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import types as T
 
 from cohortlake.operators.checks import Check
 from cohortlake.plans import pipeline
@@ -100,3 +101,36 @@ def test_full_refresh_resumes_to_the_same_result(spark, scratch, data_dir):
     assert first == again
     assert first["fact_games"] > 0 and first["failed_checks"] >= 0
     assert first["published"] == (first["failed_checks"] == 0)
+
+
+def test_json_landing_reads_with_declared_schema(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from cohortlake.operators import star
+    from cohortlake.schemas import LANDED_ARCHIVE_GAMES
+    from cohortlake.sources.landing import ingest_json
+
+    # A made-up monthly archive document, one per line, with a games array.
+    path = os.path.join(scratch, "archives")
+    doc = (
+        '{"player_key": 10, "archive_month": "2024-01-01", "games": ['
+        '{"game_id": 1, "end_time": 1704103200, "time_class": "blitz", "rules": "chess", "rated": true,'
+        ' "url": "u1", "time_control": "180+2",'
+        ' "white": {"username": "Ann", "rating": 1500, "result": "win"},'
+        ' "black": {"username": "bob", "rating": 1490, "result": "resigned"}}]}'
+    )
+    spark.createDataFrame([(doc,)], "value string").write.text(path)
+    game = T.StructType([f for f in LANDED_ARCHIVE_GAMES.fields if f.name not in ("player_key", "archive_month", "fetched_at", "pgn")])
+    schema = T.StructType(
+        [T.StructField("player_key", T.LongType()), T.StructField("archive_month", T.DateType()), T.StructField("games", T.ArrayType(game))]
+    )
+    archives = ingest_json(spark, path, schema)
+    rows = archives.select("player_key", "archive_month", F.explode("games").alias("g")).select(
+        "g.game_id", "player_key", "archive_month", "g.url", "g.end_time", "g.time_control", "g.time_class", "g.rules",
+        "g.rated", "g.white", "g.black", F.lit(None).cast("string").alias("pgn"),
+        F.lit("2024-02-01 00:00:00").cast("timestamp_ntz").alias("fetched_at"),
+    )
+    got = star.process_archive_games(rows).collect()
+    assert [(r.game_id, r.white_username, r.black_result, r.end_time) for r in got] == [
+        (1, "Ann", "resigned", dt.datetime(2024, 1, 1, 10, 0))
+    ]
