@@ -546,8 +546,7 @@ def gated_publish(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the rebuilt curated layer only if all fifty checks pass."""
     root = _root(spark, "gated_publish")
     warehouse = _loaded_warehouse(spark, source_dir, root)
-    tables, _ = pipeline.build_marts(spark, warehouse, os.path.join(root, "marts"))
-    published, failed, version = pipeline.gated_publish(spark, tables, os.path.join(root, "published"))
+    published, failed, version = pipeline.build_and_publish(spark, warehouse, os.path.join(root, "published"))
     return spark.createDataFrame([(published, failed, version)], "published boolean, failed_checks bigint, version string")
 
 
@@ -610,3 +609,8 @@ union all select 'mart_daily_games', count(*) from mart_daily_games
 union all select 'mart_time_class_performance', count(*) from mart_time_class_performance
 union all select 'mart_rating_trend', count(*) from mart_rating_trend
 """
+FULL_REFRESH_SQL = (
+    "select failed = 0 as published, failed as failed_checks, fact_games from (select"
+    " (select count(*) from (" + quality.QUALITY_REPORT_SQL + ") where status = 'fail') as failed,"
+    " (select count(*) from (" + STAR_SQL + " select * from fact_games)) as fact_games)"
+)

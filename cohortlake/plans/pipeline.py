@@ -106,6 +106,27 @@ def build_marts(
     return tables, counts
 
 
+def publish_if_clean(
+    spark: SparkSession,
+    written: dict[str, DataFrame],
+    publish_root: str,
+    version: str,
+    as_of: dt.date = DEFAULT_AS_OF,
+    checks=None,
+) -> tuple[bool, int]:
+    """Check tables already written in ``version`` and publish the version only
+    when every check passes.  The report is stored beside the tables.
+    Returns (published, failed checks)."""
+    report = quality_report(written, as_of, checks)
+    write_table(report, pub.version_path(publish_root, version), "quality_report")
+    stored = read_table(spark, pub.version_path(publish_root, version), "quality_report")
+    failed = stored.filter("status = 'fail'").count()
+    if failed == 0:
+        pub.publish(spark, publish_root, version)
+        pub.expose_as_views(written)
+    return failed == 0, failed
+
+
 def gated_publish(
     spark: SparkSession,
     tables: dict[str, DataFrame],
@@ -116,18 +137,24 @@ def gated_publish(
     """Write the tables as a new version, check that version, and publish it only
     when every check passes.  Returns (published, failed checks, version).
 
-    ``checks`` defaults to the fifty-check suite over the eleven curated tables."""
+    ``checks`` defaults to the fifty-check suite over the eleven curated tables.
+    A failed gate leaves the previously published version in place."""
     version = pub.new_version()
     names = SUITE_TABLES if checks is None else sorted({c.table for c in checks} | set(tables))
     written = pub.write_version({n: tables[n] for n in names}, publish_root, version)
-    report = quality_report(written, as_of, checks)
-    write_table(report, pub.version_path(publish_root, version), "quality_report")
-    stored = read_table(spark, pub.version_path(publish_root, version), "quality_report")
-    failed = stored.filter("status = 'fail'").count()
-    if failed == 0:
-        pub.publish(spark, publish_root, version)
-        pub.expose_as_views(written)
-    return failed == 0, failed, version
+    published, failed = publish_if_clean(spark, written, publish_root, version, as_of, checks)
+    return published, failed, version
+
+
+def build_and_publish(
+    spark: SparkSession, warehouse_root: str, publish_root: str, as_of: dt.date = DEFAULT_AS_OF
+) -> tuple[bool, int, str]:
+    """Build the curated layer straight into a new version folder, check it and
+    publish it if clean; nothing is written twice."""
+    version = pub.new_version()
+    tables, _ = build_marts(spark, warehouse_root, pub.version_path(publish_root, version), as_of)
+    published, failed = publish_if_clean(spark, tables, publish_root, version, as_of)
+    return published, failed, version
 
 
 def refresh_dashboard(spark: SparkSession, marts: dict[str, DataFrame], out_root: str) -> dict[str, int]:
@@ -181,8 +208,9 @@ def full_refresh(
     if "publish" in done and not (force_ingest or force_reload):
         result = json.loads(done["publish"])
     else:
-        tables, _ = build_marts(spark, os.path.join(root, "warehouse"), os.path.join(root, "marts"), as_of)
-        published, failed, version = gated_publish(spark, tables, os.path.join(root, "published"), as_of)
+        published, failed, version = build_and_publish(
+            spark, os.path.join(root, "warehouse"), os.path.join(root, "published"), as_of
+        )
         result = {"published": published, "failed_checks": failed, "version": version}
         log.record("publish", json.dumps(result))
     return {"published": result["published"], "failed_checks": result["failed_checks"], "fact_games": fact_games}

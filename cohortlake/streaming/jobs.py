@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortlake.functions import month_offset, month_start
-from cohortlake.operators import marts, star
+from cohortlake.functions import month_offset, month_start, rounded_ratio
+from cohortlake.operators import star
 from cohortlake.operators.dedup import latest_per_key
 from cohortlake.schemas import (
     FACT_MONTHLY_ACTIVITY,
@@ -109,6 +109,21 @@ def profile_upsert(
     return _run(stream, handle, os.path.join(root, "checkpoints", "profile_upsert"), trigger, wait)
 
 
+def _signed_daily_counts(placed: DataFrame, sign: int) -> DataFrame:
+    return placed.groupBy("game_date", "player_key").agg(
+        (F.count(F.lit(1)) * sign).alias("games"),
+        (F.count_if(F.col("result_bucket") == "win") * sign).alias("wins"),
+        (F.count("result_bucket") * sign).alias("results"),
+    )
+
+
+_STATE_COLS = ["game_date", "player_key", "games", "wins", "results"]
+
+
+def _state_month(col: str = "game_date"):
+    return F.trunc(F.col(col), "month").alias("state_month")
+
+
 def daily_games(
     spark: SparkSession,
     landing_dir: str,
@@ -121,42 +136,89 @@ def daily_games(
     """Keep ``<root>/mart_daily_games`` equal to the daily games mart over all
     landed archive rows, with ``profiles`` the processed profiles.
 
-    Each batch is merged into the processed game table; the dates it touches
-    (its own rows' dates and the dates of rows it replaces) are recomputed
-    from the merged table and replace those dates in the mart.  Other dates
-    are carried over unchanged.  The mart version written by batch N is kept
-    in its own folder and becomes current when recorded, so a replay never
-    reads a half-written mart.
+    The job keeps an additive state: games, wins and results per (game date,
+    player), partitioned by month.  A batch changes it by a signed delta: +1
+    for each key's new latest row, -1 for the row it replaces (a re-fetch
+    that changes nothing cancels out).  Only the months the delta touches are
+    read and rewritten, and the mart rows of the touched dates are
+    recomputed from the state, so a batch costs in proportion to the batch,
+    not to the table.  The new state of a batch is staged and recorded before
+    anything is replaced, so a replayed batch reuses it instead of applying
+    the delta twice.
     """
-    table = processed_games_table(spark, root)
-    log = CommitLog(spark, os.path.join(root, "mart_daily_games"))
+    games = processed_games_table(spark, root)
+    base = os.path.join(root, "daily_state")
+    data, log = os.path.join(base, "data"), CommitLog(spark, base)
+    versions = os.path.join(root, "mart_daily_games", "versions")
+    mart_log = CommitLog(spark, os.path.join(root, "mart_daily_games"))
+    state_schema = "game_date date, player_key bigint, games bigint, wins bigint, results bigint, state_month date"
+
+    def stored_state() -> DataFrame | None:
+        try:
+            return spark.read.schema(state_schema).parquet(data)
+        except AnalysisException as error:
+            if is_missing_path(error):
+                return None
+            raise
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        staged = os.path.join(base, "staging", str(batch_id))
         rows = star.process_archive_games(batch)
-        replaced = table.rows_for_keys(rows)
-        touched = (
-            rows.select(F.to_date("end_time").alias("game_date"))
-            .unionByName(replaced.select(F.to_date("end_time").alias("game_date")))
-            .distinct()
+        if f"staged:{batch_id}" not in log.done():
+            replaced = games.rows_for_keys(rows)
+            latest = latest_per_key(rows.unionByName(replaced), ["game_id", "player_key"], "fetched_at")
+            delta = (
+                _signed_daily_counts(star.place_games(latest, profiles), 1)
+                .unionByName(_signed_daily_counts(star.place_games(replaced, profiles), -1))
+                .groupBy("game_date", "player_key")
+                .agg(F.sum("games").alias("games"), F.sum("wins").alias("wins"), F.sum("results").alias("results"))
+                .select(*_STATE_COLS, _state_month())
+            )
+            # Months touched by one batch: at most the months of the time span.
+            months = [r[0] for r in delta.select("state_month").distinct().collect()]
+            current = stored_state()
+            if current is not None and months:
+                present = [m for m in months if m is not None]
+                touched = F.col("state_month").isin(present)
+                if len(present) < len(months):
+                    touched = touched | F.col("state_month").isNull()
+                delta = delta.unionByName(current.filter(touched))
+            state = delta.groupBy("game_date", "player_key", "state_month").agg(
+                F.sum("games").alias("games"), F.sum("wins").alias("wins"), F.sum("results").alias("results")
+            )
+            # Zero rows stay, so a month whose games all moved keeps a partition to overwrite.
+            state.select(*_STATE_COLS, "state_month").write.mode("overwrite").partitionBy("state_month").parquet(staged)
+            log.record(f"staged:{batch_id}", ",".join("" if m is None else m.isoformat() for m in months))
+        games.merge(rows, batch_id)
+        new_state = spark.read.schema(state_schema).parquet(staged)
+        new_state.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "state_month"
+        ).parquet(data)
+        log.record(f"merged:{batch_id}")
+
+        live = new_state.filter(F.col("games") > 0)
+        fresh = live.groupBy("game_date").agg(
+            F.sum("games").alias("games_played"),
+            F.count(F.lit(1)).alias("distinct_players"),
+            F.sum("wins").alias("wins"),
+            F.sum("results").alias("results"),
+        ).select(
+            "game_date",
+            F.col("games_played").cast("long"),
+            F.col("distinct_players").cast("long"),
+            rounded_ratio(F.col("wins"), F.col("results")).alias("win_rate"),
         )
-        # The touched dates are bounded by the batch (at most one per day of the time span).
-        dates = [r[0] for r in touched.collect()]
-        table.merge(rows, batch_id)
-        present = [d for d in dates if d is not None]
-        wanted = F.to_date("end_time").isin(present)
-        if len(present) < len(dates):
-            wanted = wanted | F.col("end_time").isNull()
-        fresh = marts.daily_games(star.place_games(table.read().filter(wanted), profiles))
-        versions = os.path.join(root, "mart_daily_games", "versions")
-        earlier = [int(v) for v in log.values("current") if int(v) < batch_id]
+        earlier = [int(v) for v in mart_log.values("current") if int(v) < batch_id]
         if earlier:
             old = read_table(spark, versions, str(max(earlier)))
-            untouched = ~F.coalesce(F.col("game_date").isin(present), F.lit(False))
-            if len(present) < len(dates):
-                untouched = untouched & F.col("game_date").isNotNull()
-            fresh = old.filter(untouched).unionByName(fresh)
+            months = {r[0] for r in new_state.select("state_month").distinct().collect()}
+            present = [m for m in months if m is not None]
+            kept = ~F.coalesce(F.trunc("game_date", "month").isin(present), F.lit(False))
+            if None in months:
+                kept = kept & F.col("game_date").isNotNull()
+            fresh = old.filter(kept).unionByName(fresh)
         write_table(fresh, versions, str(batch_id))
-        log.record("current", str(batch_id))
+        mart_log.record("current", str(batch_id))
 
     stream = _stream(spark, landing_dir, LANDED_ARCHIVE_GAMES, max_files)
     return _run(stream, handle, os.path.join(root, "checkpoints", "daily_games"), trigger, wait)

@@ -134,3 +134,29 @@ def test_json_landing_reads_with_declared_schema(spark, scratch):
     assert [(r.game_id, r.white_username, r.black_result, r.end_time) for r in got] == [
         (1, "Ann", "resigned", dt.datetime(2024, 1, 1, 10, 0))
     ]
+
+
+def test_scan_warehouse_over_jdbc_reads_in_ranges(spark):
+    # An in-process, in-memory Derby database: no server and no port.
+    url = "jdbc:derby:memory:cohortlake_test;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    rows = spark.createDataFrame([(i, f"name{i}") for i in range(100)], "player_key long, username string")
+    rows.write.jdbc(url, "DIM_PLAYERS", mode="overwrite", properties=props)
+    jdbc = {"url": url, "properties": props, "column": "player_key", "lowerBound": 0, "upperBound": 100, "numPartitions": 4}
+    back = wh.scan_warehouse(spark, "DIM_PLAYERS", jdbc=jdbc)
+    assert back.rdd.getNumPartitions() == 4
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
+
+
+def test_materialize_as_view_and_table(spark, scratch):
+    from cohortlake.sources.tables import materialize
+
+    df = spark.createDataFrame([(1, "a"), (2, None)], "k long, v string")
+    view = materialize(df, "stg_example")
+    assert sorted(map(tuple, spark.table("stg_example").collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+    assert view.count() == 2
+    stored = materialize(df.filter("k = 1"), "example_table", "table", scratch)
+    assert [tuple(r) for r in stored.collect()] == [(1, "a")]
+    assert [tuple(r) for r in spark.table("example_table").collect()] == [(1, "a")]
+    with pytest.raises(ValueError):
+        materialize(df, "x", "table")

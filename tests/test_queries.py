@@ -8,7 +8,7 @@ import os
 import pytest
 
 from cohortlake.operators import marts, star
-from cohortlake.plans import jobs
+from cohortlake.plans import jobs, quality
 from compare import assert_same_rows
 
 CASES = {
@@ -26,13 +26,14 @@ CASES = {
     "daily_games": marts.DAILY_GAMES_SQL,
     "time_class_performance": marts.TIME_CLASS_PERFORMANCE_SQL,
     "rating_trend": marts.RATING_TREND_SQL,
+    "quality_report": quality.QUALITY_REPORT_SQL,
     **{name[:-4].lower(): getattr(jobs, name) for name in dir(jobs) if name.endswith("_SQL") and not name.startswith("_")},
 }
 CASES.pop("star", None)
 CASES.pop("marts", None)
 
 ORDERED = {"raw_query", "games_per_day", "avg_retention_curve", "retention_change", "time_control_table",
-           "players_by_recency", "month6_retention_by_cohort"}
+           "players_by_recency", "month6_retention_by_cohort", "quality_report"}
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
