@@ -64,3 +64,29 @@ class CommitLog:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         row = self.spark.createDataFrame([(step, value, now)], _SCHEMA)
         row.coalesce(1).write.mode("append").json(self.path)
+
+
+class Markers:
+    """Named completion markers under ``<root>/markers``, one tiny folder each.
+
+    Checking one marker reads one small path, so the cost does not grow with
+    the number of markers set (unlike scanning a log); used for per-batch
+    progress in long-running streams.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = os.path.join(root, "markers")
+
+    def is_set(self, name: str) -> bool:
+        try:
+            return not self.spark.read.schema(_SCHEMA).json(os.path.join(self.root, name)).isEmpty()
+        except AnalysisException as error:
+            if is_missing_path(error):
+                return False
+            raise
+
+    def set(self, name: str) -> None:
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        row = self.spark.createDataFrame([(name, "", now)], _SCHEMA)
+        row.coalesce(1).write.mode("overwrite").json(os.path.join(self.root, name))

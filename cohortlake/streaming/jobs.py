@@ -32,7 +32,7 @@ from cohortlake.schemas import (
     PROCESSED_PROFILES,
     conform,
 )
-from cohortlake.sources.commits import CommitLog, is_missing_path
+from cohortlake.sources.commits import CommitLog, Markers, is_missing_path
 from cohortlake.sources.tables import read_table, write_table
 from cohortlake.streaming.keyed_table import KeyedTable
 
@@ -124,6 +124,10 @@ def _state_month(col: str = "game_date"):
     return F.trunc(F.col(col), "month").alias("state_month")
 
 
+def _state_month_of_end():
+    return F.trunc(F.to_date("end_time"), "month").alias("state_month")
+
+
 def daily_games(
     spark: SparkSession,
     landing_dir: str,
@@ -148,7 +152,7 @@ def daily_games(
     """
     games = processed_games_table(spark, root)
     base = os.path.join(root, "daily_state")
-    data, log = os.path.join(base, "data"), CommitLog(spark, base)
+    data, markers = os.path.join(base, "data"), Markers(spark, base)
     versions = os.path.join(root, "mart_daily_games", "versions")
     mart_log = CommitLog(spark, os.path.join(root, "mart_daily_games"))
     state_schema = "game_date date, player_key bigint, games bigint, wins bigint, results bigint, state_month date"
@@ -163,9 +167,10 @@ def daily_games(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         staged = os.path.join(base, "staging", str(batch_id))
-        rows = star.process_archive_games(batch)
-        if f"staged:{batch_id}" not in log.done():
-            replaced = games.rows_for_keys(rows)
+        # The batch is read several times below; keep it (bounded by the batch size).
+        rows = star.process_archive_games(batch).persist()
+        if not markers.is_set(f"staged-{batch_id}"):
+            replaced = games.rows_for_keys(rows).persist()
             latest = latest_per_key(rows.unionByName(replaced), ["game_id", "player_key"], "fetched_at")
             delta = (
                 _signed_daily_counts(star.place_games(latest, profiles), 1)
@@ -175,7 +180,13 @@ def daily_games(
                 .select(*_STATE_COLS, _state_month())
             )
             # Months touched by one batch: at most the months of the time span.
-            months = [r[0] for r in delta.select("state_month").distinct().collect()]
+            months = [
+                r[0]
+                for r in rows.select(_state_month_of_end())
+                .unionByName(replaced.select(_state_month_of_end()))
+                .distinct()
+                .collect()
+            ]
             current = stored_state()
             if current is not None and months:
                 present = [m for m in months if m is not None]
@@ -187,14 +198,17 @@ def daily_games(
                 F.sum("games").alias("games"), F.sum("wins").alias("wins"), F.sum("results").alias("results")
             )
             # Zero rows stay, so a month whose games all moved keeps a partition to overwrite.
-            state.select(*_STATE_COLS, "state_month").write.mode("overwrite").partitionBy("state_month").parquet(staged)
-            log.record(f"staged:{batch_id}", ",".join("" if m is None else m.isoformat() for m in months))
+            state.select(*_STATE_COLS, "state_month").hint("rebalance", "state_month").write.mode(
+                "overwrite"
+            ).partitionBy("state_month").parquet(staged)
+            markers.set(f"staged-{batch_id}")
+            replaced.unpersist()
         games.merge(rows, batch_id)
+        rows.unpersist()
         new_state = spark.read.schema(state_schema).parquet(staged)
         new_state.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "state_month"
         ).parquet(data)
-        log.record(f"merged:{batch_id}")
 
         live = new_state.filter(F.col("games") > 0)
         fresh = live.groupBy("game_date").agg(
@@ -208,9 +222,10 @@ def daily_games(
             F.col("distinct_players").cast("long"),
             rounded_ratio(F.col("wins"), F.col("results")).alias("win_rate"),
         )
-        earlier = [int(v) for v in mart_log.values("current") if int(v) < batch_id]
-        if earlier:
-            old = read_table(spark, versions, str(max(earlier)))
+        # Batch ids are consecutive and batch N runs only after N - 1 finished,
+        # so the previous mart version is N - 1's.
+        if batch_id > 0:
+            old = read_table(spark, versions, str(batch_id - 1))
             months = {r[0] for r in new_state.select("state_month").distinct().collect()}
             present = [m for m in months if m is not None]
             kept = ~F.coalesce(F.trunc("game_date", "month").isin(present), F.lit(False))

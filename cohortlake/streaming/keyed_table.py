@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlake.operators.dedup import latest_per_key
-from cohortlake.sources.commits import CommitLog, is_missing_path
+from cohortlake.sources.commits import Markers, is_missing_path
 
 RANGE_COL = "_key_range"
 
@@ -47,7 +47,7 @@ class KeyedTable:
         self.range_key = range_key
         self.range_width = range_width
         self.data_path = os.path.join(root, "data")
-        self.log = CommitLog(spark, root)
+        self.markers = Markers(spark, root)
 
     def _with_range(self, df: DataFrame) -> DataFrame:
         return df.withColumn(RANGE_COL, F.floor(F.col(self.range_key) / F.lit(self.range_width)).cast("long"))
@@ -83,20 +83,20 @@ class KeyedTable:
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Merge ``batch`` (rows of the table's schema); the latest row per key wins."""
         staged = os.path.join(self.root, "staging", str(batch_id))
-        step = f"staged:{batch_id}"
-        if step not in self.log.done():
+        step = f"staged-{batch_id}"
+        if not self.markers.is_set(step):
             rows = self._with_range(batch.select(*self.schema.fieldNames()))
             # The set of touched ranges is bounded by the batch, not the table.
             ranges = [r[0] for r in rows.select(RANGE_COL).distinct().collect()]
             if not ranges:
-                self.log.record(f"merged:{batch_id}")
                 return
             stored = self._stored()
             if stored is not None and ranges:
                 rows = rows.unionByName(stored.filter(F.col(RANGE_COL).isin(ranges)))
             merged = latest_per_key(rows, self.keys, self.order_col)
-            merged.write.mode("overwrite").partitionBy(RANGE_COL).parquet(staged)
-            self.log.record(step)
+            # Rebalance by range: one file per touched range, large ranges split by AQE.
+            merged.hint("rebalance", RANGE_COL).write.mode("overwrite").partitionBy(RANGE_COL).parquet(staged)
+            self.markers.set(step)
         swap = self.spark.read.schema(self._stored_schema).parquet(staged)
         (
             swap.write.mode("overwrite")
@@ -104,4 +104,3 @@ class KeyedTable:
             .partitionBy(RANGE_COL)
             .parquet(self.data_path)
         )
-        self.log.record(f"merged:{batch_id}")
