@@ -483,7 +483,8 @@ def _root(spark: SparkSession, job: str) -> str:
     return new_run_folder(spark, job)
 
 
-def _star(spark: SparkSession, source_dir: str, root: str) -> dict[str, DataFrame]:
+def star_tables(spark: SparkSession, source_dir: str, root: str) -> dict[str, DataFrame]:
+    """Ingest the landed tables and build the five star tables under ``root``."""
     processed = pipeline.ingest(spark, source_dir, os.path.join(root, "processed"), durable=False)
     star, _ = pipeline.build_star_schema(spark, processed, os.path.join(root, "star"))
     return star
@@ -500,20 +501,20 @@ def build_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
 def export_star_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the star as CSV folders; one row per table with the rows written."""
     root = _root(spark, "export_star_csv")
-    written = wh.export_star_csv(_star(spark, source_dir, root), os.path.join(root, "export"))
+    written = wh.export_star_csv(star_tables(spark, source_dir, root), os.path.join(root, "export"))
     return pipeline._counts(spark, written, EXPORT_COUNTS)
 
 
 def guarded_warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the exported star into an empty warehouse: (loaded, fact_games)."""
     root = _root(spark, "guarded_warehouse_load")
-    wh.export_star_csv(_star(spark, source_dir, root), os.path.join(root, "export"))
+    wh.export_star_csv(star_tables(spark, source_dir, root), os.path.join(root, "export"))
     loaded, rows = pipeline.load_star(spark, os.path.join(root, "export"), os.path.join(root, "warehouse"))
     return spark.createDataFrame([(loaded, rows)], "loaded boolean, fact_games bigint")
 
 
 def _loaded_warehouse(spark: SparkSession, source_dir: str, root: str) -> str:
-    wh.export_star_csv(_star(spark, source_dir, root), os.path.join(root, "export"))
+    wh.export_star_csv(star_tables(spark, source_dir, root), os.path.join(root, "export"))
     warehouse = os.path.join(root, "warehouse")
     pipeline.load_star(spark, os.path.join(root, "export"), warehouse)
     return warehouse

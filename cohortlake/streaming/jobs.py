@@ -295,22 +295,3 @@ def monthly_activity(
 def current_monthly_activity(spark: SparkSession, root: str) -> DataFrame:
     """The activity fact kept by ``monthly_activity``."""
     return conform(spark.read.parquet(os.path.join(root, "activity")), FACT_MONTHLY_ACTIVITY)
-
-
-def latest_profiles(profiles: DataFrame) -> DataFrame:
-    """Processed profiles from landed rows (used as the static side of the joins)."""
-    return star.process_profiles(profiles)
-
-
-__all__ = [
-    "archive_ingest",
-    "current_daily_games",
-    "current_monthly_activity",
-    "daily_games",
-    "latest_per_key",
-    "latest_profiles",
-    "monthly_activity",
-    "processed_games_table",
-    "processed_profiles_table",
-    "profile_upsert",
-]

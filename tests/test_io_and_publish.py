@@ -40,9 +40,9 @@ def test_csv_round_trip_is_lossless(spark, scratch):
 
 
 def test_guarded_load_and_row_counts(spark, scratch, data_dir):
-    from cohortlake.plans.jobs import _star
+    from cohortlake.plans.jobs import star_tables
 
-    star = _star(spark, f"{data_dir}/sf0.001", scratch)
+    star = star_tables(spark, f"{data_dir}/sf0.001", scratch)
     csv_root, warehouse = os.path.join(scratch, "export"), os.path.join(scratch, "warehouse")
     written = wh.export_star_csv(star, csv_root)
     for name, df in star.items():
