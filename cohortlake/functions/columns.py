@@ -94,9 +94,10 @@ def result_bucket(result: Column) -> Column:
     )
 
 
-def speed_rank(time_class: Column) -> Column:
-    """1 bullet, 2 blitz, 3 rapid, 4 daily, otherwise null."""
+def speed_rank(time_class: Column, ranks: dict[str, int] | None = None) -> Column:
+    """Rank of a time class by speed (by default 1 bullet, 2 blitz, 3 rapid,
+    4 daily), otherwise null."""
     expr = F.lit(None).cast("int")
-    for name, rank in reversed(list(SPEED_RANKS.items())):
+    for name, rank in reversed(list((SPEED_RANKS if ranks is None else ranks).items())):
         expr = F.when(time_class == name, F.lit(rank)).otherwise(expr)
     return expr

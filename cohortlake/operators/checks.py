@@ -127,9 +127,12 @@ def reconcile_group_counts(summary: DataFrame, fact: DataFrame, key: str, count_
 def reconcile_total(summary: DataFrame, fact: DataFrame, count_col: str) -> DataFrame:
     """One row (mart_total, fact_total) when the summary's sum of ``count_col``
     differs from the fact's row count; none when equal or the summary is empty."""
-    mart = summary.agg(F.sum(count_col).cast("long").alias("mart_total"))
-    facts = fact.agg(F.count(F.lit(1)).cast("long").alias("fact_total"))
-    return mart.crossJoin(facts).filter(F.col("mart_total") != F.col("fact_total"))
+    # One aggregate over both inputs: summary rows carry their count, fact rows a 1.
+    both = summary.select(F.col(count_col).cast("long").alias("_m"), F.lit(None).cast("long").alias("_f")).unionByName(
+        fact.select(F.lit(None).cast("long").alias("_m"), F.lit(1).cast("long").alias("_f"))
+    )
+    totals = both.agg(F.sum("_m").alias("mart_total"), F.count("_f").cast("long").alias("fact_total"))
+    return totals.filter(F.col("mart_total") != F.col("fact_total"))
 
 
 def reconcile_key_coverage(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

@@ -12,10 +12,12 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFr
     """One row per distinct ``keys``, taken whole from its greatest ``order_col``.
 
     Rows that tie on the keys and the ordering value must be identical, as
-    repeated landings are.  This is a hash aggregate with ``max_by``, so each
-    map task first collapses its own repeats (map-side combine) and only one
-    row per key and task crosses the shuffle; there is no sort, and hot keys
-    cost no more than any other key.  Column order is kept.
+    repeated landings are.  This is one aggregate with ``max_by``: each map
+    task first collapses its own repeats (partial aggregation), so only one
+    row per key and task crosses the shuffle and a hot key costs no more
+    than any other.  Spark runs it as a sort-based aggregate, since the
+    carried row is a struct; sorting spills, so no key has to fit in memory.
+    Column order is kept.
     """
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys]

@@ -136,7 +136,7 @@ def largest_segment(segments: DataFrame) -> DataFrame:
     """The recency segment(s) with the most players; ties give several rows."""
     counts = segments.groupBy("recency_segment").agg(F.count(F.lit(1)).alias("players"))
     top = counts.agg(F.max("players").alias("_top"))
-    return counts.crossJoin(top).filter(F.col("players") == F.col("_top")).select("recency_segment", "players")
+    return counts.join(top, counts["players"] == top["_top"], "inner").select("recency_segment", "players")
 
 
 def retention_change(retention: DataFrame, start: int = 1, end: int = 6) -> DataFrame:
@@ -162,10 +162,8 @@ def best_time_control(performance: DataFrame, min_games: int = 50) -> DataFrame:
     ``min_games`` games and a win rate; ties give several rows."""
     eligible = performance.filter((F.col("games") >= min_games) & F.col("win_rate").isNotNull())
     top = eligible.agg(F.max("win_rate").alias("_top"))
-    return (
-        eligible.crossJoin(top)
-        .filter(F.col("win_rate") == F.col("_top"))
-        .select("time_class", "rules", "games", "win_rate")
+    return eligible.join(top, eligible["win_rate"] == top["_top"], "inner").select(
+        "time_class", "rules", "games", "win_rate"
     )
 
 

@@ -91,7 +91,7 @@ def process_archive_games(landed: DataFrame) -> DataFrame:
     return latest_per_key(flatten_archive_games(landed), ["game_id", "player_key"], "fetched_at")
 
 
-def build_dim_time_class(games: DataFrame) -> DataFrame:
+def build_dim_time_class(games: DataFrame, speed_ranks: dict[str, int] | None = None) -> DataFrame:
     """Distinct (time_class, rules) pairs with a speed rank and a repeatable key.
 
     The key is the pair's 1-based position ordered by speed rank (nulls last),
@@ -100,7 +100,7 @@ def build_dim_time_class(games: DataFrame) -> DataFrame:
     set after a map-side-combined distinct.
     """
     pairs = games.filter(F.col("time_class").isNotNull()).select("time_class", "rules").distinct()
-    ranked = pairs.withColumn("speed_rank", speed_rank(F.col("time_class")))
+    ranked = pairs.withColumn("speed_rank", speed_rank(F.col("time_class"), speed_ranks))
     order = Window.orderBy(
         F.col("speed_rank").asc_nulls_last(), F.col("time_class").asc_nulls_first(), F.col("rules").asc_nulls_first()
     )

@@ -2,8 +2,8 @@
 
 ``source_dir`` holds the landed tables (``profiles.parquet``,
 ``archive_games.parquet``, ``archive_index.parquet``).  Each job opens a new
-run folder under the session's shared folder, writes the tables its contract
-asks for there, and returns a DataFrame over the written result (or a small
+run folder under the session's shared folder, writes the tables the query
+needs there, and returns a DataFrame over the written result (or a small
 summary of what it wrote).
 """
 
