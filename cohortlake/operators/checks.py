@@ -101,10 +101,19 @@ def check_expression(df: DataFrame, expression: str, keep: Sequence[str] | None
     return bad.select(*keep) if keep else bad
 
 
+def utc_midnight(as_of: dt.date) -> Column:
+    """``as_of`` at 00:00 UTC as a zone-less timestamp, independent of any time zone setting."""
+    return F.lit(f"{as_of.isoformat()} 00:00:00").cast("timestamp_ntz")
+
+
 def _as_of_bound(df: DataFrame, col: str, as_of: dt.date) -> Column:
-    if isinstance(df.schema[col].dataType, (T.TimestampType, T.TimestampNTZType)):
-        return F.lit(dt.datetime.combine(as_of, dt.time())).cast(df.schema[col].dataType)
-    return F.lit(as_of).cast("date")
+    kind = df.schema[col].dataType
+    if isinstance(kind, T.TimestampNTZType):
+        return utc_midnight(as_of)
+    if isinstance(kind, T.TimestampType):
+        epoch = int(dt.datetime.combine(as_of, dt.time(), dt.timezone.utc).timestamp())
+        return F.timestamp_seconds(F.lit(epoch))
+    return F.lit(as_of.isoformat()).cast("date")
 
 
 def check_not_in_future(df: DataFrame, col: str, as_of: dt.date, keep: Sequence[str] | None = None) -> DataFrame:
@@ -202,7 +211,7 @@ def validate_landed_profiles(profiles: DataFrame, as_of: dt.date) -> DataFrame:
     """Rules broken by each landed profile row: (player_key, fetched_at, rule)."""
     joined = epoch_to_utc(F.col("joined"))
     last = epoch_to_utc(F.col("last_online"))
-    midnight = F.lit(dt.datetime.combine(as_of, dt.time())).cast("timestamp_ntz")
+    midnight = utc_midnight(as_of)
     username = F.col("username")
     rules = [
         ("null_joined", F.col("joined").isNull()),
@@ -218,7 +227,7 @@ def validate_landed_profiles(profiles: DataFrame, as_of: dt.date) -> DataFrame:
 def validate_landed_archives(games: DataFrame, as_of: dt.date, min_rating: int = 100, max_rating: int = 3600) -> DataFrame:
     """Rules broken by each landed archive row: (game_id, player_key, fetched_at, rule)."""
     end = epoch_to_utc(F.col("end_time"))
-    midnight = F.lit(dt.datetime.combine(as_of, dt.time())).cast("timestamp_ntz")
+    midnight = utc_midnight(as_of)
 
     def bad_rating(side: str) -> Column:
         r = F.col(f"{side}.rating")

@@ -15,15 +15,14 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC wall-clock, adaptive execution with skew
-# splitting, and no bound on the number of rows a broadcast may see beyond the
-# explicit checks in cohortlake.operators.joins.
+# Settings every job relies on: UTC wall-clock and adaptive execution with
+# partition coalescing and skew splitting.  Partitioned writes ask for dynamic
+# partition overwrite per write, so other writes in the session are unaffected.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 

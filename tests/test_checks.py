@@ -143,3 +143,17 @@ def test_landed_validation_rules(spark):
         (3, "end_in_future"),
         (3, "month_mismatch"),
     ]
+
+
+def test_run_date_bounds_ignore_the_session_time_zone(spark):
+    df = spark.createDataFrame(
+        [(dt.datetime(2025, 1, 15, 0, 0), D(2025, 1, 15)), (dt.datetime(2025, 1, 15, 0, 0, 1), D(2025, 1, 16))],
+        "t timestamp_ntz, d date",
+    )
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        by_ts = C.check_not_in_future(df, "t", D(2025, 1, 15)).count()
+        by_date = C.check_not_in_future(df, "d", D(2025, 1, 15)).count()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert (by_ts, by_date) == (1, 1)
