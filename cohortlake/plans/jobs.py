@@ -45,10 +45,12 @@ def ingest_archive_games(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_dim_time_class(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Time-class dimension: distinct (time class, rule set) pairs with a speed rank and a repeatable key."""
     return workspace(spark, source_dir, "build_dim_time_class").table("dim_time_class")
 
 
 def build_fact_games(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Games fact: one row per archive row placed on its owner's side, with result bucket, rating difference and time-class key."""
     return workspace(spark, source_dir, "build_fact_games").table("fact_games")
 
 
@@ -60,38 +62,47 @@ def quarantine_unmatched_games(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def build_monthly_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly activity fact: one row per player and month with a game, with the join cohort and months since joining."""
     return workspace(spark, source_dir, "build_monthly_activity").table("fact_player_monthly_activity")
 
 
 def build_dim_players(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Player dimension: one row per profiled player, with join month and number of active months."""
     return workspace(spark, source_dir, "build_dim_players").table("dim_players")
 
 
 def build_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calendar dimension: one row per day from the first to the last game date."""
     return workspace(spark, source_dir, "build_dim_date").table("dim_date")
 
 
 def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each monthly join cohort active at offsets 0-11 (cohorts of three or more)."""
     return workspace(spark, source_dir, "cohort_retention").table("mart_retention")
 
 
 def growth_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per join cohort: players active in the join month, in months 1-3 and in months 1-6, with shares."""
     return workspace(spark, source_dir, "growth_funnel").table("mart_growth_funnel")
 
 
 def player_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per player: tenure, days since last online, recency segment, title tier and engagement quartile."""
     return workspace(spark, source_dir, "player_segments").table("mart_player_segments")
 
 
 def daily_games(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per game date: games, distinct players and win rate."""
     return workspace(spark, source_dir, "daily_games").table("mart_daily_games")
 
 
 def time_class_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per time class and rule set: games, win rate and mean player rating."""
     return workspace(spark, source_dir, "time_class_performance").table("mart_time_class_performance")
 
 
 def rating_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly mean rating and games per (username, title) and time class."""
     return workspace(spark, source_dir, "rating_trend").table("mart_rating_trend")
 
 
@@ -352,56 +363,67 @@ def raw_query(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def total_games(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dashboard headline: total games in the daily mart."""
     (daily,) = _marts(spark, source_dir, "total_games", "mart_daily_games")
     return metrics.total_games(daily)
 
 
 def avg_retention_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dashboard retention line: mean rounded retention rate per month offset."""
     (retention,) = _marts(spark, source_dir, "avg_retention_curve", "mart_retention")
     return metrics.avg_retention_curve(retention)
 
 
 def games_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dashboard volume chart: games per date, ascending, first 5000 dates."""
     (daily,) = _marts(spark, source_dir, "games_per_day", "mart_daily_games")
     return metrics.games_per_day(daily)
 
 
 def players_by_recency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dashboard pie chart: players per recency segment."""
     (segments,) = _marts(spark, source_dir, "players_by_recency", "mart_player_segments")
     return metrics.players_by_recency(segments)
 
 
 def month6_retention_by_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dashboard cohort bars: share of each cohort active in months 1-6."""
     (funnel,) = _marts(spark, source_dir, "month6_retention_by_cohort", "mart_growth_funnel")
     return metrics.month6_retention_by_cohort(funnel)
 
 
 def time_control_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dashboard table: the time-class mart's five columns, ordered and limited."""
     (perf,) = _marts(spark, source_dir, "time_control_table", "mart_time_class_performance")
     return metrics.time_control_table(perf)
 
 
 def segment_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Notebook view: players per recency segment, largest first."""
     (segments,) = _marts(spark, source_dir, "segment_sizes", "mart_player_segments")
     return metrics.segment_sizes(segments)
 
 
 def time_controls_by_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Notebook view: time-class mart rows by games, largest first."""
     (perf,) = _marts(spark, source_dir, "time_controls_by_volume", "mart_time_class_performance")
     return metrics.time_controls_by_volume(perf)
 
 
 def largest_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chatbot question: the recency segment(s) with the most players."""
     (segments,) = _marts(spark, source_dir, "largest_segment", "mart_player_segments")
     return metrics.largest_segment(segments)
 
 
 def retention_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chatbot question: how average retention moves from month 1 to month 6."""
     (retention,) = _marts(spark, source_dir, "retention_change", "mart_retention")
     return metrics.retention_change(retention)
 
 
 def best_time_control(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chatbot question: highest win rate among time controls with at least 50 games."""
     (perf,) = _marts(spark, source_dir, "best_time_control", "mart_time_class_performance")
     return metrics.best_time_control(perf)
 
