@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -68,3 +70,19 @@ def test_hot_keys_are_found_and_salted(spark):
     hot = hot_keys(fact, ["player_key"], hot_key_rows=100).collect()
     assert {(r.player_key, r._salts) for r in hot} == {(7, 16), (3, 2), (4, 2)}
     assert hot_keys(fact, ["player_key"], hot_key_rows=10_000) is None
+
+
+@settings(max_examples=8, deadline=None)
+@given(
+    values=st.lists(st.one_of(st.none(), st.integers(0, 3)), min_size=1, max_size=60),
+    tiles=st.integers(1, 7),
+    rows_per_bucket=st.integers(1, 20),
+)
+def test_distributed_ntile_property(spark, values, tiles, rows_per_bucket):
+    rows = [(k * 7 + 3, v) for k, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "player_key long, n_active_months int")
+    mine = distributed_ntile(df, tiles, "n_active_months", "player_key", "q", rows_per_bucket=rows_per_bucket)
+    ref = df.withColumn("q_ref", F.ntile(tiles).over(Window.orderBy(F.col("n_active_months").asc_nulls_last(), "player_key")))
+    got = {r.player_key: r.q for r in mine.collect()}
+    want = {r.player_key: r.q_ref for r in ref.collect()}
+    assert got == want
