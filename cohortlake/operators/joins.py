@@ -80,19 +80,24 @@ def lookup_join(
     salt_by: Sequence[str] | None = None,
     broadcast_rows: int = BROADCAST_ROWS,
     hot_key_rows: int = HOT_KEY_ROWS,
+    small: bool | None = None,
 ) -> DataFrame:
     """Join ``big`` to ``dim`` on same-named ``keys`` (inner or left).
 
     ``dim`` must hold at most one row per key.  The key columns appear once in
     the result, taken from ``big``.  ``salt_by`` names columns of ``big`` whose
     hash spreads a hot key's rows; the salt is a pure function of the row, so a
-    recomputed task gets the same salt.
+    recomputed task gets the same salt.  ``small`` passes a size check the
+    caller already made with ``fits_broadcast`` (for a lookup reused many
+    times, such as a stream's static side); by default ``dim`` is counted.
     """
     if how not in ("inner", "left"):
         raise ValueError("lookup_join supports inner and left joins")
     keys = list(keys)
     renamed, names = _renamed(dim, keys)
-    if fits_broadcast(dim, broadcast_rows):
+    if small is None:
+        small = fits_broadcast(dim, broadcast_rows)
+    if small:
         side = F.broadcast(renamed)
         joined = big.join(side, _condition(big, side, keys, names, null_safe), how)
         return joined.drop(*names.values())

@@ -107,7 +107,16 @@ def build_dim_time_class(games: DataFrame, speed_ranks: dict[str, int] | None =
     return conform(ranked.withColumn("time_class_key", F.row_number().over(order)), DIM_TIME_CLASS)
 
 
-def _place_on_owner_side(games: DataFrame, profiles: DataFrame) -> DataFrame:
+def owner_lookup(profiles: DataFrame) -> DataFrame:
+    """Owner key, normalised username and a presence flag, as placing games needs."""
+    return profiles.select(
+        "player_key",
+        normalize_username(F.col("username")).alias("_owner_username"),
+        F.lit(True).alias("_has_profile"),
+    )
+
+
+def _place_on_owner_side(games: DataFrame, profiles: DataFrame, small: bool | None = None) -> DataFrame:
     """Archive rows left-joined to their owner's profile with the owner's side.
 
     ``_side`` is 'white' or 'black' (white when both match), or null; ``_has_profile``
@@ -115,12 +124,7 @@ def _place_on_owner_side(games: DataFrame, profiles: DataFrame) -> DataFrame:
     data (one account can own a large share of rows), so the join is salted by
     game id beyond the broadcast limit.
     """
-    owners = profiles.select(
-        "player_key",
-        normalize_username(F.col("username")).alias("_owner_username"),
-        F.lit(True).alias("_has_profile"),
-    )
-    joined = lookup_join(games, owners, ["player_key"], "left", salt_by=["game_id"])
+    joined = lookup_join(games, owner_lookup(profiles), ["player_key"], "left", salt_by=["game_id"], small=small)
     owner = F.col("_owner_username")
     white = normalize_username(F.col("white_username")) == owner
     black = normalize_username(F.col("black_username")) == owner
@@ -128,16 +132,17 @@ def _place_on_owner_side(games: DataFrame, profiles: DataFrame) -> DataFrame:
     return joined.withColumn("_side", side)
 
 
-def place_games(games: DataFrame, profiles: DataFrame) -> DataFrame:
+def place_games(games: DataFrame, profiles: DataFrame, small_profiles: bool | None = None) -> DataFrame:
     """Archive rows placed on their owner's side: the games fact without its
     time-class key, plus the time_class and rules to look the key up by.
 
     game_key = 2 * game_id, plus 1 for black.  The result bucket is win, draw
     (agreed, repetition, stalemate, insufficient, 50move, timevsinsufficient)
     or loss; null when the side's result is null.  rating_diff is the owner's
-    rating minus the opponent's.
+    rating minus the opponent's.  ``small_profiles`` passes a broadcast size
+    check already made on ``owner_lookup(profiles)``.
     """
-    placed = _place_on_owner_side(games, profiles).filter(F.col("_side").isNotNull())
+    placed = _place_on_owner_side(games, profiles, small_profiles).filter(F.col("_side").isNotNull())
     is_white = F.col("_side") == "white"
     player_rating = F.when(is_white, F.col("white_rating")).otherwise(F.col("black_rating"))
     opponent_rating = F.when(is_white, F.col("black_rating")).otherwise(F.col("white_rating"))

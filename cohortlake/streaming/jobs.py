@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortlake.functions import month_offset, month_start, rounded_ratio
 from cohortlake.operators import star
 from cohortlake.operators.dedup import latest_per_key
+from cohortlake.operators.joins import fits_broadcast
 from cohortlake.schemas import (
     FACT_MONTHLY_ACTIVITY,
     LANDED_ARCHIVE_GAMES,
@@ -151,6 +152,8 @@ def daily_games(
     the delta twice.
     """
     games = processed_games_table(spark, root)
+    # The profiles are static for the run: check their size once, not per batch.
+    small = fits_broadcast(star.owner_lookup(profiles))
     base = os.path.join(root, "daily_state")
     data, markers = os.path.join(base, "data"), Markers(spark, base)
     versions = os.path.join(root, "mart_daily_games", "versions")
@@ -173,8 +176,8 @@ def daily_games(
             replaced = games.rows_for_keys(rows).persist()
             latest = latest_per_key(rows.unionByName(replaced), ["game_id", "player_key"], "fetched_at")
             delta = (
-                _signed_daily_counts(star.place_games(latest, profiles), 1)
-                .unionByName(_signed_daily_counts(star.place_games(replaced, profiles), -1))
+                _signed_daily_counts(star.place_games(latest, profiles, small), 1)
+                .unionByName(_signed_daily_counts(star.place_games(replaced, profiles, small), -1))
                 .groupBy("game_date", "player_key")
                 .agg(F.sum("games").alias("games"), F.sum("wins").alias("wins"), F.sum("results").alias("results"))
                 .select(*_STATE_COLS, _state_month())
@@ -263,9 +266,10 @@ def monthly_activity(
     """
     path = os.path.join(root, "activity")
     cohorts = profiles.select("player_key", month_start(F.col("joined")).alias("cohort_month"))
+    small = fits_broadcast(star.owner_lookup(profiles))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        placed = star.place_games(star.process_archive_games(batch), profiles)
+        placed = star.place_games(star.process_archive_games(batch), profiles, small)
         months = (
             placed.filter(F.col("game_date").isNotNull())
             .select("player_key", month_start(F.col("game_date")).alias("activity_month"))
