@@ -102,32 +102,55 @@ def lookup_join(
         joined = big.join(side, _condition(big, side, keys, names, null_safe), how)
         return joined.drop(*names.values())
 
+    if how == "left" and not null_safe:
+        # A null key never matches; such rows skip the shuffle instead of all
+        # hashing to one task.
+        has_key = None
+        for k in keys:
+            part = F.col(k).isNotNull()
+            has_key = part if has_key is None else has_key & part
+        unmatched = big.filter(~has_key).select(
+            *big.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in dim.schema.fields if f.name not in keys]
+        )
+        matched = _shuffled_join(big.filter(has_key), renamed, names, keys, how, null_safe, salt_by, hot_key_rows)
+        return matched.select(*unmatched.columns).unionByName(unmatched)
+    return _shuffled_join(big, renamed, names, keys, how, null_safe, salt_by, hot_key_rows)
+
+
+def _shuffled_join(big, renamed, names, keys, how, null_safe, salt_by, hot_key_rows) -> DataFrame:
+    """Shuffle join on the keys, salting hot keys of ``big`` when ``salt_by`` is given."""
+    dim_columns = [c for c in renamed.columns if c not in names.values()]
     hot = hot_keys(big, keys, hot_key_rows) if salt_by else None
     if hot is None:
         joined = big.join(renamed, _condition(big, renamed, keys, names, null_safe), how)
-        return joined.drop(*names.values())
+        return joined.drop(*names.values()).select(*big.columns, *dim_columns)
+
+    def matches(left, left_cols, right, right_cols):
+        cond = None
+        for a, b in zip(left_cols, right_cols):
+            part = left[a].eqNullSafe(right[b]) if null_safe else left[a] == right[b]
+            cond = part if cond is None else cond & part
+        return cond
 
-    hot_b = F.broadcast(hot)
+    hot_big = F.broadcast(hot.select(*[F.col(k).alias(f"_hot_{k}") for k in keys], "_salts"))
     salted_big = (
-        big.join(hot_b, keys, "left")
+        big.join(hot_big, matches(big, keys, hot_big, [f"_hot_{k}" for k in keys]), "left")
         .withColumn(
             "_salt",
             F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
                 F.pmod(F.xxhash64(*[F.col(c) for c in salt_by]), F.col("_salts")).cast("int")
             ),
         )
-        .drop("_salts")
+        .drop("_salts", *[f"_hot_{k}" for k in keys])
     )
-    hot_r = F.broadcast(hot.select(*[F.col(k).alias(names[k]) for k in keys], "_salts"))
+    hot_dim = F.broadcast(hot.select(*[F.col(k).alias(f"_hotdim_{k}") for k in keys], "_salts"))
     salted_dim = (
-        renamed.join(hot_r, [names[k] for k in keys], "left")
+        renamed.join(hot_dim, matches(renamed, [names[k] for k in keys], hot_dim, [f"_hotdim_{k}" for k in keys]), "left")
         .withColumn("_lookup_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)))
-        .drop("_salts")
+        .drop("_salts", *[f"_hotdim_{k}" for k in keys])
     )
     cond = _condition(salted_big, salted_dim, keys, names, null_safe) & (
         salted_big["_salt"] == salted_dim["_lookup_salt"]
     )
     joined = salted_big.join(salted_dim, cond, how)
-    return joined.drop(*names.values(), "_salt", "_lookup_salt").select(
-        *[c for c in big.columns], *[c for c in dim.columns if c not in keys]
-    )
+    return joined.drop(*names.values(), "_salt", "_lookup_salt").select(*big.columns, *dim_columns)

@@ -86,3 +86,20 @@ def test_distributed_ntile_property(spark, values, tiles, rows_per_bucket):
     got = {r.player_key: r.q for r in mine.collect()}
     want = {r.player_key: r.q_ref for r in ref.collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("null_safe", [False, True])
+def test_salted_left_join_with_a_hot_null_key(spark, null_safe):
+    # Made-up rows: a third of the large side has no key at all.
+    rows = [(i, None if i % 3 == 0 else i % 4, f"g{i}") for i in range(900)]
+    fact = spark.createDataFrame(rows, "game_id long, player_key long, tag string")
+    dim = spark.createDataFrame([(k, f"name{k}") for k in range(3)] + [(None, "nobody")], "player_key long, username string")
+    cond = fact["player_key"].eqNullSafe(dim["player_key"]) if null_safe else fact["player_key"] == dim["player_key"]
+    expected = sorted(
+        map(tuple, fact.join(dim, cond, "left").select(fact["game_id"], fact["player_key"], "tag", "username").collect()), key=str
+    )
+    got = lookup_join(
+        fact, dim, ["player_key"], "left", null_safe=null_safe, salt_by=["game_id"], broadcast_rows=0, hot_key_rows=50
+    )
+    assert got.columns == ["game_id", "player_key", "tag", "username"]
+    assert sorted(map(tuple, got.collect()), key=str) == expected
