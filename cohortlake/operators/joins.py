@@ -27,8 +27,11 @@ MAX_HOT_KEYS = 10_000
 MAX_SALTS = 512
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counts at most max_rows + 1)."""
+def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (default BROADCAST_ROWS);
+    counts at most max_rows + 1 rows."""
+    if max_rows is None:
+        max_rows = BROADCAST_ROWS
     return df.limit(max_rows + 1).count() <= max_rows
 
 
@@ -45,7 +48,7 @@ def _condition(big: DataFrame, dim: DataFrame, keys: Sequence[str], names: dict[
     return cond
 
 
-def hot_keys(big: DataFrame, keys: Sequence[str], hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame | None:
+def hot_keys(big: DataFrame, keys: Sequence[str], hot_key_rows: int | None = None) -> DataFrame | None:
     """Keys of ``big`` holding more than ``hot_key_rows`` rows, with a salt count each.
 
     The count is a map-side-combined aggregate over the key columns only.  The
@@ -54,6 +57,8 @@ def hot_keys(big: DataFrame, keys: Sequence[str], hot_key_rows: int = HOT_KEY_RO
     when no key is hot.
     """
     keys = list(keys)
+    if hot_key_rows is None:
+        hot_key_rows = HOT_KEY_ROWS
     counts = (
         big.groupBy(*keys)
         .count()
@@ -78,8 +83,8 @@ def lookup_join(
     *,
     null_safe: bool = False,
     salt_by: Sequence[str] | None = None,
-    broadcast_rows: int = BROADCAST_ROWS,
-    hot_key_rows: int = HOT_KEY_ROWS,
+    broadcast_rows: int | None = None,
+    hot_key_rows: int | None = None,
     small: bool | None = None,
 ) -> DataFrame:
     """Join ``big`` to ``dim`` on same-named ``keys`` (inner or left).
@@ -90,6 +95,7 @@ def lookup_join(
     recomputed task gets the same salt.  ``small`` passes a size check the
     caller already made with ``fits_broadcast`` (for a lookup reused many
     times, such as a stream's static side); by default ``dim`` is counted.
+    The limits default to BROADCAST_ROWS and HOT_KEY_ROWS.
     """
     if how not in ("inner", "left"):
         raise ValueError("lookup_join supports inner and left joins")
