@@ -53,6 +53,28 @@ LANDED_ARCHIVE_GAMES = T.StructType(
     ]
 )
 
+# One landed monthly archive document as JSON: the owner, the month, when it
+# was fetched, and the month's games.
+ARCHIVE_DOCUMENT = T.StructType(
+    [
+        T.StructField("player_key", T.LongType()),
+        T.StructField("archive_month", T.DateType()),
+        T.StructField("fetched_at", T.TimestampNTZType()),
+        T.StructField(
+            "games",
+            T.ArrayType(
+                T.StructType(
+                    [
+                        f
+                        for f in LANDED_ARCHIVE_GAMES.fields
+                        if f.name not in ("player_key", "archive_month", "fetched_at")
+                    ]
+                )
+            ),
+        ),
+    ]
+)
+
 LANDED_ARCHIVE_INDEX = T.StructType(
     [
         T.StructField("player_key", T.LongType()),

@@ -7,7 +7,6 @@ import os
 
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import types as T
 
 from cohortlake.operators.checks import Check
 from cohortlake.plans import pipeline
@@ -103,37 +102,30 @@ def test_full_refresh_resumes_to_the_same_result(spark, scratch, data_dir):
     assert first["published"] == (first["failed_checks"] == 0)
 
 
-def test_json_landing_reads_with_declared_schema(spark, scratch):
-    from pyspark.sql import functions as F
-
+def test_json_archives_reshape_into_game_rows(spark, scratch):
     from cohortlake.operators import star
-    from cohortlake.schemas import LANDED_ARCHIVE_GAMES
-    from cohortlake.sources.landing import ingest_json
+    from cohortlake.sources.landing import ingest_json_archives
 
-    # A made-up monthly archive document, one per line, with a games array.
+    # Made-up monthly archive documents, one per line: two games, then an empty month.
     path = os.path.join(scratch, "archives")
-    doc = (
-        '{"player_key": 10, "archive_month": "2024-01-01", "games": ['
+    docs = [
+        '{"player_key": 10, "archive_month": "2024-01-01", "fetched_at": "2024-02-01T00:00:00", "games": ['
         '{"game_id": 1, "end_time": 1704103200, "time_class": "blitz", "rules": "chess", "rated": true,'
-        ' "url": "u1", "time_control": "180+2",'
+        ' "url": "u1", "time_control": "180+2", "pgn": "[Event \\"Live\\"]",'
         ' "white": {"username": "Ann", "rating": 1500, "result": "win"},'
-        ' "black": {"username": "bob", "rating": 1490, "result": "resigned"}}]}'
-    )
-    spark.createDataFrame([(doc,)], "value string").write.text(path)
-    game = T.StructType([f for f in LANDED_ARCHIVE_GAMES.fields if f.name not in ("player_key", "archive_month", "fetched_at", "pgn")])
-    schema = T.StructType(
-        [T.StructField("player_key", T.LongType()), T.StructField("archive_month", T.DateType()), T.StructField("games", T.ArrayType(game))]
-    )
-    archives = ingest_json(spark, path, schema)
-    rows = archives.select("player_key", "archive_month", F.explode("games").alias("g")).select(
-        "g.game_id", "player_key", "archive_month", "g.url", "g.end_time", "g.time_control", "g.time_class", "g.rules",
-        "g.rated", "g.white", "g.black", F.lit(None).cast("string").alias("pgn"),
-        F.lit("2024-02-01 00:00:00").cast("timestamp_ntz").alias("fetched_at"),
-    )
-    got = star.process_archive_games(rows).collect()
-    assert [(r.game_id, r.white_username, r.black_result, r.end_time) for r in got] == [
-        (1, "Ann", "resigned", dt.datetime(2024, 1, 1, 10, 0))
+        ' "black": {"username": "bob", "rating": 1490, "result": "resigned"}},'
+        '{"game_id": 2, "end_time": null, "time_class": null, "rules": "chess960", "rated": false,'
+        ' "url": "u2", "time_control": "1/86400",'
+        ' "white": {"username": "bob", "rating": null, "result": "agreed"},'
+        ' "black": {"username": "Ann", "rating": 1510, "result": "agreed"}}]}',
+        '{"player_key": 10, "archive_month": "2024-02-01", "fetched_at": "2024-03-01T00:00:00", "games": []}',
     ]
+    spark.createDataFrame([(d,) for d in docs], "value string").coalesce(1).write.text(path)
+    rows = ingest_json_archives(spark, path, os.path.join(scratch, "archive_games"))
+    got = sorted((r.game_id, r.player_key, r.white.username, r.black.result, r.pgn) for r in rows.collect())
+    assert got == [(1, 10, "Ann", "resigned", '[Event "Live"]'), (2, 10, "bob", "agreed", None)]
+    processed = {r.game_id: r for r in star.process_archive_games(rows).collect()}
+    assert processed[1].end_time == dt.datetime(2024, 1, 1, 10, 0) and processed[2].end_time is None
 
 
 def test_scan_warehouse_over_jdbc_reads_in_ranges(spark):
