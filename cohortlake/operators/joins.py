@@ -6,7 +6,9 @@ side that hold more rows than one task should process are salted: their rows
 are spread over several salt values and the matching lookup rows are
 replicated once per salt, so no single task receives a hot key's rows.  The
 hot-key list itself is bounded (at most ``total rows / hot_key_rows`` keys),
-which is what makes broadcasting it safe.
+which is what makes broadcasting it safe.  In a left join that is not
+null-safe, rows with a null key cannot match and skip the shuffle, so a
+flood of missing keys never lands in one task either.
 """
 
 from __future__ import annotations
