@@ -152,3 +152,12 @@ def test_materialize_as_view_and_table(spark, scratch):
     assert [tuple(r) for r in spark.table("example_table").collect()] == [(1, "a")]
     with pytest.raises(ValueError):
         materialize(df, "x", "table")
+
+
+def test_row_counts_raise_on_an_unreadable_table(spark, scratch):
+    # A made-up table folder holding text instead of Parquet.
+    bad = os.path.join(scratch, "fact_games")
+    spark.createDataFrame([("not parquet",)], "value string").write.text(bad)
+    with pytest.raises(Exception) as caught:
+        wh.table_row_counts(spark, scratch, ["fact_games"]).collect()
+    assert "PATH_NOT_FOUND" not in str(caught.value)
