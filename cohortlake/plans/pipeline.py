@@ -42,11 +42,14 @@ def _counts(spark: SparkSession, counts: dict[str, int], schema: T.StructType =
     return spark.createDataFrame(list(counts.items()), schema)
 
 
-def ingest(spark: SparkSession, source_dir: str, processed_root: str, durable: bool = True) -> dict[str, DataFrame]:
+def ingest(
+    spark: SparkSession, source_dir: str, processed_root: str, durable: bool = True, resume: bool = True
+) -> dict[str, DataFrame]:
     """Process the landed profiles and archive games; writes both processed tables.
 
-    With ``durable``, each finished table is recorded so an interrupted ingest resumes."""
-    ws = Workspace(spark, source_dir, processed_root, durable=durable)
+    With ``durable``, each finished table is recorded so an interrupted ingest
+    resumes; with ``resume`` false, tables recorded earlier are rebuilt."""
+    ws = Workspace(spark, source_dir, processed_root, durable=durable, resume=resume)
     return {"processed_profiles": ws.table("processed_profiles"), "processed_games": ws.table("processed_games")}
 
 
@@ -185,7 +188,7 @@ def full_refresh(
     processed_root = os.path.join(root, "processed")
 
     if force_ingest or "ingest" not in done:
-        processed = ingest(spark, source_dir, processed_root)
+        processed = ingest(spark, source_dir, processed_root, resume=not force_ingest)
         log.record("ingest")
     else:
         processed = {

@@ -161,3 +161,15 @@ def test_row_counts_raise_on_an_unreadable_table(spark, scratch):
     with pytest.raises(Exception) as caught:
         wh.table_row_counts(spark, scratch, ["fact_games"]).collect()
     assert "PATH_NOT_FOUND" not in str(caught.value)
+
+
+def test_forced_ingest_reads_the_landed_tables_again(spark, scratch, data_dir):
+    from cohortlake.plans import pipeline as pl
+
+    processed = os.path.join(scratch, "processed")
+    first = pl.ingest(spark, os.path.join(data_dir, "sf0.001"), processed)
+    n_small = first["processed_games"].count()
+    reused = pl.ingest(spark, os.path.join(data_dir, "sf0.01"), processed)
+    assert reused["processed_games"].count() == n_small
+    forced = pl.ingest(spark, os.path.join(data_dir, "sf0.01"), processed, resume=False)
+    assert forced["processed_games"].count() > n_small
