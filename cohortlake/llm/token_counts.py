@@ -23,7 +23,7 @@ from cohortlake.llm.byte_bpe import RANK_FILE, SPLIT_PATTERN, ship_rank_file
 from cohortlake.session import new_run_folder
 
 # Lengths whose sums one task takes together; sums over these blocks join them.
-BLOCK_LENGTHS = 1_024
+BLOCK_LENGTHS = 128
 
 
 @lru_cache(maxsize=2)
