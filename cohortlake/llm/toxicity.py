@@ -61,15 +61,23 @@ class Lexicon:
             for letter in term.rstrip("*"):
                 node = node.setdefault(letter, {})
             node["stem" if term.endswith("*") else "word"] = True
+        # One edit leaves the first or the second half of a term whole, so most
+        # words are settled by looking up their beginnings and ends.
+        halves = [(t[: len(t) // 2], t[len(t) // 2 :]) for t in (term.rstrip("*") for term in terms)]
+        self._heads, self._tails = ({h[k] for h in halves} for k in (0, 1))
+        self._head_sizes, self._tail_sizes = ({len(h) for h in part} for part in (self._heads, self._tails))
         self._known: dict[str, int] = {}
 
+    def _possible(self, word: str) -> bool:
+        return any(word[:n] in self._heads for n in self._head_sizes) or any(word[-n:] in self._tails for n in self._tail_sizes)
+
     def match(self, word: str) -> int:
         """2 for a term of the lexicon, 1 for a word one edit away from one, else 0."""
         found = self._known.get(word)
         if found is None:
             if len(self._known) >= _REMEMBERED:
                 self._known.clear()
-            found = self._known[word] = self._walk(word)
+            found = self._known[word] = self._walk(word) if self._possible(word) else 0
         return found
 
     def _walk(self, word: str) -> int:
