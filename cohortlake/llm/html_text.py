@@ -25,6 +25,8 @@ from cohortlake.llm.boosted_trees import BoostedTrees
 
 # Pages that the trees are fitted on, at most.
 MAX_SAMPLE_PAGES = 2_000
+# Pages whose elements are judged together.
+PAGES_AT_ONCE = 128
 # Log odds that the trees start from: an element that is named as not part of the
 # article or lies in such a one, and any other.
 NAMED_OTHER, UNNAMED = -12.0, 1.0
@@ -67,16 +69,17 @@ N_FEATURES = 11
 class Node:
     """One element: its place in the tree, its attributes' words and the sums of its subtree."""
 
-    __slots__ = ("tag", "parent", "depth", "other", "children", "chars", "links", "marks", "elements", "own", "article")
+    __slots__ = ("tag", "parent", "depth", "other", "children", "chars", "links", "marks", "elements", "own", "article", "hidden")
 
     def __init__(self, tag: str, parent: Node | None, attrs: list[tuple[str, str | None]]):
         self.tag, self.parent, self.depth = tag, parent, parent.depth + 1 if parent else 0
         named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         words = {w.lower() for w in _NAME.findall(named)} if named else frozenset()
+        self.hidden = tag in HIDDEN or bool(parent and parent.hidden)
         self.article = tag in ("article", "main") or bool(parent and parent.article)
-        hidden = any(k == "hidden" or k == "style" and v and "display:none" in v.replace(" ", "") for k, v in attrs)
+        unseen = any(k == "hidden" or k == "style" and v and "display:none" in v.replace(" ", "") for k, v in attrs)
         named_other = not OTHER_WORDS.isdisjoint(words) and CONTENT_WORDS.isdisjoint(words) and tag not in ("body", "article", "main")
-        self.other = hidden or named_other or tag in OTHER_TAGS or tag == "header" and not self.article or bool(parent and parent.other)
+        self.other = unseen or named_other or tag in OTHER_TAGS or tag == "header" and not self.article or bool(parent and parent.other)
         self.children = self.chars = self.links = self.marks = self.elements = self.own = 0
 
 
@@ -125,7 +128,7 @@ class TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         node = self.open[-1]
         self.pieces.append((self.at[id(node)], data))
-        if not any(n.tag in HIDDEN for n in self.open):
+        if not node.hidden:
             node.own += len(data.strip())
             node.marks += data.count(".") + data.count(",")
 
@@ -141,9 +144,9 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
         if node.tag == "a":
             node.links = node.chars
         if node.parent:
-            for name in ("chars", "links", "marks"):
-                setattr(node.parent, name, getattr(node.parent, name) + getattr(node, name))
-            node.parent.elements += node.elements + 1
+            up = node.parent
+            up.chars, up.links, up.marks = up.chars + node.chars, up.links + node.links, up.marks + node.marks
+            up.elements += node.elements + 1
     return nodes, builder.pieces
 
 
@@ -191,13 +194,18 @@ def choose(nodes: list[Node], odds: np.ndarray) -> np.ndarray:
     return stays
 
 
-def main_text(html: str | None, trees: BoostedTrees) -> str:
-    """The article's text: blocks in page order, all white space as single spaces."""
-    if not html:
-        return ""
-    nodes, pieces = parse(html)
-    stays = choose(nodes, trees.log_odds(*node_features(nodes)))
-    return " ".join("".join(text for at, text in pieces if at < 0 or stays[at]).split())
+def main_texts(pages: list[str | None], trees: BoostedTrees) -> list[str]:
+    """The article's text of each page: blocks in page order, all white space as
+    single spaces.  The trees judge the elements of all pages together."""
+    parsed = [parse(html or "") for html in pages]
+    features, bases = zip(*(node_features(nodes) for nodes, _ in parsed)) if parsed else ((), ())
+    odds = trees.log_odds(np.vstack(features), np.concatenate(bases)) if parsed else np.zeros(0)
+    texts, at = [], 0
+    for nodes, pieces in parsed:
+        stays = choose(nodes, odds[at : at + len(nodes)])
+        at += len(nodes)
+        texts.append(" ".join("".join(text for k, text in pieces if k < 0 or stays[k]).split()))
+    return texts
 
 
 def train(pages: DataFrame) -> BoostedTrees:
@@ -219,8 +227,10 @@ def train(pages: DataFrame) -> BoostedTrees:
                 found.append(np.column_stack([x, y]).astype("<f4").tobytes())
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], ["nodes"])
 
-    marked = pages.filter(F.col("html").rlike("(?i)<(article|main)[ >]")).select("html")
-    chosen = marked.orderBy(F.xxhash64("html")).limit(MAX_SAMPLE_PAGES)
+    marked = pages.filter(F.col("html").rlike("(?i)<(article|main)[ >]")).select("html", F.xxhash64("html").alias("hash"))
+    # Only hashes are sorted; the pages of the sample are read by the largest of them.
+    last = marked.select("hash").distinct().orderBy("hash").limit(MAX_SAMPLE_PAGES).agg(F.max("hash")).collect()[0][0]
+    chosen = marked.filter(F.col("hash") <= last).dropDuplicates(["hash"]).select("html")
     rows = chosen.mapInArrow(compute, "nodes binary").collect()
     trees = BoostedTrees()
     if rows:
@@ -241,8 +251,10 @@ def extract_text(pages: DataFrame, trees: BoostedTrees) -> DataFrame:
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = pa.array([main_text(html.as_py(), trees) for html in batch["html"]], pa.string())
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), texts], [*kept, "text"])
+            for start in range(0, batch.num_rows, PAGES_AT_ONCE):
+                part = batch.slice(start, PAGES_AT_ONCE)
+                texts = pa.array(main_texts(part["html"].to_pylist(), trees), pa.string())
+                yield pa.RecordBatch.from_arrays([*(part[c] for c in kept), texts], [*kept, "text"])
 
     schema = StructType([*others.schema.fields, StructField("text", StringType())])
     return pages.select(*kept, "html").mapInArrow(extract, schema)

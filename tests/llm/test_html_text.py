@@ -42,7 +42,7 @@ def test_other_parts_of_a_page_go(trees):
         f"<div class=sidebar><p>{PROSE}</p></div><div id=comments><p>{PROSE}</p></div><form>Name</form><script>var t='</p>';</script>"
         f"<div class='cookie-notice'>{PROSE}</div><footer>{PROSE}</footer>"
     )
-    assert html_text.main_text(_page(body), trees) == f"Title {PROSE} a&lt;b é cd"
+    assert html_text.main_texts([_page(body)], trees)[0] == f"Title {PROSE} a&lt;b é cd"
 
 
 def test_odd_pages(spark, trees):
