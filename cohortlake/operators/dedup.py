@@ -8,29 +8,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str, method: str = "aggregate") -> DataFrame:
+def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
     """One row per distinct ``keys``, taken whole from its greatest ``order_col``.
 
     Rows that tie on the keys and the ordering value must be identical, as
-    repeated landings are.  This is one aggregate with ``max_by``: each map
-    task first collapses its own repeats (partial aggregation), so only one
-    row per key and task crosses the shuffle and a hot key costs no more
-    than any other.  Spark runs it as a sort-based aggregate, since the
-    carried row is a struct; sorting spills, so no key has to fit in memory.
-    Column order is kept.
-
-    ``method="window"`` numbers the rows of each key by descending order
-    value instead: one shuffle and one sort, no map-side step, so it is
-    faster when keys are near-unique, but all rows of a key meet in one task.
-    Use it only where no key can be hot.
+    repeated landings are.  Spark limits each key to its newest row in every
+    task before the shuffle, so a key with many repeats costs no more than any
+    other.  Column order is kept.
     """
-    keys = list(keys)
-    if method == "window":
-        newest = Window.partitionBy(*keys).orderBy(F.col(order_col).desc_nulls_last())
-        return df.withColumn("_newest", F.row_number().over(newest)).filter("_newest = 1").drop("_newest")
-    if method != "aggregate":
-        raise ValueError("method must be 'aggregate' or 'window'")
-    rest = [c for c in df.columns if c not in keys]
-    packed = F.struct(*[F.col(c) for c in rest])
-    latest = df.groupBy(*keys).agg(F.max_by(packed, F.col(order_col)).alias("_latest"))
-    return latest.select(*keys, *[F.col("_latest")[c].alias(c) for c in rest]).select(*df.columns)
+    newest = Window.partitionBy(*keys).orderBy(F.col(order_col).desc_nulls_last())
+    return df.withColumn("_newest", F.row_number().over(newest)).filter("_newest = 1").drop("_newest")

@@ -23,18 +23,13 @@ from pyspark.sql import types as T
 BROADCAST_ROWS = 2_000_000
 # A key of the large side with more rows than this is split over salts.
 HOT_KEY_ROWS = 5_000_000
-# At most this many hot keys are salted; the rest are left to adaptive skew handling.
-MAX_HOT_KEYS = 10_000
-# At most this many salts per key.
-MAX_SALTS = 512
 
 
 def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (default BROADCAST_ROWS);
-    counts at most max_rows + 1 rows."""
+    """True when ``df`` has at most ``max_rows`` rows (default BROADCAST_ROWS)."""
     if max_rows is None:
         max_rows = BROADCAST_ROWS
-    return df.limit(max_rows + 1).count() <= max_rows
+    return df.count() <= max_rows
 
 
 def _renamed(dim: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, dict[str, str]]:
@@ -54,26 +49,18 @@ def hot_keys(big: DataFrame, keys: Sequence[str], hot_key_rows: int | None = Non
     """Keys of ``big`` holding more than ``hot_key_rows`` rows, with a salt count each.
 
     The count is a map-side-combined aggregate over the key columns only.  The
-    result is collected (it has at most ``total / hot_key_rows`` rows, capped at
-    MAX_HOT_KEYS of the heaviest) and returned as a local DataFrame, or None
-    when no key is hot.
+    result is collected (it has at most ``total / hot_key_rows`` rows) and
+    returned as a local DataFrame, or None when no key is hot.
     """
     keys = list(keys)
     if hot_key_rows is None:
         hot_key_rows = HOT_KEY_ROWS
-    counts = (
-        big.groupBy(*keys)
-        .count()
-        .filter(F.col("count") > hot_key_rows)
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
-    )
-    rows = counts.collect()
+    rows = big.groupBy(*keys).count().filter(F.col("count") > hot_key_rows).collect()
     if not rows:
         return None
     spark = big.sparkSession
     schema = T.StructType(big.select(*keys).schema.fields + [T.StructField("_salts", T.IntegerType())])
-    data = [tuple(r[k] for k in keys) + (min(MAX_SALTS, -(-r["count"] // hot_key_rows)),) for r in rows]
+    data = [tuple(r[k] for k in keys) + (-(-r["count"] // hot_key_rows),) for r in rows]
     return spark.createDataFrame(data, schema)
 
 

@@ -11,6 +11,8 @@ rows, q = n div t and m = n mod t, the first m tiles hold q + 1 rows.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +34,18 @@ def ntile_from_rank(rank, n, tiles: int):
     return F.when(rank <= cut, _div(rank - 1, q + 1) + 1).otherwise(m + _div(rank - 1 - cut, q) + 1).cast("int")
 
 
+def _range_number(value, limits):
+    """How many of the sorted ``limits`` lie below ``value``, found in two short steps."""
+    if not limits:
+        return F.lit(0)
+    step = math.isqrt(len(limits)) + 1
+    parts = [limits[i : i + step] for i in range(0, len(limits), step)]
+    lasts = F.array(*[F.lit(part[-1]) for part in parts])
+    part = F.size(F.filter(lasts, lambda limit: limit < value))
+    rest = F.get(F.array(*[F.array(*map(F.lit, part)) for part in parts]), part)
+    return F.least(part * step, F.lit(len(limits))) + F.coalesce(F.size(F.filter(rest, lambda limit: limit < value)), F.lit(0))
+
+
 def distributed_ntile(
     df: DataFrame,
     tiles: int,
@@ -48,20 +62,19 @@ def distributed_ntile(
     that order.  Runs two small aggregates and one window partitioned by
     bucket.
     """
-    stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(tie_col).alias("lo"), F.max(tie_col).alias("hi")).first()
-    n = stats["n"]
+    n = df.count()
     if n == 0:
         return df.withColumn(out_col, F.lit(None).cast("int"))
-    lo = stats["lo"] if stats["lo"] is not None else 0
-    hi = stats["hi"] if stats["hi"] is not None else 0
-    ranges = max(1, -(-n // rows_per_bucket) * 4)
-    width = max(1, -(-(hi - lo + 1) // ranges))
+    ranges = -(-n // rows_per_bucket) * 4
+    shares = [i / ranges for i in range(1, ranges)]
+    limits = sorted(set(df.agg(F.percentile_approx(tie_col, shares, 10 * ranges + 1_000)).first()[0] or []))
 
     tie = F.col(tie_col)
+    # Any limits give the exact result; near-equal shares only balance the buckets.
     bucketed = (
         df.withColumn("_null_order", F.col(order_col).isNull().cast("int"))
         .withColumn("_order_value", F.col(order_col))
-        .withColumn("_range", F.when(tie.isNull(), F.lit(-1)).otherwise(_div(tie - F.lit(lo), F.lit(width))))
+        .withColumn("_range", F.when(tie.isNull(), F.lit(-1)).otherwise(_range_number(tie, limits)))
     )
     bucket = ["_null_order", "_order_value", "_range"]
     counts = bucketed.groupBy(*bucket).agg(F.count(F.lit(1)).alias("_rows"))

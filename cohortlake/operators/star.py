@@ -94,6 +94,9 @@ def process_archive_games(landed: DataFrame) -> DataFrame:
 def build_dim_time_class(games: DataFrame, speed_ranks: dict[str, int] | None = None) -> DataFrame:
     """Distinct (time_class, rules) pairs with a speed rank and a repeatable key.
 
+    ``games`` are the landed rows or their pairs: a pair that occurs only in a
+    superseded fetch has a row too.
+
     The key is the pair's 1-based position ordered by speed rank (nulls last),
     time class and rules.  The distinct pairs are few (a handful of speeds
     times a handful of rule sets), so the numbering window runs on that small
@@ -287,7 +290,7 @@ dim_time_class as (
         select distinct time_class, rules,
                case time_class when 'bullet' then 1 when 'blitz' then 2 when 'rapid' then 3
                                when 'daily' then 4 end::int as speed_rank
-        from processed_games where time_class is not null
+        from archive_games where time_class is not null
     )
 ),
 placed as (

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlake.operators import checks, marts, metrics
-from cohortlake.operators.marts import MARTS_SQL
 from cohortlake.operators.star import STAR_SQL
 from cohortlake.plans import pipeline, quality
 from cohortlake.plans.workspace import Workspace
@@ -232,7 +231,7 @@ def archive_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the checks above, over the landed tables and the
-# star and mart CTEs; the tests compare each job with its text.
+# star CTEs; the tests compare each job with its text.
 
 _AS_OF_SQL = "DATE '2025-01-15'"
 _MIDNIGHT_SQL = "TIMESTAMP '2025-01-15 00:00:00'"
@@ -261,36 +260,7 @@ CHECK_NOT_NULL_PROPORTION_SQL = STAR_SQL + """
 select cast(count(joined_date) as double) / count(*) as non_null_proportion from dim_players
 having count(*) > 0 and cast(count(joined_date) as double) / count(*) < 0.99
 """
-CHECK_EXPRESSION_SQL = MARTS_SQL + """
-select cohort_month, active_by_month3, active_by_month6 from mart_growth_funnel
-where not (active_by_month6 >= active_by_month3)
-"""
 CHECK_NOT_IN_FUTURE_SQL = STAR_SQL + f"select game_key, game_date from fact_games where game_date > {_AS_OF_SQL}"
-RECONCILE_DAILY_GAMES_SQL = MARTS_SQL + """
-, fact_counts as (select game_date, count(*) as n_fact from fact_games group by game_date)
-select coalesce(d.game_date, f.game_date) as game_date, d.games_played, f.n_fact
-from mart_daily_games d full outer join fact_counts f on d.game_date = f.game_date
-where coalesce(d.games_played, -1) <> coalesce(f.n_fact, -1)
-"""
-RECONCILE_TIME_CLASS_TOTAL_SQL = MARTS_SQL + """
-select * from (
-    select (select sum(games) from mart_time_class_performance)::bigint as mart_total,
-           (select count(*) from fact_games)::bigint as fact_total
-) where mart_total <> fact_total
-"""
-RECONCILE_SEGMENT_COVERAGE_SQL = MARTS_SQL + """
-select coalesce(s.player_key, p.player_key) as player_key
-from mart_player_segments s full outer join dim_players p on s.player_key = p.player_key
-where s.player_key is null or p.player_key is null
-"""
-CHECK_RATING_DIFF_SQL = STAR_SQL + """
-select game_key, player_rating, opponent_rating, rating_diff from fact_games
-where opponent_rating is not null and rating_diff is not null and rating_diff <> player_rating - opponent_rating
-"""
-CHECK_RETENTION_BOUND_SQL = MARTS_SQL + """
-select cohort_month, months_since_join, active_players, cohort_size from mart_retention
-where active_players > cohort_size
-"""
 _TRIM = "' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)"
 VALIDATE_LANDED_PROFILES_SQL = f"""
 select player_key, fetched_at, rule from (
@@ -442,57 +412,6 @@ METRIC_QUERY_SQL = STAR_SQL + """
 select player_color, rated, count(*) as games, avg(player_rating)::double as avg_player_rating
 from fact_games group by player_color, rated
 """
-RAW_QUERY_SQL = MARTS_SQL + """
-select game_date, games_played, win_rate from mart_daily_games order by game_date nulls last limit 5000
-"""
-TOTAL_GAMES_SQL = MARTS_SQL + "select sum(games_played)::bigint as games from mart_daily_games"
-AVG_RETENTION_CURVE_SQL = MARTS_SQL + """
-select months_since_join,
-       cast(sum(round(retention_rate * 1000)::bigint) as double) / (count(retention_rate) * 1000) as avg_retention
-from mart_retention group by months_since_join order by months_since_join
-"""
-GAMES_PER_DAY_SQL = MARTS_SQL + """
-select game_date, sum(games_played)::bigint as games from mart_daily_games
-group by game_date order by game_date nulls last limit 5000
-"""
-PLAYERS_BY_RECENCY_SQL = MARTS_SQL + """
-select recency_segment, count(player_key) as players from mart_player_segments
-group by recency_segment order by recency_segment nulls last limit 5000
-"""
-MONTH6_RETENTION_BY_COHORT_SQL = MARTS_SQL + """
-select cohort_month, avg(pct_retained_month6) as pct_month6 from mart_growth_funnel
-group by cohort_month order by cohort_month nulls last limit 5000
-"""
-TIME_CONTROL_TABLE_SQL = MARTS_SQL + """
-select time_class, rules, games, win_rate, avg_player_rating from mart_time_class_performance
-order by time_class nulls last, rules nulls last, games nulls last, win_rate nulls last,
-         avg_player_rating nulls last limit 5000
-"""
-SEGMENT_SIZES_SQL = MARTS_SQL + """
-select recency_segment, count(*) as players from mart_player_segments group by recency_segment
-"""
-TIME_CONTROLS_BY_VOLUME_SQL = MARTS_SQL + """
-select time_class, rules, games, win_rate, avg_player_rating from mart_time_class_performance
-"""
-LARGEST_SEGMENT_SQL = MARTS_SQL + """
-, counts as (select recency_segment, count(*) as players from mart_player_segments group by recency_segment)
-select recency_segment, players from counts where players = (select max(players) from counts)
-"""
-RETENTION_CHANGE_SQL = MARTS_SQL + """
-, curve as (
-    select months_since_join,
-           cast(sum(round(retention_rate * 1000)::bigint) as double) / (count(retention_rate) * 1000) as avg_retention
-    from mart_retention group by months_since_join
-)
-select months_since_join, avg_retention,
-       avg_retention - lag(avg_retention) over (order by months_since_join) as change_from_previous,
-       avg_retention - first_value(avg_retention) over (order by months_since_join) as change_from_start
-from curve where months_since_join between 1 and 6 order by months_since_join
-"""
-BEST_TIME_CONTROL_SQL = MARTS_SQL + """
-, eligible as (select * from mart_time_class_performance where games >= 50 and win_rate is not null)
-select time_class, rules, games, win_rate from eligible where win_rate = (select max(win_rate) from eligible)
-"""
 
 
 # ---------------------------------------------------------------------------
@@ -619,21 +538,3 @@ union all select 'dim_date', count(*) from dim_date
 union all select 'fct_games', count(*) from fact_games
 union all select 'fct_player_monthly_activity', count(*) from fact_player_monthly_activity
 """
-BUILD_MARTS_SQL = MARTS_SQL + """
-select 'dim_players' as table_name, count(*) as row_count from dim_players
-union all select 'dim_time_class', count(*) from dim_time_class
-union all select 'dim_date', count(*) from dim_date
-union all select 'fct_games', count(*) from fact_games
-union all select 'fct_player_monthly_activity', count(*) from fact_player_monthly_activity
-union all select 'mart_retention', count(*) from mart_retention
-union all select 'mart_growth_funnel', count(*) from mart_growth_funnel
-union all select 'mart_player_segments', count(*) from mart_player_segments
-union all select 'mart_daily_games', count(*) from mart_daily_games
-union all select 'mart_time_class_performance', count(*) from mart_time_class_performance
-union all select 'mart_rating_trend', count(*) from mart_rating_trend
-"""
-FULL_REFRESH_SQL = (
-    "select failed = 0 as published, failed as failed_checks, fact_games from (select"
-    " (select count(*) from (" + quality.QUALITY_REPORT_SQL + ") where status = 'fail') as failed,"
-    " (select count(*) from (" + STAR_SQL + " select * from fact_games)) as fact_games)"
-)

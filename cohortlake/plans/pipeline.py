@@ -28,6 +28,13 @@ from cohortlake.sources.tables import read_table, write_table
 
 _COUNTS = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())])
 
+# Tables that the ingest writes, with their schemas where declared.
+INGESTED = {
+    "processed_profiles": schemas.PROCESSED_PROFILES,
+    "processed_games": schemas.PROCESSED_GAMES,
+    "landed_time_classes": None,
+}
+
 # Staging view of each star table.
 STAGING_VIEWS = {
     "stg_players": "dim_players",
@@ -45,12 +52,13 @@ def _counts(spark: SparkSession, counts: dict[str, int], schema: T.StructType =
 def ingest(
     spark: SparkSession, source_dir: str, processed_root: str, durable: bool = True, resume: bool = True
 ) -> dict[str, DataFrame]:
-    """Process the landed profiles and archive games; writes both processed tables.
+    """Process the landed profiles and archive games; writes both processed tables
+    and the time classes that have landed.
 
     With ``durable``, each finished table is recorded so an interrupted ingest
     resumes; with ``resume`` false, tables recorded earlier are rebuilt."""
     ws = Workspace(spark, source_dir, processed_root, durable=durable, resume=resume)
-    return {"processed_profiles": ws.table("processed_profiles"), "processed_games": ws.table("processed_games")}
+    return {name: ws.table(name) for name in INGESTED}
 
 
 def build_star_schema(
@@ -191,10 +199,7 @@ def full_refresh(
         processed = ingest(spark, source_dir, processed_root, resume=not force_ingest)
         log.record("ingest")
     else:
-        processed = {
-            "processed_profiles": read_table(spark, processed_root, "processed_profiles", schemas.PROCESSED_PROFILES),
-            "processed_games": read_table(spark, processed_root, "processed_games", schemas.PROCESSED_GAMES),
-        }
+        processed = {name: read_table(spark, processed_root, name, schema) for name, schema in INGESTED.items()}
 
     star_root, csv_root = os.path.join(root, "star"), os.path.join(root, "export")
     if "export" not in done or force_ingest:
@@ -208,12 +213,11 @@ def full_refresh(
     else:
         fact_games = json.loads(done["load"])["fact_games"]
 
-    if "publish" in done and not (force_ingest or force_reload):
-        result = json.loads(done["publish"])
-    else:
+    result = json.loads(done.get("publish", "{}"))
+    if force_ingest or force_reload or result.get("as_of") != as_of.isoformat():
         published, failed, version = build_and_publish(
             spark, os.path.join(root, "warehouse"), os.path.join(root, "published"), as_of
         )
-        result = {"published": published, "failed_checks": failed, "version": version}
+        result = {"published": published, "failed_checks": failed, "version": version, "as_of": as_of.isoformat()}
         log.record("publish", json.dumps(result))
     return {"published": result["published"], "failed_checks": result["failed_checks"], "fact_games": fact_games}

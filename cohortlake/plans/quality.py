@@ -132,79 +132,3 @@ def quality_report(tables: dict[str, DataFrame], as_of: dt.date, checks: list[Ch
 # star and mart CTEs, counted, in suite order.
 def _sql_literal(v) -> str:
     return f"'{v}'" if isinstance(v, str) else str(v)
-
-
-def _check_sql(c: Check) -> str:
-    t = c.table
-    col = c.columns[0] if c.columns else None
-    if c.kind == "not_null":
-        return f"select count(*) from {t} where {col} is null"
-    if c.kind == "unique":
-        return f"select count(*) from (select {col} from {t} where {col} is not null group by {col} having count(*) > 1)"
-    if c.kind == "unique_combination":
-        cols = ", ".join(c.columns)
-        return f"select count(*) from (select {cols} from {t} group by {cols} having count(*) > 1)"
-    if c.kind == "accepted_values":
-        values = ", ".join(_sql_literal(v) for v in c.values)
-        return f"select count(distinct {col}) from {t} where {col} is not null and {col} not in ({values})"
-    if c.kind == "accepted_range":
-        parts = []
-        if c.min_value is not None:
-            parts.append(f"{col} < {c.min_value}")
-        if c.max_value is not None:
-            parts.append(f"{col} > {c.max_value}")
-        return f"select count(*) from {t} where {' or '.join(parts)}"
-    if c.kind == "relationships":
-        parent, field_ = c.parent
-        return (
-            f"select count(*) from {t} x where x.{col} is not null"
-            f" and not exists (select 1 from {parent} p where p.{field_} = x.{col})"
-        )
-    if c.kind == "not_null_proportion":
-        return (
-            f"select case when count(*) > 0 and count({col}) / count(*) < {c.at_least} then 1 else 0 end from {t}"
-        )
-    if c.kind == "expression":
-        return f"select count(*) from {t} where not ({c.expression})"
-    if c.kind == "not_in_future":
-        return f"select count(*) from {t} where {col} > DATE '2025-01-15'"
-    if c.violation is not None:
-        return f"select count(*) from {t} where {c.violation}"
-    if c.kind == "reconcile_daily_games":
-        return (
-            "select count(*) from mart_daily_games d full outer join "
-            "(select game_date, count(*) as n_fact from fct_games group by game_date) f on d.game_date = f.game_date "
-            "where coalesce(d.games_played, -1) <> coalesce(f.n_fact, -1)"
-        )
-    if c.kind == "reconcile_time_class_total":
-        return (
-            "select count(*) from (select (select sum(games) from mart_time_class_performance) as m, "
-            "(select count(*) from fct_games) as f) where m <> f"
-        )
-    if c.kind == "reconcile_segment_coverage":
-        return (
-            "select count(*) from mart_player_segments s full outer join dim_players p "
-            "on s.player_key = p.player_key where s.player_key is null or p.player_key is null"
-        )
-    raise ValueError(c.kind)
-
-
-def _report_sql(checks: list[Check]) -> str:
-    from cohortlake.operators.marts import MARTS_SQL
-
-    rows = "\n    union all ".join(
-        f"select {i} as ordinal, '{c.table}' as table_name, '{c.name}' as check_name, ({_check_sql(c)}) as failures"
-        for i, c in enumerate(checks)
-    )
-    return (
-        MARTS_SQL
-        + ", fct_games as (select * from fact_games),"
-        + " fct_player_monthly_activity as (select * from fact_player_monthly_activity)\n"
-        + "select table_name, check_name, failures::bigint as failures,"
-        + " case when failures = 0 then 'pass' else 'fail' end as status\nfrom (\n    "
-        + rows
-        + "\n) order by ordinal"
-    )
-
-
-QUALITY_REPORT_SQL = _report_sql(default_suite())

@@ -69,7 +69,8 @@ class Workspace:
         self._recipes: dict[str, Callable[[], DataFrame]] = {
             "processed_profiles": lambda: star.process_profiles(self.landed("profiles")),
             "processed_games": lambda: star.process_archive_games(self.landed("archive_games")),
-            "dim_time_class": lambda: star.build_dim_time_class(self.table("processed_games")),
+            "landed_time_classes": lambda: self.landed("archive_games").select("time_class", "rules").distinct(),
+            "dim_time_class": lambda: star.build_dim_time_class(self.table("landed_time_classes")),
             "fact_games": lambda: star.build_fact_games(
                 self.table("processed_games"), self.table("processed_profiles"), self.table("dim_time_class")
             ),

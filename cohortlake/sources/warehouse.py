@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from cohortlake.schemas import STAR
-from cohortlake.sources.commits import is_missing_path
+from cohortlake.sources.commits import CommitLog, is_missing_path
+from cohortlake.sources.publish import new_version, version_path
 
 # CSV options used both ways, so that reading back gives the written rows.
 CSV_OPTIONS = {
@@ -27,21 +28,28 @@ CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "multiLine": "true",
     "dateFormat": "yyyy-MM-dd",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "encoding": "UTF-8",
 }
 
 
+# Tables with text that people typed, which may hold line breaks.
+FREE_TEXT_TABLES = frozenset({"dim_players"})
+
+
 def export_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as a CSV folder with a header, nulls as ``\\N``."""
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV folder written by ``export_csv`` with its table's schema."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
+    """Read a CSV folder written by ``export_csv`` with its table's schema.
+
+    Spark can only split the files, and so read a large table in parallel, when
+    no value holds a line break and ``multi_line`` is false."""
+    options = CSV_OPTIONS | {"multiLine": str(multi_line).lower(), "mode": "FAILFAST"}
+    return spark.read.schema(schema).options(**options).csv(path)
 
 
 def export_star_csv(tables: dict[str, DataFrame], csv_root: str) -> dict[str, int]:
@@ -54,12 +62,16 @@ def export_star_csv(tables: dict[str, DataFrame], csv_root: str) -> dict[str, in
 
 
 def warehouse_table(spark: SparkSession, warehouse_root: str, name: str) -> DataFrame | None:
-    """Table ``name`` of the warehouse, or None when it does not exist.
+    """Table ``name`` of the warehouse's last finished load, or None when it does not exist.
 
     Any failure other than a missing table is raised.
     """
+    load = CommitLog(spark, warehouse_root).done().get("load")
+    if load is None:
+        return None
+    reader = spark.read.schema(STAR[name]) if name in STAR else spark.read
     try:
-        return spark.read.parquet(os.path.join(warehouse_root, name))
+        return reader.parquet(os.path.join(version_path(warehouse_root, load), name))
     except AnalysisException as error:
         if is_missing_path(error):
             return None
@@ -110,13 +122,19 @@ def guarded_load(
     guard_table: str = "fact_games",
 ) -> tuple[bool, int]:
     """Replace the warehouse tables with the exported CSV unless the guard table
-    already has rows; ``force`` loads anyway.  Returns (loaded, guard rows)."""
+    already has rows; ``force`` loads anyway.  Returns (loaded, guard rows).
+
+    All tables go to a new version folder, which becomes the warehouse only
+    when the last one is written.  A load that was stopped leaves nothing that
+    readers or the guard see, so it can simply be run again."""
     current = warehouse_table(spark, warehouse_root, guard_table)
     if current is not None and not current.isEmpty() and not force:
         return False, current.count()
+    version = new_version()
     for name in tables:
-        rows = read_csv(spark, os.path.join(csv_root, name), STAR[name])
-        rows.write.mode("overwrite").parquet(os.path.join(warehouse_root, name))
+        rows = read_csv(spark, os.path.join(csv_root, name), STAR[name], multi_line=name in FREE_TEXT_TABLES)
+        rows.write.parquet(os.path.join(version_path(warehouse_root, version), name))
+    CommitLog(spark, warehouse_root).record("load", version)
     loaded = warehouse_table(spark, warehouse_root, guard_table)
     return True, loaded.count()
 

@@ -44,6 +44,11 @@ PLAYER_KEY_RANGE = 10_000_000
 AVAILABLE_NOW = {"availableNow": True}
 
 
+def _job_root(root: str, job: str) -> str:
+    """A job's own folder, so that several jobs can share ``root``."""
+    return os.path.join(root, "jobs", job)
+
+
 def processed_games_table(spark: SparkSession, root: str) -> KeyedTable:
     return KeyedTable(
         spark, os.path.join(root, "processed_games"), PROCESSED_GAMES, ["game_id", "player_key"], "fetched_at",
@@ -151,6 +156,7 @@ def daily_games(
     anything is replaced, so a replayed batch reuses it instead of applying
     the delta twice.
     """
+    root = _job_root(root, "daily_games")
     games = processed_games_table(spark, root)
     # The profiles are static for the run: check their size once, not per batch.
     small = fits_broadcast(star.owner_lookup(profiles))
@@ -244,6 +250,7 @@ def daily_games(
 
 def current_daily_games(spark: SparkSession, root: str) -> DataFrame:
     """The daily games mart kept by ``daily_games``."""
+    root = _job_root(root, "daily_games")
     version = CommitLog(spark, os.path.join(root, "mart_daily_games")).done()["current"]
     return read_table(spark, os.path.join(root, "mart_daily_games", "versions"), version)
 
@@ -257,45 +264,49 @@ def monthly_activity(
     max_files: int | None = None,
     wait: bool = True,
 ) -> StreamingQuery:
-    """Insert each new (player, month with a game) into ``<root>/activity`` once.
+    """Keep the monthly activity fact over all landed archive rows.
 
-    A batch's rows are placed on their owner's side; months the table already
-    holds for the player are skipped, and the rest are written into the
-    batch's own folder, so a replayed batch rewrites the same folder rather
-    than adding its rows twice.
+    Each batch appends signed game counts per player and month: +1 for every
+    key's new latest row and -1 for the row it replaces.  A month whose games a
+    later fetch moves away sums to zero and leaves the fact.  Counts go to the
+    batch's own folder and are recorded before the games table changes, so a
+    replayed batch does not count twice.
     """
-    path = os.path.join(root, "activity")
+    root = _job_root(root, "monthly_activity")
+    games, markers = processed_games_table(spark, root), Markers(spark, root)
     cohorts = profiles.select("player_key", month_start(F.col("joined")).alias("cohort_month"))
     small = fits_broadcast(star.owner_lookup(profiles))
 
+    def signed(rows: DataFrame, sign: int) -> DataFrame:
+        placed = star.place_games(rows, profiles, small).filter(F.col("game_date").isNotNull())
+        return placed.select("player_key", month_start(F.col("game_date")).alias("activity_month"), F.lit(sign).alias("games"))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        placed = star.place_games(star.process_archive_games(batch), profiles, small)
-        months = (
-            placed.filter(F.col("game_date").isNotNull())
-            .select("player_key", month_start(F.col("game_date")).alias("activity_month"))
-            .distinct()
-        )
-        try:
-            existing = spark.read.parquet(path).filter(F.col("batch") < batch_id)
-            months = months.join(existing.select("player_key", "activity_month"), ["player_key", "activity_month"], "left_anti")
-        except AnalysisException as error:
-            if not is_missing_path(error):
-                raise
-        rows = months.join(cohorts, "player_key", "left").select(
-            "player_key",
-            "activity_month",
-            "cohort_month",
-            month_offset(F.col("activity_month"), F.col("cohort_month")).alias("months_since_join"),
-            F.lit(True).alias("is_active"),
-        )
-        conform(rows, FACT_MONTHLY_ACTIVITY).write.mode("overwrite").parquet(
-            os.path.join(path, f"batch={batch_id}")
-        )
+        rows = star.process_archive_games(batch).persist()
+        if not markers.is_set(f"counted-{batch_id}"):
+            replaced = games.rows_for_keys(rows)
+            latest = latest_per_key(rows.unionByName(replaced), ["game_id", "player_key"], "fetched_at")
+            counts = signed(latest, 1).unionByName(signed(replaced, -1)).groupBy("player_key", "activity_month").agg(F.sum("games").alias("games"))
+            counts.filter("games != 0").join(cohorts, "player_key", "left").write.mode("overwrite").parquet(
+                os.path.join(root, "activity", f"batch={batch_id}")
+            )
+            markers.set(f"counted-{batch_id}")
+        games.merge(rows, batch_id)
+        rows.unpersist()
 
     stream = _stream(spark, landing_dir, LANDED_ARCHIVE_GAMES, max_files)
-    return _run(stream, handle, os.path.join(root, "checkpoints", "monthly_activity"), trigger, wait)
+    return _run(stream, handle, os.path.join(root, "checkpoints"), trigger, wait)
 
 
 def current_monthly_activity(spark: SparkSession, root: str) -> DataFrame:
     """The activity fact kept by ``monthly_activity``."""
-    return conform(spark.read.parquet(os.path.join(root, "activity")), FACT_MONTHLY_ACTIVITY)
+    counts = spark.read.parquet(os.path.join(_job_root(root, "monthly_activity"), "activity"))
+    active = counts.groupBy("player_key", "activity_month").agg(F.sum("games").alias("games"), F.max("cohort_month").alias("cohort_month"))
+    fact = active.filter("games > 0").select(
+        "player_key",
+        "activity_month",
+        "cohort_month",
+        month_offset(F.col("activity_month"), F.col("cohort_month")).alias("months_since_join"),
+        F.lit(True).alias("is_active"),
+    )
+    return conform(fact, FACT_MONTHLY_ACTIVITY)

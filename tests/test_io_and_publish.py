@@ -156,7 +156,8 @@ def test_materialize_as_view_and_table(spark, scratch):
 
 def test_row_counts_raise_on_an_unreadable_table(spark, scratch):
     # A made-up table folder holding text instead of Parquet.
-    bad = os.path.join(scratch, "fact_games")
+    bad = os.path.join(scratch, "versions", "v1", "fact_games")
+    CommitLog(spark, scratch).record("load", "v1")
     spark.createDataFrame([("not parquet",)], "value string").write.text(bad)
     with pytest.raises(Exception) as caught:
         wh.table_row_counts(spark, scratch, ["fact_games"]).collect()

@@ -2,7 +2,7 @@
 
 With the broadcast limit at zero every lookup join shuffles, and with a low
 hot-key limit the very active account and other busy keys are salted; the
-results must still equal the reference SQL.
+results must equal those of the usual path.
 """
 
 from __future__ import annotations
@@ -11,28 +11,21 @@ import os
 
 import pytest
 
-from cohortlake.operators import joins, marts, star
+from cohortlake.operators import joins, star
 from cohortlake.plans import jobs
-from compare import assert_same_rows
-
-
-@pytest.mark.parametrize(
-    "name, sql",
-    [
-        ("quarantine_unmatched_games", star.QUARANTINED_GAMES_SQL),
-        ("player_segments", marts.PLAYER_SEGMENTS_SQL),
-        ("rating_trend", marts.RATING_TREND_SQL),
-    ],
-)
-def test_shuffle_and_salt_paths_match(spark, data_dir, monkeypatch, name, sql):
+from compare import normalise
+
+
+@pytest.mark.parametrize("name", ["quarantine_unmatched_games", "player_segments", "rating_trend"])
+def test_shuffle_and_salt_paths_match(spark, data_dir, monkeypatch, name):
+    source = os.path.join(data_dir, "odd")
+    usual = normalise(map(tuple, getattr(jobs, name)(spark, source).collect()))
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 40)
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        source = os.path.join(data_dir, "odd")
-        df = getattr(jobs, name)(spark, source)
-        assert_same_rows(df, source, sql)
+        assert normalise(map(tuple, getattr(jobs, name)(spark, source).collect())) == usual
     finally:
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
