@@ -48,7 +48,7 @@ QUOTE_WORDS = frozenset(
 )
 
 _TOKEN = re.compile(r'\w+|["“”„«»]')
-_REMEMBERED = 500_000
+_REMEMBERED = 200_000
 
 
 class Lexicon:
@@ -207,25 +207,25 @@ def train(docs: DataFrame, labels: DataFrame, folder: str) -> tuple[list[str], n
     return terms, fit_logistic(x, y) if y.any() else np.array([0.0] * 5 + [-10.0])
 
 
-def score_documents(docs: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame:
-    """``docs`` with a toxicity ``score`` from 0 to 1; null and empty texts get the score of a text without hits."""
+def score_documents(docs: DataFrame, model: tuple[list[str], np.ndarray], name: str = "score") -> DataFrame:
+    """``docs`` with a toxicity score from 0 to 1 in the column ``name``; null and empty texts get the score of a text without hits."""
     terms, weights = model
-    kept = docs.drop("score")
+    kept = docs.drop(name)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = Lexicon(terms)
         for batch in batches:
             x = np.array([features(text.as_py() or "", lexicon) for text in batch["text"]]).reshape(-1, 5)
             values = sigmoid(x @ weights[:-1] + weights[-1])
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(values)], [*batch.schema.names, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(values)], [*batch.schema.names, name])
 
-    return kept.mapInArrow(score, StructType([*kept.schema.fields, StructField("score", DoubleType())]))
+    return kept.mapInArrow(score, StructType([*kept.schema.fields, StructField(name, DoubleType())]))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, folder: str) -> DataFrame:
     """The rows of ``docs`` below the toxic score, all columns unchanged."""
-    texts = docs.select(F.struct(*docs.columns).alias("row"), F.col("text"))
-    return score_documents(texts, train(docs, labels, folder)).filter(F.col("score") < TOXIC_SCORE).select("row.*")
+    scored = score_documents(docs, train(docs, labels, folder), "_toxicity")
+    return scored.filter(F.col("_toxicity") < TOXIC_SCORE).select(*docs.columns)
 
 
 def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
