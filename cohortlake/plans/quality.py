@@ -126,9 +126,3 @@ def default_suite() -> list[Check]:
 def quality_report(tables: dict[str, DataFrame], as_of: dt.date, checks: list[Check] | None = None) -> DataFrame:
     """Run ``checks`` (by default the fifty-check suite) over the curated tables."""
     return C.run_checks(tables, default_suite() if checks is None else checks, as_of)
-
-
-# Reference SQL (DuckDB) for the report: each check as its own query over the
-# star and mart CTEs, counted, in suite order.
-def _sql_literal(v) -> str:
-    return f"'{v}'" if isinstance(v, str) else str(v)
