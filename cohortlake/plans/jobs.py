@@ -1,7 +1,8 @@
 """One job per query, each taking ``(spark, source_dir)``.
 
 ``source_dir`` holds the landed tables (``profiles.parquet``,
-``archive_games.parquet``, ``archive_index.parquet``).  Each job opens a new
+``archive_games.parquet``, ``archive_index.parquet``,
+``archive_documents.parquet``).  Each job opens a new
 run folder under the session's shared folder, writes the tables the query
 needs there, and returns a DataFrame over the written result (or a small
 summary of what it wrote).
@@ -15,12 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlake.operators import checks, marts, metrics
+from cohortlake.operators import archive_documents, checks, marts, metrics, openings, player_flow
 from cohortlake.operators.star import STAR_SQL
-from cohortlake.plans import pipeline, quality
+from cohortlake.plans import clean_publish, pipeline, quality
 from cohortlake.plans.workspace import Workspace
 from cohortlake.session import apply_job_conf, new_run_folder
-from cohortlake.schemas import STAR
+from cohortlake.schemas import PROCESSED_GAMES, STAR
 from cohortlake.sources import warehouse as wh
 from cohortlake.sources.landing import read_landed
 from cohortlake.sources.tables import read_table, write_table
@@ -43,6 +44,18 @@ def ingest_archive_games(spark: SparkSession, source_dir: str) -> DataFrame:
     return workspace(spark, source_dir, "ingest_archive_games").table("processed_games")
 
 
+def ingest_json(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Games of the landed JSON archives, written as a processed game table beside
+    the list of documents that could not be read."""
+    root = _root(spark, "ingest_json")
+    documents = read_landed(spark, source_dir, "archive_documents")
+    write_table(archive_documents.parse_archive_documents(documents), root, "parsed_documents")
+    parsed = read_table(spark, root, "parsed_documents")
+    write_table(archive_documents.unreadable_documents(parsed), root, "unreadable_documents")
+    write_table(archive_documents.document_games(parsed), root, "processed_games")
+    return read_table(spark, root, "processed_games", PROCESSED_GAMES)
+
+
 def build_dim_time_class(spark: SparkSession, source_dir: str) -> DataFrame:
     """Time-class dimension: distinct (time class, rule set) pairs with a speed rank and a repeatable key."""
     return workspace(spark, source_dir, "build_dim_time_class").table("dim_time_class")
@@ -112,6 +125,19 @@ def approx_daily_games(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, ws.root, "mart_daily_games_approx")
 
 
+def opening_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Games and win rate per rule set, opening (first four plies) and colour played."""
+    ws = workspace(spark, source_dir, "opening_performance")
+    write_table(openings.opening_performance(ws.table("fact_games"), ws.landed("archive_games")), ws.root, "openings")
+    return read_table(spark, ws.root, "openings")
+
+
+def monthly_player_flow(spark: SparkSession, source_dir: str) -> DataFrame:
+    """New, retained, returning and lost players per calendar month."""
+    ws = workspace(spark, source_dir, "monthly_player_flow")
+    return player_flow.monthly_player_flow(ws.table("fact_player_monthly_activity"))
+
+
 # ---------------------------------------------------------------------------
 # Checks.  Each returns its violations; no rows means the check passes.
 
@@ -492,6 +518,17 @@ def gated_publish(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame([(published, failed, version)], "published boolean, failed_checks bigint, version string")
 
 
+def publish_clean_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Set aside rows that would fail the quality gate, then rebuild, check and
+    publish; one row per curated table."""
+    ws = workspace(spark, source_dir, "publish_clean_marts")
+    tables, failed, published = clean_publish.publish_clean_marts(spark, ws, os.path.join(ws.root, "published"), ws.as_of)
+    return spark.createDataFrame(
+        [(name, df.count(), failed, published) for name, df in tables.items()],
+        "table_name string, row_count bigint, failed_checks bigint, published boolean",
+    )
+
+
 def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """The whole chain as one restartable job: (published, failed_checks, fact_games)."""
     root = _root(spark, "full_refresh")

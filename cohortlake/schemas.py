@@ -75,6 +75,16 @@ ARCHIVE_DOCUMENT = T.StructType(
     ]
 )
 
+# A monthly archive as the source sent it, one row per fetch.
+LANDED_ARCHIVE_DOCUMENTS = T.StructType(
+    [
+        T.StructField("player_key", T.LongType()),
+        T.StructField("archive_month", T.DateType()),
+        T.StructField("fetched_at", T.TimestampNTZType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
+
 LANDED_ARCHIVE_INDEX = T.StructType(
     [
         T.StructField("player_key", T.LongType()),

@@ -18,11 +18,13 @@ from pyspark.sql import SparkSession
 # Settings every job relies on: UTC wall-clock and adaptive execution with
 # partition coalescing and skew splitting.  Partitioned writes ask for dynamic
 # partition overwrite per write, so other writes in the session are unaffected.
+# A JSON object that repeats a member is still valid JSON; the last one counts.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

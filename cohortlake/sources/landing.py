@@ -14,12 +14,19 @@ from pyspark.sql.types import StructType
 
 from pyspark.sql import functions as F
 
-from cohortlake.schemas import ARCHIVE_DOCUMENT, LANDED_ARCHIVE_GAMES, LANDED_ARCHIVE_INDEX, LANDED_PROFILES
+from cohortlake.schemas import (
+    ARCHIVE_DOCUMENT,
+    LANDED_ARCHIVE_DOCUMENTS,
+    LANDED_ARCHIVE_GAMES,
+    LANDED_ARCHIVE_INDEX,
+    LANDED_PROFILES,
+)
 
 LANDED = {
     "profiles": LANDED_PROFILES,
     "archive_games": LANDED_ARCHIVE_GAMES,
     "archive_index": LANDED_ARCHIVE_INDEX,
+    "archive_documents": LANDED_ARCHIVE_DOCUMENTS,
 }
 
 
@@ -59,5 +66,5 @@ def landed_path(source_dir: str, name: str) -> str:
 
 
 def read_landed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Landed table ``name`` (profiles, archive_games, archive_index) from ``source_dir``."""
+    """Landed table ``name`` (a key of ``LANDED``) from ``source_dir``."""
     return scan_parquet(spark, landed_path(source_dir, name), LANDED[name])

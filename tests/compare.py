@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("profiles", "archive_games", "archive_index")
+TABLES = ("profiles", "archive_games", "archive_index", "archive_documents")
 
 
 def duck_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -7,13 +7,16 @@ import os
 
 import pytest
 
-from cohortlake.operators import star
+from cohortlake.operators import archive_documents, openings, player_flow, star
 from cohortlake.plans import jobs
 from compare import assert_same_rows
 
 CASES = {
     "ingest_profiles": star.PROCESSED_PROFILES_SQL,
     "ingest_archive_games": star.PROCESSED_GAMES_SQL,
+    "ingest_json": archive_documents.DOCUMENT_GAMES_SQL,
+    "opening_performance": openings.OPENING_PERFORMANCE_SQL,
+    "monthly_player_flow": player_flow.MONTHLY_PLAYER_FLOW_SQL,
     "build_dim_time_class": star.DIM_TIME_CLASS_SQL,
     "build_fact_games": star.FACT_GAMES_SQL,
     "quarantine_unmatched_games": star.QUARANTINED_GAMES_SQL,
