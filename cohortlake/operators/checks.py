@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlake.functions import epoch_to_utc, month_start, normalize_username
-from cohortlake.operators.joins import fits_broadcast
+from cohortlake.operators.joins import fits_broadcast, lookup_join
 
 
 def _keep(df: DataFrame, keep: Sequence[str] | None, col: str | Sequence[str]) -> list[str]:
@@ -68,8 +68,12 @@ def check_accepted_range(
     return df.filter(_outside(F.col(col), min_value, max_value)).select(*_keep(df, keep, col))
 
 
+def _distinct_keys(parent: DataFrame, field_: str, key: str) -> DataFrame:
+    return parent.select(F.col(field_).alias(key)).filter(F.col(key).isNotNull()).distinct()
+
+
 def _parent_keys(parent: DataFrame, field_: str, key: str) -> DataFrame:
-    keys = parent.select(F.col(field_).alias(key)).filter(F.col(key).isNotNull()).distinct()
+    keys = _distinct_keys(parent, field_, key)
     return F.broadcast(keys) if fits_broadcast(keys) else keys
 
 
@@ -78,14 +82,18 @@ def check_relationships(
 ) -> DataFrame:
     """Child rows whose non-null ``col`` has no equal ``field_`` in ``parent``, repeats kept.
 
-    Offending keys are found first on the distinct child keys (combined
-    map-side, so a hot key is one row), then the child rows with those keys
-    are selected; no task ever holds all rows of one key.
+    With few enough parent keys to broadcast, the child is read once and not
+    shuffled.  Otherwise the offending keys are found on the distinct child
+    keys (combined map-side, so a hot key is one row), and the child rows with
+    those keys are looked up, a hot key spread by the hash of the kept columns.
     """
-    child_keys = child.select(col).filter(F.col(col).isNotNull()).distinct()
-    orphans = child_keys.join(_parent_keys(parent, field_, col), col, "left_anti")
-    orphans = F.broadcast(orphans) if fits_broadcast(orphans) else orphans
-    return child.join(orphans, col, "left_semi").select(*_keep(child, keep, col))
+    columns = _keep(child, keep, col)
+    rows = child.filter(F.col(col).isNotNull())
+    parents = _distinct_keys(parent, field_, col)
+    if fits_broadcast(parents):
+        return rows.join(F.broadcast(parents), col, "left_anti").select(*columns)
+    orphans = rows.select(col).distinct().join(parents, col, "left_anti")
+    return lookup_join(rows, orphans, [col], salt_by=columns).select(*columns)
 
 
 def check_not_null_proportion(df: DataFrame, col: str, at_least: float) -> DataFrame:

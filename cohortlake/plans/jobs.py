@@ -342,6 +342,11 @@ def _marts(spark: SparkSession, source_dir: str, job: str, *names: str) -> list[
     return [ws.table(n) for n in names]
 
 
+# Marts that the notebook and the chatbot read; the dashboard also shows daily games and the funnel.
+ANSWER_MARTS = ("mart_retention", "mart_player_segments", "mart_time_class_performance")
+DASHBOARD_MARTS = (*ANSWER_MARTS, "mart_daily_games", "mart_growth_funnel")
+
+
 def metric_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Games and mean player rating by colour and rated flag, as the chart builder asks."""
     (fact,) = _marts(spark, source_dir, "metric_query", "fact_games")
@@ -426,12 +431,16 @@ def best_time_control(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def notebook_mart_analytics(spark: SparkSession, source_dir: str) -> DataFrame:
     """The notebook's retention curve, segment sizes and time controls by volume."""
-    return metrics.notebook_mart_analytics(workspace(spark, source_dir, "notebook_mart_analytics").curated())
+    return metrics.notebook_mart_analytics(
+        dict(zip(ANSWER_MARTS, _marts(spark, source_dir, "notebook_mart_analytics", *ANSWER_MARTS)))
+    )
 
 
 def chatbot_demo_answers(spark: SparkSession, source_dir: str) -> DataFrame:
     """English answers to the three demo questions over the marts."""
-    return metrics.chatbot_demo_answers(workspace(spark, source_dir, "chatbot_demo_answers").curated())
+    return metrics.chatbot_demo_answers(
+        dict(zip(ANSWER_MARTS, _marts(spark, source_dir, "chatbot_demo_answers", *ANSWER_MARTS)))
+    )
 
 
 METRIC_QUERY_SQL = STAR_SQL + """
@@ -542,7 +551,7 @@ def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 def dashboard_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh the six dashboard datasets from the marts; one row per dataset."""
     ws = workspace(spark, source_dir, "dashboard_datasets")
-    counts = pipeline.refresh_dashboard(spark, ws.curated(), os.path.join(ws.root, "dashboard"))
+    counts = pipeline.refresh_dashboard(spark, {name: ws.table(name) for name in DASHBOARD_MARTS}, os.path.join(ws.root, "dashboard"))
     return pipeline._counts(spark, counts, DATASET_COUNTS)
 
 

@@ -177,6 +177,15 @@ def refresh_dashboard(spark: SparkSession, marts: dict[str, DataFrame], out_root
     return counts
 
 
+def published_marts(spark: SparkSession, publish_root: str) -> dict[str, DataFrame]:
+    """The six marts of the version readers see, for the dashboard, notebook and
+    chatbot functions; raises when no version ever passed the gate."""
+    marts = pub.published_tables(spark, publish_root, MART_NAMES)
+    if marts is None:
+        raise LookupError(f"nothing was published under {publish_root}")
+    return marts
+
+
 def full_refresh(
     spark: SparkSession,
     source_dir: str,

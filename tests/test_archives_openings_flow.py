@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from cohortlake.operators.archive_documents import document_games, parse_archive_documents, unreadable_documents
 from cohortlake.operators.openings import opening_moves
 from cohortlake.operators.player_flow import monthly_player_flow
-from cohortlake.plans import clean_publish, jobs
+from cohortlake.operators.metrics import total_games
+from cohortlake.plans import clean_publish, jobs, pipeline
 from cohortlake.sources import publish as pub
 
 JAN, FEB = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
@@ -77,6 +78,8 @@ def test_player_flow_counts_months_without_activity(spark):
 
 
 def test_dirty_pull_is_published_without_its_faulty_rows(spark, data_dir, scratch):
+    with pytest.raises(LookupError):
+        pipeline.published_marts(spark, scratch)
     ws = jobs.workspace(spark, os.path.join(data_dir, "sf0.001"), "test")
     tables, failed, published = clean_publish.publish_clean_marts(spark, ws, scratch)
     assert (failed, published) == (0, True)
@@ -88,3 +91,5 @@ def test_dirty_pull_is_published_without_its_faulty_rows(spark, data_dir, scratc
     # A gate that fails, here for a run date before the last games, leaves this version published.
     checked = clean_publish.publish_if_clean(spark, tables, scratch, pub.new_version(), dt.date(2022, 1, 1))
     assert not checked[0] and pub.published_version(spark, scratch) == version
+    served = pipeline.published_marts(spark, scratch)
+    assert total_games(served["mart_daily_games"]).first().games == tables["fct_games"].count()
