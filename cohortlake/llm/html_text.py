@@ -32,7 +32,7 @@ PAGES_AT_ONCE = 128
 NAMED_OTHER, UNNAMED = -12.0, 1.0
 
 # Elements whose content is never shown as text.
-HIDDEN = frozenset("head script style template noscript iframe object svg canvas audio video select textarea math".split())
+HIDDEN = frozenset("head title script style template noscript iframe object svg canvas audio video select textarea math".split())
 # Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements inside a line of text; all others begin and end a block.
@@ -61,6 +61,8 @@ _CLOSES = {
 _ENDS_P = frozenset(
     "address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split()
 )
+# Elements that can stand in a head; any other ends it, as its end tag may be left out.
+_IN_HEAD = frozenset("head title base basefont bgsound link meta style script noscript template".split())
 _SCOPES = frozenset("ul ol dl table article section div main aside nav footer header body".split())
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 N_FEATURES = 11
@@ -108,6 +110,8 @@ class TreeBuilder(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self._break()
+        if tag == "body" or self.open[-1].tag == "head" and tag not in _IN_HEAD:
+            self._close({"head"}, frozenset())
         if tag in VOID or tag in ("html", "body"):
             return
         if tag in _ENDS_P:
@@ -126,6 +130,8 @@ class TreeBuilder(HTMLParser):
         self._close({tag}, frozenset() if tag not in INLINE and tag != "p" else _SCOPES)
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip():
+            self.open.pop()
         node = self.open[-1]
         self.pieces.append((self.at[id(node)], data))
         if not node.hidden:

@@ -45,6 +45,16 @@ def test_other_parts_of_a_page_go(trees):
     assert html_text.main_texts([_page(body)], trees)[0] == f"Title {PROSE} a&lt;b é cd"
 
 
+def test_head_without_its_tags(trees):
+    pages = [
+        f"<html><head><title>T</title><body><div><p>{PROSE}</div></body></html>",
+        f"<html><head><title>T</title><noscript><img src=x></noscript><meta name=a><div><p>{PROSE}</div></html>",
+        f"<!DOCTYPE html><title>T</title><p>{PROSE}",
+        f"<head><title>T</title>\n{PROSE}",
+    ]
+    assert html_text.main_texts(pages, trees) == [PROSE] * 4
+
+
 def test_odd_pages(spark, trees):
     pages = [(1, None), (2, ""), (3, "plain words"), (4, "<p>open <b>tags"), (4, "</div></p>after"), (None, "<p>" * 3_000 + "deep"), (5, "<" * 1_000)]
     df = spark.createDataFrame([(i, h, "old") for i, h in pages], "page_id long, html string, text string")
