@@ -45,6 +45,20 @@ def test_other_parts_of_a_page_go(trees):
     assert html_text.main_texts([_page(body)], trees)[0] == f"Title {PROSE} a&lt;b é cd"
 
 
+def test_ids_of_headings_and_sections_name_no_page_part(trees):
+    body = f"<div><h2 id=related-work>Related</h2><p>{PROSE}</p><section id=discussion><h2>Talk</h2><p>{PROSE}</p></section></div>"
+    assert html_text.main_texts([_page(body)], trees) == [f"Related {PROSE} Talk {PROSE}"]
+
+
+def test_marked_articles_overrule_the_first_guess_about_a_name(spark):
+    # Made-up pages whose articles hold parts with a class that elsewhere names comments.
+    part = f"<div class=discussion><p>{PROSE}</p></div>"
+    pages = [(_page(f"<nav><a href=x>Menu {i}</a></nav><article><p>{PROSE}</p>{part}</article><div class=ad>{PROSE}</div>"),) for i in range(60)]
+    trees = html_text.train(spark.createDataFrame(pages, "html string"))
+    found = html_text.main_texts([_page(f"<div><p>{PROSE}</p>{part}</div><div class=ad>{PROSE}</div>")], trees)
+    assert found == [f"{PROSE} {PROSE}"]
+
+
 def test_head_without_its_tags(trees):
     pages = [
         f"<html><head><title>T</title><body><div><p>{PROSE}</div></body></html>",
