@@ -2,8 +2,9 @@
 
 The lexicon holds words and word stems that set toxic documents apart in the
 labelled sample.  It is kept as a trie.  For each word of a text, a Levenshtein
-automaton accepts everything within one edit of that word; running it over the
-trie finds the lexicon's terms without comparing the word with each of them.
+automaton accepts everything within one edit of that word, or of a beginning of
+it for stems; running it over the trie finds the lexicon's terms without
+comparing the word with each of them.
 The words around a hit then tell abuse from quotation.
 """
 
@@ -36,7 +37,7 @@ MAX_TERMS, MAX_CANDIDATES, MIN_LOG_RATIO, MAX_LOG_RATIO = 200, 2_000, 2.0, 3.0
 # Toxic documents that a term must add at least, shared ones counted in part.
 MIN_COVER = 3
 STEM_LETTERS = range(3, 10)
-# Shortest word that may match with an edit.
+# Shortest term that may match with an edit; a shorter whole word may still match a word of this length.
 FUZZY_LETTERS = 5
 
 # Words on each side of a hit that decide on its context.
@@ -52,24 +53,36 @@ _REMEMBERED = 200_000
 
 
 class Lexicon:
-    """Terms in a trie: whole words, and stems written with a final '*'."""
+    """Terms in a trie: whole words, and stems written with a final '*'.
 
-    def __init__(self, terms: list[str]):
+    Words that begin like one of ``ordinary`` are never taken for misspelled terms.
+    """
+
+    def __init__(self, terms: list[str], ordinary: frozenset[str] = frozenset()):
+        self.ordinary = ordinary
         self.trie: dict = {}
         for term in terms:
             node = self.trie
             for letter in term.rstrip("*"):
                 node = node.setdefault(letter, {})
-            node["stem" if term.endswith("*") else "word"] = True
+            node["stem" if term.endswith("*") else "word"] = len(term.rstrip("*"))
         # One edit leaves the first or the second half of a term whole, so most
-        # words are settled by looking up their beginnings and ends.
+        # words are settled by looking up their beginnings and ends.  The second half
+        # of a stem lies inside the word, at most one letter from its place.
         halves = [(t[: len(t) // 2], t[len(t) // 2 :]) for t in (term.rstrip("*") for term in terms)]
         self._heads, self._tails = ({h[k] for h in halves} for k in (0, 1))
         self._head_sizes, self._tail_sizes = ({len(h) for h in part} for part in (self._heads, self._tails))
+        stems = [t[:-1] for t in terms if t.endswith("*") and len(t) > FUZZY_LETTERS]
+        self._inner = {t[len(t) // 2 :] for t in stems}
+        self._inner_places = {(at, at + len(t) - len(t) // 2) for t in stems for at in range(len(t) // 2 - 1, len(t) // 2 + 2)}
         self._known: dict[str, int] = {}
 
     def _possible(self, word: str) -> bool:
-        return any(word[:n] in self._heads for n in self._head_sizes) or any(word[-n:] in self._tails for n in self._tail_sizes)
+        return (
+            any(word[:n] in self._heads for n in self._head_sizes)
+            or any(word[-n:] in self._tails for n in self._tail_sizes)
+            or any(word[a:b] in self._inner for a, b in self._inner_places)
+        )
 
     def match(self, word: str) -> int:
         """2 for a term of the lexicon, 1 for a word one edit away from one, else 0."""
@@ -77,7 +90,10 @@ class Lexicon:
         if found is None:
             if len(self._known) >= _REMEMBERED:
                 self._known.clear()
-            found = self._known[word] = self._walk(word) if self._possible(word) else 0
+            found = self._walk(word) if self._possible(word) else 0
+            if found == 1 and word[:FUZZY_LETTERS] in self.ordinary:
+                found = 0
+            self._known[word] = found
         return found
 
     def _walk(self, word: str) -> int:
@@ -90,13 +106,13 @@ class Lexicon:
         for i, letter in enumerate(word):
             places[letter] = places.get(letter, 0) | 1 << i
         end, full = 1 << len(word), (2 << len(word)) - 1
-        fuzzy = len(word) >= FUZZY_LETTERS
+        fuzzy = len(word) >= FUZZY_LETTERS - 1
         best, waiting = 0, [(self.trie, 1, 3 if fuzzy else 0)]
         while waiting:
             node, exact, edited = waiting.pop()
             if "stem" in node and exact or "word" in node and exact & end:
                 return 2
-            if "word" in node and edited & end:
+            if edited & end and max(node.get("word", 0), len(word) if "word" in node else 0) >= FUZZY_LETTERS or edited and node.get("stem", 0) >= FUZZY_LETTERS:
                 best = 1
             for letter, below in node.items():
                 if len(letter) == 1:
@@ -164,6 +180,19 @@ def learn_terms(sample: DataFrame) -> list[str]:
     return terms
 
 
+def learn_ordinary(sample: DataFrame, terms: list[str]) -> frozenset[str]:
+    """How the words begin that are one edit from a term but that clean documents
+    of a (text, label) sample use: they are words of their own."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon = Lexicon(terms)
+        for batch in batches:
+            found = {w[:FUZZY_LETTERS] for text in batch["text"] for w in _TOKEN.findall(text.as_py().lower()) if lexicon.match(w) == 1}
+            yield pa.RecordBatch.from_arrays([pa.array(sorted(found), pa.string())], ["beginning"])
+
+    return frozenset(r[0] for r in sample.filter("label != 1").select("text").mapInArrow(find, "beginning string").distinct().collect())
+
+
 def features(text: str, lexicon: Lexicon) -> list[float]:
     """What the score depends on: direct, quoted and misspelled hits, their share
     of the words, and the most that one context window holds."""
@@ -187,33 +216,44 @@ def features(text: str, lexicon: Lexicon) -> list[float]:
     return [math.log1p(direct), math.log1p(quoted), math.log1p(misspelled), math.log1p(share), math.log(int(crowd.max()))]
 
 
+def misspell(text: str, lexicon: Lexicon) -> str:
+    """The text with the third letter left out of every term of the lexicon."""
+    return re.sub(r"\w+", lambda m: m[0][:2] + m[0][3:] if lexicon.match(m[0]) == 2 else m[0], text.lower())
+
+
 def _feature_rows(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Features of each text as it is and with its terms misspelled, so that the
+    weight of misspellings does not depend on how many the sample has."""
+
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [features(text.as_py(), lexicon) for text in batch["text"]]
-            yield pa.RecordBatch.from_arrays([batch["label"], pa.array(rows, pa.list_(pa.float64()))], ["label", "x"])
+            texts = batch["text"].to_pylist()
+            rows = [features(form, lexicon) for text in texts for form in (text, misspell(text, lexicon))]
+            labels = [label for label in batch["label"].to_pylist() for _ in range(2)]
+            yield pa.RecordBatch.from_arrays([pa.array(labels, pa.int32()), pa.array(rows, pa.list_(pa.float64()))], ["label", "x"])
 
     return texts.mapInArrow(compute, "label int, x array<double>")
 
 
-def train(docs: DataFrame, labels: DataFrame, folder: str) -> tuple[list[str], np.ndarray]:
-    """The lexicon's terms and the weights of the features, from ``labels`` (doc_id, toxic).
+def train(docs: DataFrame, labels: DataFrame, folder: str) -> tuple[list[str], frozenset[str], np.ndarray]:
+    """The lexicon's terms and ordinary words and the weights of the features, from ``labels`` (doc_id, toxic).
 
     Without toxic examples nothing is toxic."""
     sample = labelled_sample(docs, labels, "toxic", FOLDS, HELD_OUT, os.path.join(folder, "toxic_sample"))
     terms = learn_terms(sample.select("text", "label"))
-    rows = _feature_rows(sample.select("text", "label"), Lexicon(terms)).collect()
+    ordinary = learn_ordinary(sample, terms)
+    rows = _feature_rows(sample.select("text", "label"), Lexicon(terms, ordinary)).collect()
     x, y = np.array([r["x"] for r in rows], float).reshape(-1, 5), np.array([r["label"] == 1 for r in rows], float)
-    return terms, fit_logistic(x, y) if y.any() else np.array([0.0] * 5 + [-10.0])
+    return terms, ordinary, fit_logistic(x, y) if y.any() else np.array([0.0] * 5 + [-10.0])
 
 
-def score_documents(docs: DataFrame, model: tuple[list[str], np.ndarray], name: str = "score") -> DataFrame:
+def score_documents(docs: DataFrame, model: tuple[list[str], frozenset[str], np.ndarray], name: str = "score") -> DataFrame:
     """``docs`` with a toxicity score from 0 to 1 in the column ``name``; null and empty texts get the score of a text without hits."""
-    terms, weights = model
+    terms, ordinary, weights = model
     kept = docs.drop(name)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon = Lexicon(terms)
+        lexicon = Lexicon(terms, ordinary)
         for batch in batches:
             x = np.array([features(text.as_py() or "", lexicon) for text in batch["text"]]).reshape(-1, 5)
             values = sigmoid(x @ weights[:-1] + weights[-1])

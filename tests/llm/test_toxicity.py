@@ -23,11 +23,27 @@ def test_automaton_accepts_exactly_the_words_within_one_edit():
     lexicon = Lexicon(terms)
     for size in (4, 5, 6):
         for word in map("".join, itertools.product("ab", repeat=size)):
-            least = min(_edits(word, t) for t in terms[:3])
-            assert lexicon.match(word) == (2 if least == 0 else int(least == 1 and size >= toxicity.FUZZY_LETTERS))
+            near = any(_edits(word, t) == 1 and max(size, len(t)) >= toxicity.FUZZY_LETTERS for t in terms[:3])
+            assert lexicon.match(word) == (2 if word in terms else int(near))
     assert [lexicon.match(w) for w in ("stem", "stemming", "ste", "sten")] == [2, 2, 0, 0]
 
 
+def test_stems_accept_words_that_begin_within_one_edit():
+    for stem in ("abbab", "aababb", "bbabaab"):
+        lexicon = Lexicon([stem + "*"])
+        for size in range(4, 10):
+            for word in map("".join, itertools.product("ab", repeat=size)):
+                near = any(_edits(word[:n], stem) <= 1 for n in range(size + 1))
+                assert lexicon.match(word) == (2 if word.startswith(stem) else int(near))
+
+
+def test_misspelled_inflections_and_dropped_letters():
+    # Made-up misspellings of an insult.
+    for terms in (["idiot"], ["idiot*"]):
+        assert [Lexicon(terms).match(w) for w in ("idiot", "idot", "idiott", "iddiot", "calm")] == [2, 1, 2 if "*" in terms[0] else 1, 1, 0]
+    assert [Lexicon(["idiot*"]).match(w) for w in ("idiots", "idotic", "iddiots", "idjots")] == [2, 1, 1, 1]
+
+
 def test_quotation_counts_apart():
     lexicon = Lexicon(["dreadful"])
     direct = toxicity.features("you are a dreadful person", lexicon)
@@ -54,6 +70,20 @@ def test_toxic_documents_go_and_the_rest_stays_whole(corpus, scratch):
     assert sorted(i for i in ids if i is not None) == sorted([i for i in range(400) if i % 5] + [900, 901, 1]) and None in ids
 
 
+def test_documents_with_only_misspelled_terms_go(corpus, make_docs, scratch):
+    # Made-up misspellings of the invented insult and of an inflected form.
+    docs, labels = corpus
+    more = make_docs([(910, "you zokhead and zonkheadd " * 5), (911, "calm words and nothing else " * 5)])
+    ids = {r["doc_id"] for r in toxicity.drop_toxic(docs.unionByName(more), labels, scratch).collect()}
+    assert 910 not in ids and 911 in ids
+
+
+def test_words_of_clean_documents_are_no_misspellings(spark):
+    sample = spark.createDataFrame([("you lose a game", 0), ("what a looser", 1)], "text string, label int")
+    lexicon = Lexicon(["loser"], toxicity.learn_ordinary(sample, ["loser"]))
+    assert [lexicon.match(w) for w in ("loser", "lose", "looser")] == [2, 0, 1]
+
+
 def test_without_documents_or_labels(spark, make_docs, scratch):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     docs = make_docs([(1, "text")])
