@@ -18,14 +18,15 @@ def fold(folds: int):
 def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, folds: int, held_out: int, path: str) -> DataFrame:
     """(text, label) of up to MAX_LABELLED documents outside the held-out fold.
 
-    The sample goes by a hash of the id, so it is the same on every run.  It is
+    The sample goes by a hash of the id, so it is the same on every run.  Of rows
+    that share an id, the one with the greatest text is taken.  The sample is
     written to ``path`` (a new folder shared by all executors) and read back.
     """
     known = labels.filter(F.col(column).isNotNull() & F.col("doc_id").isNotNull() & (fold(folds) != held_out))
     chosen = known.groupBy("doc_id").agg(F.max(column).alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED)
-    docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id").select(
-        "text", F.col("label").cast("int").alias("label")
-    ).write.parquet(path)
+    docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(
+        F.max("text").alias("text"), F.max("label").cast("int").alias("label")
+    ).drop("doc_id").write.parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
