@@ -118,23 +118,29 @@ def ship_rank_file(spark: SparkSession, path: str) -> str:
     return os.path.basename(path)
 
 
-def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
+def encode_documents(docs: DataFrame, rank_file: str, digest: bool = False) -> DataFrame:
     """``docs`` with its ``text`` replaced by ``token_ids`` (array of int).
 
     A null or empty text has no tokens.  Texts are encoded whole, however long.
     All other columns and repeated rows stay; a column that is already called
-    token_ids is replaced.
+    token_ids is replaced.  With ``digest``, the ids are decoded again and
+    ``decoded_sha256`` holds the SHA-256 of the bytes, which is that of the text.
     """
     name = ship_rank_file(docs.sparkSession, rank_file)
-    kept = docs.drop("text", "token_ids")
+    kept = docs.drop("text", "token_ids", *["decoded_sha256"] * digest)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _bpe(name)
         for part in _slices(batches):
             ids = [bpe.encode(text or "") for text in part["text"].to_pylist()]
-            yield _replace(part, "text", "token_ids", pa.array(ids, pa.list_(pa.int32())))
+            out = _replace(part, "text", "token_ids", pa.array(ids, pa.list_(pa.int32())))
+            if digest:
+                out = out.append_column("decoded_sha256", pa.array([hashlib.sha256(bpe.decode(i)).hexdigest() for i in ids], pa.string()))
+            yield out
 
     schema = StructType([*kept.schema.fields, StructField("token_ids", ArrayType(IntegerType()))])
+    if digest:
+        schema = schema.add("decoded_sha256", StringType())
     return docs.select(*kept.columns, "text").mapInArrow(encode, schema)
 
 

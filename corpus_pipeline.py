@@ -40,8 +40,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 
 def encode(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Token ids in place of the text."""
-    return byte_bpe.encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE))
+    """Token ids in place of the text, and a digest of the bytes that they decode to."""
+    return byte_bpe.encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE), digest=True)
 
 
 STAGES = [

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import hashlib
 import os
 
 import corpus_pipeline
@@ -27,6 +28,9 @@ def test_every_stage_takes_effect_and_keeps_clean_documents(spark, corpus_dir, m
     counts, tokens = _stages(spark, corpus_dir, everything, scratch)
     assert counts[0] > counts[1] > counts[2] > counts[3] > counts[4] == counts[5]
     kept = byte_bpe.decode_documents(tokens, os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE)).filter(f"doc_id > {10**6}")
+    assert all(hashlib.sha256(r["text"].encode()).hexdigest() == r["decoded_sha256"] for r in kept.collect())
+    digests = {r["doc_id"]: r["decoded_sha256"] for r in tokens.filter(f"doc_id = {10**6 + 2}").collect()}
+    assert digests == {10**6 + 2: hashlib.sha256(clean.upper().encode()).hexdigest()}
     assert {r["doc_id"] - 10**6 for r in kept.select("doc_id").collect()} <= {2, 4, 6}
     assert {2, 4} <= {r["doc_id"] - 10**6 for r in kept.select("doc_id").collect()}
 
