@@ -33,7 +33,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _FIRST_LETTER = 0x4E00
 _LETTERS = {b: chr(_FIRST_LETTER + b) for b in range(256)}
 # Characters of encoded pre-tokens that each worker remembers.
-_REMEMBERED_CHARS = 8_000_000
+_REMEMBERED_CHARS = 1_000_000
 
 
 def read_ranks(path: str) -> list[bytes]:
