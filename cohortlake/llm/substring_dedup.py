@@ -8,14 +8,16 @@ share at least one anchor at the same offset.  Windows around an anchor that
 occurs once cannot be repeated; the others are extended to their full length
 and compared as wholes.
 
-Equal texts are first reduced to one row with a count.  Hashes then travel in
-packets: one row for each group of texts and hash bucket.  A hash that is
-repeated within such a group is settled there and announced once, so a passage
-that a third of all documents share does not gather in one task.
+Equal texts are first reduced to one row and dealt to portions, whose words are
+numbered through.  Hashes then travel in packets, one row for each portion and
+hash bucket, and each packet is answered by one row of word numbers.  A hash
+that is repeated within a portion is settled there and announced once, so a
+passage that a third of all documents share does not gather in one task.
 """
 
 from __future__ import annotations
 
+import math
 import os
 import re
 import uuid
@@ -28,6 +30,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlake.llm.names import free_name
 from cohortlake.session import new_run_folder
 
 WINDOW_WORDS = 35
@@ -35,14 +38,16 @@ WINDOW_WORDS = 35
 PERIOD = 21
 COVER = (0, 1, 4, 14, 16)
 
-# Characters of text whose hashes are packed together.
-PACKET_CHARS = 4_000_000
+# Characters of text whose hashes are packed together, and of text for each bucket of hashes.
+MIN_PORTION_CHARS, MAX_PORTION_CHARS = 1_000_000, 16_000_000
+BUCKET_CHARS = 16_000_000
 
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 # Odd multipliers of the two independent window hashes, and their inverses modulo 2^64.
 _FACTORS = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
-_PACKET = "bucket int, keys binary, counts binary, starts binary, hashes binary"
-_KEY_BYTES = 16
+_PACKET = "portion long, bucket int, places binary, hashes binary"
+# Place of an entry that only announces its hash.
+_NOWHERE = 2**32 - 1
 
 
 def _words(text: str) -> list[bytes]:
@@ -87,91 +92,80 @@ def windows_around(anchors: np.ndarray, n_words: int, window: int) -> np.ndarray
     return np.flatnonzero(np.cumsum(edges[: max(0, n_words - window + 1)]) > 0)
 
 
-def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
-    """Runs of rows with about PACKET_CHARS characters of text."""
-    rows, chars = [], 0
-    for batch in batches:
-        for i in range(batch.num_rows):
-            rows.append({name: batch[name][i].as_py() for name in batch.schema.names})
-            chars += len(rows[-1]["text"])
-            if chars >= PACKET_CHARS:
-                yield rows
-                rows, chars = [], 0
-    if rows:
-        yield rows
+def _repeats(hashes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The first entry of each distinct hash, and for every entry whether its hash
+    occurs twice; a hash may consist of several columns."""
+    order = np.lexsort(hashes)
+    opens = np.ones(len(order), bool)
+    opens[1:] = np.any([h[order][1:] != h[order][:-1] for h in hashes], axis=0)
+    starts = np.flatnonzero(opens)
+    repeated = np.empty(len(order), bool)
+    repeated[order] = np.repeat(np.diff(starts, append=len(order)) > 1, np.diff(starts, append=len(order)))
+    return order[starts], repeated
 
 
-def _packets(keys: list[bytes], found: list[tuple], buckets: int, kind: str) -> Iterator[tuple]:
-    """Packets of one portion; ``found`` holds (hashes, bucket hashes, starts) for each key.
+def _packets(portion: int, places: np.ndarray, hashes: list[np.ndarray], spread: np.ndarray, buckets: int, kind: str) -> pa.Table:
+    """One packet for each bucket of the hashes that occur in a portion.
 
-    An entry without a key only announces its hash; an entry without a hash is
-    known to be repeated.
+    A hash that is repeated within the portion is settled here: its places go
+    into a packet without hashes, and it is announced to the others once.
     """
-    h, spread, starts = (np.concatenate([f[k] for f in found]) for k in range(3))
-    owner = np.repeat(np.arange(len(keys)), [len(f[0]) for f in found])
-    if not len(h):
-        return
-    _, first, group, count = np.unique(h, return_index=True, return_inverse=True, return_counts=True)
-    known = count[group] > 1
-    wanted = np.array([bool(k) for k in keys])[owner]
-    yield from _packed(keys, owner[known & wanted], starts[known & wanted], None, np.zeros((known & wanted).sum(), np.int64) + int(spread[0] % buckets), kind)
-    announced = first[count > 1]
-    entries = np.concatenate([np.flatnonzero(~known), announced])
-    owners = np.concatenate([owner[~known], np.full(len(announced), len(keys))])
-    yield from _packed([*keys, b""], owners, starts[entries], h[entries], (spread[entries] % np.uint64(buckets)).astype(np.int64), kind)
-
-
-def _packed(keys: list[bytes], owner: np.ndarray, starts: np.ndarray, h: np.ndarray | None, bucket: np.ndarray, kind: str) -> Iterator[tuple]:
-    """One packet for each bucket: its texts' keys, entries of each, starts and hashes."""
-    order = np.lexsort((starts, owner, bucket))
-    cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
-    for part in np.split(order, cuts[1:]) if len(order) else []:
-        owners, counts = np.unique(owner[part], return_counts=True)
-        yield (
-            int(bucket[part[0]]),
-            b"".join(keys[i] or bytes(_KEY_BYTES) for i in owners),
-            counts.astype("<u4").tobytes(),
-            starts[part].astype("<u4").tobytes(),
-            b"" if h is None else h[part].astype(kind).tobytes(),
-        )
-
-
-def _rows(rows: list[tuple], names: list[str], types: list[pa.DataType]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(types)], names)
-
-
-def _repeated(packets: DataFrame, buckets: int, kind: str) -> DataFrame:
-    """text_key and starts (a list of packed positions) of the entries whose hash occurs twice."""
+    first, repeated = _repeats(hashes)
+    settled = places[repeated & (places != _NOWHERE)]
+    sent = np.where(repeated, _NOWHERE, places)
+    entries = np.concatenate([np.flatnonzero(~repeated), first[repeated[first]]])
+    bucket = (spread[entries] % np.uint64(buckets)).astype(np.int64)
+    entries = entries[np.argsort(bucket, kind="stable")]
+    ends = np.cumsum(np.bincount(bucket, minlength=buckets)) if len(entries) else np.zeros(buckets, np.int64)
+    rows = [(portion, portion % buckets, settled, None)] if len(settled) else []
+    for b, part in enumerate(np.split(entries, ends[:-1])):
+        if len(part):
+            rows.append((portion, b, sent[part], np.column_stack([h[part] for h in hashes])))
+    columns = [
+        pa.array([r[0] for r in rows], pa.int64()),
+        pa.array([r[1] for r in rows], pa.int32()),
+        pa.array([r[2].astype("<u4").tobytes() for r in rows], pa.binary()),
+        pa.array([b"" if r[3] is None else r[3].astype(kind).tobytes() for r in rows], pa.binary()),
+    ]
+    return pa.Table.from_arrays(columns, ["portion", "bucket", "places", "hashes"])
+
+
+def _repeated(packets: DataFrame, buckets: int, kind: str, width: int) -> DataFrame:
+    """The packets of repeated hashes: each portion's places of them, one row per packet."""
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [row for batch in batches for row in batch.to_pylist()]
-        values, group, count = np.unique(
-            np.frombuffer(b"".join(r["hashes"] for r in rows), kind), return_inverse=True, return_counts=True
-        )
-        repeated, at = count[group] > 1, 0
-        del values, group, count
+        hashes = np.frombuffer(b"".join(r["hashes"] for r in rows), kind).reshape(-1, width)
+        repeated, at = _repeats([hashes[:, k] for k in range(width)])[1], 0
         for row in rows:
-            starts, counts = np.frombuffer(row["starts"], "<u4"), np.frombuffer(row["counts"], "<u4")
-            keep = np.ones(len(starts), bool)
+            places = np.frombuffer(row["places"], "<u4")
             if row["hashes"]:
-                keep = repeated[at : at + len(starts)]
-                at += len(starts)
-            out, past = [], 0
-            for k, n in enumerate(counts.tolist()):
-                key = row["keys"][k * _KEY_BYTES : (k + 1) * _KEY_BYTES]
-                own = starts[past : past + n][keep[past : past + n]]
-                past += n
-                if len(own) and any(key):
-                    out.append((key, own.tobytes()))
-            if out:
-                yield _rows(out, ["text_key", "starts"], [pa.binary(), pa.binary()])
+                found, at = repeated[at : at + len(places)], at + len(places)
+                places = places[found & (places != _NOWHERE)]
+            if len(places):
+                yield pa.RecordBatch.from_arrays([pa.array([row["portion"]]), pa.array([places.tobytes()], pa.binary())], ["portion", "places"])
 
-    found = packets.repartition(buckets, "bucket").mapInArrow(settle, "text_key binary, starts binary")
-    return found.groupBy("text_key").agg(F.collect_list("starts").alias("starts"))
+    return packets.repartition(buckets, "bucket").mapInArrow(settle, "portion long, places binary")
 
 
-def _positions(starts: list[bytes] | None) -> np.ndarray:
-    return np.unique(np.frombuffer(b"".join(starts or []), "<u4")).astype(np.int64)
+def _texts(portion: pa.Table) -> Iterator[tuple[str, bool, bytes]]:
+    """The texts of a portion in the order in which their words are numbered."""
+    ordered = portion.sort_by("text_key")
+    for i in range(ordered.num_rows):
+        yield ordered["text"][i].as_py(), ordered["copied"][i].as_py(), ordered["text_key"][i].as_py()
+
+
+def _places(answers: pa.Table) -> np.ndarray:
+    return np.unique(np.frombuffer(b"".join(answers["places"].to_pylist()), "<u4")).astype(np.int64)
+
+
+def _portion_chars(chars: int) -> int:
+    """Characters of text in one portion, about.
+
+    The number of packets is that of portions times that of buckets, and both
+    follow the input; larger portions keep it down.
+    """
+    return min(MAX_PORTION_CHARS, max(MIN_PORTION_CHARS, math.isqrt(chars * 2_000)))
 
 
 def repeated_passages(docs: DataFrame, folder: str, window: int = WINDOW_WORDS) -> DataFrame:
@@ -180,69 +174,71 @@ def repeated_passages(docs: DataFrame, folder: str, window: int = WINDOW_WORDS)
     Every word inside a window of ``window`` words that also starts anywhere
     else is removed; ``kept`` is the rest, joined by one space.  Windows are
     judged on the input, so all copies of a passage go.  A null text counts as
-    empty; a text shorter than a window keeps all its words.  ``folder`` is a
-    new folder shared by all executors.
+    empty; a text shorter than a window keeps all its words.  An empty table
+    gives no rows.  ``folder`` is a new folder shared by all executors.
     """
     if window < PERIOD + 1:
         raise ValueError(f"a window needs more than {PERIOD} words")
     spark, anchor = docs.sparkSession, window - PERIOD + 1
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    chars = docs.agg(F.sum(F.length("text"))).collect()[0][0] or 0
+    portions, buckets = chars // _portion_chars(chars) + 1, min(tasks, chars // BUCKET_CHARS + 1)
     table = f"passages_{uuid.uuid4().hex}"
-    # Bucketed by key: the two joins below move the found positions, not the texts.
+    # Bucketed by portion: the found places move to the texts, not the texts to them.
     (
         docs.select(text_key().alias("text_key"), F.coalesce("text", F.lit("")).alias("text"))
         .groupBy("text_key")
         .agg(F.first("text").alias("text"), (F.count(F.lit(1)) > 1).alias("copied"))
-        .repartition(buckets, "text_key")
-        .write.bucketBy(buckets, "text_key")
+        .withColumn("portion", F.pmod(F.xxhash64("text_key"), F.lit(portions)))
+        .repartition(tasks, "portion")
+        .write.bucketBy(tasks, "portion")
         .option("path", os.path.join(folder, "texts"))
         .option("compression", "zstd")
         .saveAsTable(table)
     )
-    texts = spark.table(table)
-
-    def packed(found, kind):
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in _portions(batches):
-                keys = [b"" if row["copied"] else row["text_key"] for row in rows]  # all of a copied text is repeated
-                out = list(_packets(keys, [found(row) for row in rows], buckets, kind))
-                if out:
-                    yield _rows(out, ["bucket", "keys", "counts", "starts", "hashes"], [pa.int32()] + [pa.binary()] * 4)
-
-        return pack
-
-    def anchors(row: dict) -> tuple:
-        words = _word_hashes(row["text"])
-        starts = anchor_starts(len(words) if len(words) >= window else 0, anchor)
-        h = window_hashes(words, starts, anchor)
-        return h, h >> np.uint64(32), starts
-
-    def windows(row: dict) -> tuple:
-        words = _word_hashes(row["text"])
-        near = anchor_starts(len(words), anchor) if row["copied"] else _positions(row["starts"])
-        starts = windows_around(near, len(words), window)
-        return window_hashes(words, starts, window), window_hashes(words, starts, window, 1), starts
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _portions(batches):
-            out = []
-            for row in rows:
-                words = _words(row["text"])
-                covered = np.zeros(len(words) + 1, np.int64)
-                starts = np.arange(max(0, len(words) - window + 1)) if row["copied"] else _positions(row["starts"])
-                np.add.at(covered, starts, 1)
-                np.add.at(covered, starts + window, -1)
-                left = np.flatnonzero(np.cumsum(covered)[: len(words)] == 0)
-                kept = b" ".join([words[i] for i in left]).decode("utf-8")
-                out.append((row["text_key"], len(words), len(words) - len(left), kept))
-            yield _rows(out, ["text_key", "n_words", "n_removed", "kept"], [pa.binary(), pa.int64(), pa.int64(), pa.string()])
-
-    def joined(marks: DataFrame) -> DataFrame:
-        return texts.join(marks.hint("shuffle_hash"), "text_key", "left").select("text_key", "text", "copied", "starts")
-
-    near = _repeated(texts.mapInArrow(packed(anchors, "<u4"), _PACKET), buckets, "<u4")
-    repeated = _repeated(joined(near).mapInArrow(packed(windows, "<u8"), _PACKET), buckets, "<u8")
-    return joined(repeated).mapInArrow(keep, "text_key binary, n_words long, n_removed long, kept string")
+    texts = spark.table(table).groupBy("portion")
+
+    def anchors(portion: pa.Table) -> pa.Table:
+        found, at = [], 0
+        for text, copied, _ in _texts(portion):
+            words = _word_hashes(text)
+            starts = anchor_starts(len(words) if len(words) >= window else 0, anchor)
+            found.append((np.full(len(starts), _NOWHERE) if copied else starts + at, window_hashes(words, starts, anchor)))
+            at += len(words)
+        places, h = (np.concatenate([f[k] for f in found]) for k in range(2))
+        return _packets(portion["portion"][0].as_py(), places, [h & np.uint64(0xFFFFFFFF)], h >> np.uint64(32), buckets, "<u4")
+
+    def windows(portion: pa.Table, answers: pa.Table) -> pa.Table:
+        near, found, at = _places(answers), [], 0
+        for text, copied, _ in _texts(portion):
+            words = _word_hashes(text)
+            own = near[slice(*np.searchsorted(near, [at, at + len(words)]))] - at
+            starts = windows_around(anchor_starts(len(words), anchor) if copied else own, len(words), window)
+            place = np.full(len(starts), _NOWHERE) if copied else starts + at
+            found.append((place, window_hashes(words, starts, window), window_hashes(words, starts, window, 1)))
+            at += len(words)
+        places, h, second = (np.concatenate([f[k] for f in found]) for k in range(3))
+        return _packets(portion["portion"][0].as_py(), places, [h, second], second, buckets, "<u8")
+
+    def keep(portion: pa.Table, answers: pa.Table) -> pa.Table:
+        repeated, out, at = _places(answers), [], 0
+        for text, copied, key in _texts(portion):
+            words = _words(text)
+            starts = repeated[slice(*np.searchsorted(repeated, [at, at + len(words)]))] - at
+            if copied:  # all of a copied text is repeated
+                starts = np.arange(max(0, len(words) - window + 1))
+            covered = np.zeros(len(words) + 1, np.int64)
+            np.add.at(covered, starts, 1)
+            np.add.at(covered, starts + window, -1)
+            left = np.flatnonzero(np.cumsum(covered)[: len(words)] == 0)
+            out.append((key, len(words), len(words) - len(left), b" ".join([words[i] for i in left]).decode("utf-8")))
+            at += len(words)
+        types = [pa.binary(), pa.int64(), pa.int64(), pa.string()]
+        return pa.Table.from_arrays([pa.array([r[k] for r in out], t) for k, t in enumerate(types)], ["text_key", "n_words", "n_removed", "kept"])
+
+    near = _repeated(texts.applyInArrow(anchors, _PACKET), buckets, "<u4", 1)
+    repeated = _repeated(texts.cogroup(near.groupBy("portion")).applyInArrow(windows, _PACKET), buckets, "<u8", 2)
+    return texts.cogroup(repeated.groupBy("portion")).applyInArrow(keep, "text_key binary, n_words long, n_removed long, kept string")
 
 
 def text_key():
@@ -253,9 +249,10 @@ def text_key():
 def remove_repeated_passages(docs: DataFrame, folder: str, window: int = WINDOW_WORDS) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``; texts without any stay as
     they are, other columns too."""
-    kept = repeated_passages(docs, folder, window).filter("n_removed > 0").select(F.col("text_key").alias("_text_key"), F.col("kept").alias("_kept"))
-    joined = docs.withColumn("_text_key", text_key()).join(kept, "_text_key", "left")
-    return joined.withColumn("text", F.coalesce("_kept", "text")).select(*docs.columns)
+    key, left = free_name(docs, "text_key"), free_name(docs, "kept")
+    kept = repeated_passages(docs, folder, window).filter("n_removed > 0").select(F.col("text_key").alias(key), F.col("kept").alias(left))
+    joined = docs.withColumn(key, text_key()).join(kept, key, "left")
+    return joined.withColumn("text", F.coalesce(left, "text")).select(*docs.columns)
 
 
 def document_passages(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -66,3 +66,30 @@ def test_empty_table(make_docs, scratch):
 def test_whole_table(spark, corpus_dir):
     docs = [tuple(r) for r in spark.read.parquet(f"{corpus_dir}/documents.parquet").select("doc_id", "text").collect()]
     assert Counter(tuple(r) for r in substring_dedup.document_passages(spark, corpus_dir).collect()) == brute_force(docs)
+
+
+def test_answers_do_not_multiply_with_the_number_of_partitions(spark, make_docs, scratch, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "MIN_PORTION_CHARS", 20_000)
+    monkeypatch.setattr(substring_dedup, "BUCKET_CHARS", 100_000)
+    rows = []
+    real = substring_dedup._repeated
+
+    def counted(*args):
+        found = real(*args)
+        rows[-1] += found.count()
+        return found
+
+    monkeypatch.setattr(substring_dedup, "_repeated", counted)
+    rng = random.Random(1)
+    words = [f"w{rng.randrange(3_000)}" for _ in range(2_000)]
+    places = [rng.randrange(1_800) for _ in range(400)]
+    docs = make_docs([(i, " ".join([str(i), *words[k : k + 150]])) for i, k in enumerate(places)])
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for partitions in (8, 40):
+            rows.append(0)
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            substring_dedup.repeated_passages(docs, f"{scratch}/{partitions}").count()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert 0 < rows[1] <= rows[0] * 1.2
