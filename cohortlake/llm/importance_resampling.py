@@ -142,9 +142,10 @@ def resampling_scores(
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], ["doc_id", "n_features", "weight", "score", "eligible"])
 
     schema = StructType([docs.schema["doc_id"], *StructType.fromDDL("n_features long, weight long, score long, eligible boolean").fields])
-    weighed = docs.select("doc_id", "text").mapInArrow(weigh, schema)
-    ranked = with_positions(weighed, [], [F.desc("eligible"), F.desc("score"), F.asc("doc_id")], os.path.join(folder, "scores"))
-    scores = docs.sparkSession.read.parquet(os.path.join(folder, "scores"))
+    scores_path = os.path.join(folder, "scores")
+    docs.select("doc_id", "text").mapInArrow(weigh, schema).write.parquet(scores_path)
+    scores = docs.sparkSession.read.parquet(scores_path)
+    ranked = with_positions(scores, [], [F.desc("eligible"), F.desc("score"), F.asc("doc_id")], os.path.join(folder, "sorted_scores"))
     drawn = scores.filter("eligible").count() * percent // 100
     rank = F.when(F.col("position") < drawn, F.col("position") + 1)
     return ranked.select("doc_id", "n_features", "weight", "score", rank.alias("rank"))

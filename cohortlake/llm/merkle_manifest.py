@@ -27,11 +27,11 @@ FANOUT = 8
 # Columns of a leaf, in order, and the column that groups them.
 LEAF_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
 GROUP = "lang"
-# The climb broadcasts this many nodes near the root, where all rows meet, and
-# joins the others by a shuffle.
+# Nodes near the root, where all rows meet, are broadcast to the climbing rows, at
+# most this many; the others are joined by a shuffle.
 BROADCAST_NODES = 30_000
-# Number of the tree over the groups' roots.
-_TOP = -1
+# Number of the tree over the groups' roots, and the height at which it begins.
+_TOP, _TOP_HEIGHT = -1, 100
 # Spark's limit on the rows of a recursive query.
 _ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
 
@@ -46,8 +46,8 @@ def _run(position: Column) -> Column:
     return F.call_function("div", position, F.lit(FANOUT))
 
 
-def _name(tree: Column, level: int, run: Column) -> Column:
-    return F.concat_ws("/", tree, F.lit(level), run)
+def _name(height: int, tree: Column, run: Column) -> Column:
+    return F.concat_ws("/", F.lit(height), tree, run)
 
 
 class Manifest:
@@ -71,8 +71,10 @@ class Manifest:
         """
         spark = docs.sparkSession
         hashed = docs.select("doc_id", F.col(f"`{group}`").alias("label"), row_digest(columns).alias("digest"))
+        hashed.write.parquet(os.path.join(path, "hashes"))
+        hashed = spark.read.parquet(os.path.join(path, "hashes"))
         placed = with_positions(hashed, ["label"], [F.asc("doc_id"), F.asc("digest")], os.path.join(path, "sorted_leaves"))
-        sizes = spark.read.parquet(os.path.join(path, "sorted_leaves")).groupBy("label").agg(F.count(F.lit(1)).alias("n"))
+        sizes = hashed.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
         with_positions(sizes, [], [F.asc("label")], os.path.join(path, "sorted_labels"), "tree").write.parquet(os.path.join(path, "labels"))
         labels = spark.read.parquet(os.path.join(path, "labels"))
         leaves = lookup_join(placed, labels, ["label"], null_safe=True, salt_by=["doc_id", "digest"]).drop("label")
@@ -80,12 +82,12 @@ class Manifest:
 
         groups, longest = labels.agg(F.count(F.lit(1)), F.max("n")).collect()[0]
         current = spark.read.parquet(os.path.join(path, "leaves")).select("tree", "n", "position", "digest")
-        roots = _build(current, longest or 0, groups, os.path.join(path, "nodes", "part=groups"))
+        roots = _build(current, longest or 0, groups, os.path.join(path, "nodes"))
         roots.write.parquet(os.path.join(path, "trees"))
         top = spark.read.parquet(os.path.join(path, "trees")).select(
             F.lit(_TOP).cast("long").alias("tree"), F.lit(groups).cast("long").alias("n"), F.col("tree").alias("position"), "digest"
         )
-        _build(top, groups, 0, os.path.join(path, "nodes", "part=top")).write.parquet(os.path.join(path, "root"))
+        _build(top, groups, 0, os.path.join(path, "nodes"), _TOP_HEIGHT).write.parquet(os.path.join(path, "root"))
         return cls(spark, path)
 
     def verify(self, docs: DataFrame, folder: str, columns: Sequence[str] = LEAF_COLUMNS) -> DataFrame:
@@ -113,7 +115,7 @@ class Manifest:
         groups = self.trees.count()
         up, place = _parent(0, groups)
         runs.select(
-            _name(F.col("tree"), 0, F.col("run")).alias("start"),
+            _name(0, F.col("tree"), F.col("run")).alias("start"),
             "tree",
             "members",
             F.expr(f"transform(members, (m, i) -> case when m.now is null then null when n = 1 then m.now else {folded} end)").alias("folds"),
@@ -121,7 +123,7 @@ class Manifest:
             place.alias("place"),
         ).write.parquet(starts_path)
         starts = spark.read.parquet(starts_path)
-        arrived = _climb(starts, self.nodes, os.path.join(folder, "climbed")).withColumnRenamed("start", "arrived")
+        arrived = _climb_to_root(starts, self.nodes, folder).withColumnRenamed("start", "arrived")
 
         own = siblings.format(own="''")
         rows = (
@@ -132,7 +134,7 @@ class Manifest:
                 "tree",
                 "member.doc_id as doc_id",
                 "member.leaf as leaf",
-                f"sha2(concat(array_join({own}, ''), siblings), 256) as proof_sha256",
+                f"sha2(concat(array_join({own}, ''), lower(hex(siblings))), 256) as proof_sha256",
                 "folds[i] as folded_root",
             )
         )
@@ -143,36 +145,36 @@ class Manifest:
         )
 
 
-def _parent(level: int, groups: int) -> tuple[Column, Column]:
-    """The node above ``run`` of a tree with ``n`` nodes at ``level``, and the place in it.
+def _parent(height: int, groups: int) -> tuple[Column, Column]:
+    """The node above ``run`` of a tree with ``n`` nodes below ``height``, and the place in it.
 
     Above the last node of a group's tree lies the tree over all ``groups``;
     the root has no parent.
     """
     tree, run = F.col("tree"), F.col("run")
     last, above = F.col("n") <= FANOUT, F.lit(_TOP).cast("long")
-    top = F.when((tree != _TOP) & (F.lit(groups) > 1), _name(above, 0, _run(tree)))
-    up = F.when(last, top).otherwise(_name(tree, level + 1, _run(run)))
+    top = F.when((tree != _TOP) & (F.lit(groups) > 1), _name(_TOP_HEIGHT, above, _run(tree)))
+    up = F.when(last, top).otherwise(_name(height + 1, tree, _run(run)))
     return up, F.when(last, F.pmod(tree, F.lit(FANOUT))).otherwise(F.pmod(run, F.lit(FANOUT))).cast("int")
 
 
-def _build(nodes: DataFrame, longest: int, groups: int, path: str) -> DataFrame:
-    """Append the inner nodes above ``nodes`` (tree, n, position, digest) to ``path``,
-    level by level; returns each tree's root (tree, digest).
+def _build(nodes: DataFrame, longest: int, groups: int, path: str, height: int = 0) -> DataFrame:
+    """Add the inner nodes above ``nodes`` (tree, n, position, digest) to ``path``,
+    from ``height`` up; returns each tree's root (tree, digest).
 
     ``longest`` is the largest number of nodes in a tree.  A node row has its
     name, that of its parent, its place there and the hashes of its children.
     """
-    spark, level = nodes.sparkSession, 0
+    spark = nodes.sparkSession
     roots = nodes.filter("n = 1").select("tree", "digest")
-    while longest > 1 or level == 0:
-        up, place = _parent(level, groups)
+    while True:
+        up, place = _parent(height, groups)
         runs = nodes.filter("n > 1").groupBy("tree", "n", _run(F.col("position")).alias("run"))
         children = F.transform(F.sort_array(F.collect_list(F.struct("position", "digest"))), lambda c: c["digest"])
         named = runs.agg(children.alias("children")).select(
-            _name(F.col("tree"), level, F.col("run")).alias("node"), up.alias("parent"), place.alias("place"), "children", "tree", "n", "run"
+            _name(height, F.col("tree"), F.col("run")).alias("node"), up.alias("parent"), place.alias("place"), "children", "tree", "n", "run"
         )
-        written = os.path.join(path, f"height={level}")
+        written = os.path.join(path, f"height={height}")
         named.write.parquet(written)
         nodes = spark.read.parquet(written).select(
             "tree",
@@ -181,55 +183,48 @@ def _build(nodes: DataFrame, longest: int, groups: int, path: str) -> DataFrame:
             F.sha2(F.array_join("children", ""), 256).alias("digest"),
         )
         roots = roots.unionByName(nodes.filter("n = 1").select("tree", "digest"))
-        longest, level = -(-longest // FANOUT), level + 1
-    return roots
+        longest, height = -(-longest // FANOUT), height + 1
+        if longest <= 1:
+            return roots
 
 
-def _near_root(nodes: DataFrame) -> Column:
-    """Whether a node is at one of the heights next to the root that may be broadcast."""
-    heights = nodes.groupBy("part", "height").count().collect()
-    near, room = F.lit(False), BROADCAST_NODES
-    for row in sorted(heights, key=lambda r: (r["part"] != "top", -r["height"])):
-        room -= row["count"]
-        if room < 0:
-            break
-        near = near | ((F.col("part") == row["part"]) & (F.col("height") == row["height"]))
-    return near
-
-
-def _climb(starts: DataFrame, nodes: DataFrame, path: str) -> DataFrame:
+def _climb_to_root(starts: DataFrame, nodes: DataFrame, folder: str) -> DataFrame:
     """Climb from all ``starts`` (start, folds, up, place) to the root.
 
-    Writes to ``path`` and returns start, folds (one root for each leaf) and
-    siblings (all hashes beside the way, from below to above, left to right).
+    Returns start, folds (one root for each leaf) and siblings (the bytes of all
+    hashes beside the way, from below to above, left to right).
     """
-    spark, near = starts.sparkSession, _near_root(nodes)
-    before, after = "array_join(slice(children, 1, at), '')", "array_join(slice(children, at + 2, size(children)), '')"
-    # Rows that have met their node near the root get keys of their own in the
-    # second join, so they do not gather in one task.
+    room, near = BROADCAST_NODES, 2 * _TOP_HEIGHT
+    for height, count in sorted(((r["height"], r["count"]) for r in nodes.groupBy("height").count().collect()), reverse=True):
+        room -= count
+        if room < 0:
+            break
+        near = height
+    low = starts.select("start", "folds", "up", "place", F.unhex(F.lit("")).alias("siblings"))
+    if near > 1:  # no row looks for a node at height 0, where all begin
+        low = _climb(low, nodes.filter((F.col("height") > 0) & (F.col("height") < near)), near, os.path.join(folder, "climbed_low"))
+    return _climb(low, F.broadcast(nodes.filter(F.col("height") >= near)), 2 * _TOP_HEIGHT, os.path.join(folder, "climbed"))
+
+
+def _climb(starts: DataFrame, nodes: DataFrame, height: int, path: str) -> DataFrame:
+    """Climb through ``nodes`` until the next one is at ``height`` or there is none;
+    the rows are written to ``path``, a new folder, and read back."""
+    spark = starts.sparkSession
+    before, after = "array_join(slice(n.children, 1, c.place), '')", "array_join(slice(n.children, c.place + 2, size(n.children)), '')"
     query = f"""
         with recursive climb (start, folds, up, place, siblings) as (
-            select start, folds, up, place, '' from {{starts}}
+            select start, folds, up, place, siblings from {{starts}}
             union all
-            select start, transform(folds, f -> sha2(concat({before}, f, {after}), 256)), parent, place,
-                   concat(siblings, {before}, {after})
-            from (
-                select /*+ broadcast(near) */ c.start, c.folds, c.siblings, c.place as at,
-                       coalesce(near.children, far.children) as children,
-                       if(near.node is null, far.parent, near.parent) as parent,
-                       if(near.node is null, far.place, near.place) as place
-                from climb c
-                left join {{near}} near on near.node = c.up
-                left join {{far}} far on far.node = if(near.node is null, c.up, concat('from ', c.start))
-                where c.up is not null
-            )
+            select c.start, transform(c.folds, f -> sha2(concat({before}, f, {after}), 256)), n.parent, n.place,
+                   concat(c.siblings, unhex({before}), unhex({after}))
+            from climb c join {{nodes}} n on n.node = c.up
         )
-        select start, folds, siblings from climb where up is null
+        select * from climb where up is null or cast(split_part(up, '/', 1) as int) >= {height}
     """
     limit = spark.conf.get(_ROW_LIMIT, None)
     spark.conf.set(_ROW_LIMIT, -1)
     try:
-        spark.sql(query, starts=starts.select("start", "folds", "up", "place"), near=nodes.filter(near), far=nodes.filter(~near)).write.parquet(path)
+        spark.sql(query, starts=starts, nodes=nodes).write.parquet(path)
     finally:
         spark.conf.unset(_ROW_LIMIT) if limit is None else spark.conf.set(_ROW_LIMIT, limit)
     return spark.read.parquet(path)

@@ -17,7 +17,8 @@ def with_positions(df: DataFrame, groups: Sequence[str], order: Sequence[Column]
     by ranges, numbers them within each range and writes them to ``path`` (a new
     folder shared by all executors); a row's place is its number in its range
     plus the rows of its group in earlier ranges.  Rows that tie get places in
-    any order.  Null is a group of its own.
+    any order.  Null is a group of its own.  Finding the ranges reads ``df`` once
+    more, so it should be a written table or cheap to compute.
     """
     line, part, first, ahead = (free_name(df, n) for n in ("line", "part", "first", "ahead"))
     keys = [*[F.col(g) for g in groups], *order]
