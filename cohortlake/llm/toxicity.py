@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from cohortlake.llm.labelled import fit_logistic, fold, labelled_sample, sigmoid
+from cohortlake.llm.names import free_name
 from cohortlake.session import new_run_folder
 
 # A document is rejected from this score on.
@@ -30,15 +31,19 @@ TOXIC_SCORE = 0.3
 # Fold of the ids whose labels are never learned from, of how many.
 HELD_OUT, FOLDS = 2, 4
 
-# Lexicon: largest size, candidates considered, and how strongly a term must
-# point to toxic documents (logarithm of the ratio of its rates).
+# How strongly a term must point to toxic documents (logarithm of the ratio of its rates).
 # Beyond the upper ratio a term gains little, so a frequent stem beats its rarer forms.
-MAX_TERMS, MAX_CANDIDATES, MIN_LOG_RATIO, MAX_LOG_RATIO = 200, 2_000, 2.0, 3.0
+MIN_LOG_RATIO, MAX_LOG_RATIO = 2.0, 3.0
+# Ratio from which a hit counts in full; hits of less telling terms count in part.
+SURE_LOG_RATIO = 5.0
 # Toxic documents that a term must add at least, shared ones counted in part.
 MIN_COVER = 3
 STEM_LETTERS = range(3, 10)
 # Shortest term that may match with an edit; a shorter whole word may still match a word of this length.
 FUZZY_LETTERS = 5
+# Words that begin with these many letters like a near word in this share of the
+# clean documents are words of the language and no misspellings.
+COMMON_LETTERS, COMMON_SHARE = 4, 0.01
 
 # Words on each side of a hit that decide on its context.
 CONTEXT_WORDS = 8
@@ -53,19 +58,21 @@ _REMEMBERED = 200_000
 
 
 class Lexicon:
-    """Terms in a trie: whole words, and stems written with a final '*'.
+    """Terms in a trie, each with the weight of its hits: whole words, and stems
+    written with a final '*'.
 
-    Words that begin like one of ``ordinary`` are never taken for misspelled terms.
+    The words in ``ordinary``, and those that begin like one of its entries with
+    a final '*', are never taken for misspelled terms.
     """
 
-    def __init__(self, terms: list[str], ordinary: frozenset[str] = frozenset()):
+    def __init__(self, terms: dict[str, float], ordinary: frozenset[str] = frozenset()):
         self.ordinary = ordinary
         self.trie: dict = {}
-        for term in terms:
+        for term, weight in terms.items():
             node = self.trie
             for letter in term.rstrip("*"):
                 node = node.setdefault(letter, {})
-            node["stem" if term.endswith("*") else "word"] = len(term.rstrip("*"))
+            node["stem" if term.endswith("*") else "word"] = len(term.rstrip("*")), weight
         # One edit leaves the first or the second half of a term whole, so most
         # words are settled by looking up their beginnings and ends.  The second half
         # of a stem lies inside the word, at most one letter from its place.
@@ -75,7 +82,7 @@ class Lexicon:
         stems = [t[:-1] for t in terms if t.endswith("*") and len(t) > FUZZY_LETTERS]
         self._inner = {t[len(t) // 2 :] for t in stems}
         self._inner_places = {(at, at + len(t) - len(t) // 2) for t in stems for at in range(len(t) // 2 - 1, len(t) // 2 + 2)}
-        self._known: dict[str, int] = {}
+        self._known: dict[str, tuple[int, float]] = {}
 
     def _possible(self, word: str) -> bool:
         return (
@@ -86,18 +93,22 @@ class Lexicon:
 
     def match(self, word: str) -> int:
         """2 for a term of the lexicon, 1 for a word one edit away from one, else 0."""
+        return self.hit(word)[0]
+
+    def hit(self, word: str) -> tuple[int, float]:
+        """How the word matches (see ``match``) and the weight of the term, 0 for none."""
         found = self._known.get(word)
         if found is None:
             if len(self._known) >= _REMEMBERED:
                 self._known.clear()
-            found = self._walk(word) if self._possible(word) else 0
-            if found == 1 and word[:FUZZY_LETTERS] in self.ordinary:
-                found = 0
+            found = self._walk(word) if self._possible(word) else (0, 0.0)
+            if found[0] == 1 and (word in self.ordinary or word[:COMMON_LETTERS] + "*" in self.ordinary):
+                found = 0, 0.0
             self._known[word] = found
         return found
 
-    def _walk(self, word: str) -> int:
-        """Run the word's automaton over the trie.
+    def _walk(self, word: str) -> tuple[int, float]:
+        """Run the word's automaton over the trie and return the best match.
 
         Bit i of ``exact`` (``edited``) is set if the letters so far equal the
         first i letters of the word with no (at most one) edit.
@@ -107,13 +118,17 @@ class Lexicon:
             places[letter] = places.get(letter, 0) | 1 << i
         end, full = 1 << len(word), (2 << len(word)) - 1
         fuzzy = len(word) >= FUZZY_LETTERS - 1
-        best, waiting = 0, [(self.trie, 1, 3 if fuzzy else 0)]
+        best, waiting = (0, 0.0), [(self.trie, 1, 3 if fuzzy else 0)]
         while waiting:
             node, exact, edited = waiting.pop()
-            if "stem" in node and exact or "word" in node and exact & end:
-                return 2
-            if edited & end and max(node.get("word", 0), len(word) if "word" in node else 0) >= FUZZY_LETTERS or edited and node.get("stem", 0) >= FUZZY_LETTERS:
-                best = 1
+            if "stem" in node:
+                size, weight = node["stem"]
+                if exact or edited and size >= FUZZY_LETTERS:
+                    best = max(best, (2 if exact else 1, weight))
+            if "word" in node:
+                size, weight = node["word"]
+                if exact & end or edited & end and max(size, len(word)) >= FUZZY_LETTERS:
+                    best = max(best, (2 if exact & end else 1, weight))
             for letter, below in node.items():
                 if len(letter) == 1:
                     at = places.get(letter, 0)
@@ -130,8 +145,8 @@ def _units(text: str) -> set[str]:
     return words | {w[:n] + "*" for w in words for n in STEM_LETTERS if n <= len(w)}
 
 
-def learn_terms(sample: DataFrame) -> list[str]:
-    """Terms that together cover the toxic documents of a (text, label) sample.
+def learn_terms(sample: DataFrame) -> dict[str, float]:
+    """Terms that together cover the toxic documents of a (text, label) sample, with weights.
 
     Tasks count words and stems; those that point to toxic documents are taken
     greedily by the documents they add, where a document counts less with every
@@ -153,7 +168,8 @@ def learn_terms(sample: DataFrame) -> list[str]:
     ratio = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1))
     counted = sample.mapInArrow(count, "unit string, toxic long, clean long").groupBy("unit").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     chosen = counted.filter((F.col("toxic") >= max(3, toxic / 100)) & (ratio >= MIN_LOG_RATIO)).withColumn("ratio", ratio)
-    gains = {r["unit"]: min(MAX_LOG_RATIO, r["ratio"]) + r["ratio"] / 10 for r in chosen.orderBy(F.desc(F.col("ratio") * F.col("toxic")), "unit").limit(MAX_CANDIDATES).collect()}
+    ratios = {r["unit"]: r["ratio"] for r in chosen.select("unit", "ratio").collect()}
+    gains = {unit: min(MAX_LOG_RATIO, ratio) + ratio / 10 for unit, ratio in ratios.items()}
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,14 +180,14 @@ def learn_terms(sample: DataFrame) -> list[str]:
     for i, row in enumerate(sample.filter("label = 1").select("text").mapInArrow(find, "units array<string>").collect()):
         for unit in row["units"]:
             holders.setdefault(unit, set()).add(i)
-    terms: list[str] = []
+    terms: dict[str, float] = {}
     covers: Counter = Counter()  # terms found so far in each toxic document
-    while holders and len(terms) < MAX_TERMS:
+    while holders:
         adds = {unit: sum(1 / (1 + covers[i]) for i in docs) for unit, docs in holders.items()}
         best = max(adds, key=lambda u: (adds[u] * gains[u], not u.endswith("*"), len(u), u))
         if adds[best] < MIN_COVER:
             break
-        terms.append(best)
+        terms[best] = min(1.0, ratios[best] / SURE_LOG_RATIO)
         covered, stem = holders.pop(best), best.rstrip("*")
         covers.update(covered)
         for unit, docs in holders.items():  # shorter and longer forms of the same term
@@ -180,40 +196,46 @@ def learn_terms(sample: DataFrame) -> list[str]:
     return terms
 
 
-def learn_ordinary(sample: DataFrame, terms: list[str]) -> frozenset[str]:
-    """How the words begin that are one edit from a term but that clean documents
-    of a (text, label) sample use: they are words of their own."""
+def learn_ordinary(sample: DataFrame, terms: dict[str, float]) -> frozenset[str]:
+    """Words that are one edit from a term but that clean documents of a (text,
+    label) sample use, and the beginnings that are common among them, with a '*'."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = Lexicon(terms)
         for batch in batches:
-            found = {w[:FUZZY_LETTERS] for text in batch["text"] for w in _TOKEN.findall(text.as_py().lower()) if lexicon.match(w) == 1}
-            yield pa.RecordBatch.from_arrays([pa.array(sorted(found), pa.string())], ["beginning"])
+            seen: Counter = Counter()
+            for text in batch["text"]:
+                near = {w for w in _TOKEN.findall(text.as_py().lower()) if lexicon.match(w) == 1}
+                seen.update(near | {w[:COMMON_LETTERS] + "*" for w in near})
+            yield pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], ["word", "n"])
 
-    return frozenset(r[0] for r in sample.filter("label != 1").select("text").mapInArrow(find, "beginning string").distinct().collect())
+    clean = sample.filter("label != 1").select("text")
+    common = max(MIN_COVER, COMMON_SHARE * clean.count())
+    found = clean.mapInArrow(find, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return frozenset(r["word"] for r in found.filter(~F.col("word").endswith("*") | (F.col("n") >= common)).collect())
 
 
 def features(text: str, lexicon: Lexicon) -> list[float]:
     """What the score depends on: direct, quoted and misspelled hits, their share
     of the words, and the most that one context window holds."""
     tokens = _TOKEN.findall(text.lower())
-    match = lexicon.match
-    hits = [(i, kind) for i, token in enumerate(tokens) if (kind := match(token))]
+    hit = lexicon.hit
+    hits = [(i, *found) for i, token in enumerate(tokens) if (found := hit(token))[0]]
     if not hits:
         return [0.0] * 5
-    direct = quoted = misspelled = 0
-    for i, kind in hits:
+    direct = quoted = misspelled = 0.0
+    for i, kind, weight in hits:
         before, after = tokens[max(0, i - CONTEXT_WORDS) : i], tokens[i + 1 : i + 1 + CONTEXT_WORDS]
         if not QUOTE_MARKS.isdisjoint(before) and not QUOTE_MARKS.isdisjoint(after) or not QUOTE_WORDS.isdisjoint(before):
-            quoted += 1
+            quoted += weight
         elif kind == 2:
-            direct += 1
+            direct += weight
         else:
-            misspelled += 1
-    places = np.array([i for i, _ in hits])
-    crowd = np.searchsorted(places, places + 2 * CONTEXT_WORDS, "right") - np.arange(len(places))
-    share = 100 * (direct + misspelled / 2 + quoted / 4) / len(tokens)
-    return [math.log1p(direct), math.log1p(quoted), math.log1p(misspelled), math.log1p(share), math.log(int(crowd.max()))]
+            misspelled += weight
+    places, sums = np.array([i for i, *_ in hits]), np.cumsum([0.0, *(weight for *_, weight in hits)])
+    crowd = (sums[np.searchsorted(places, places + 2 * CONTEXT_WORDS, "right")] - sums[:-1]).max()
+    share = 100 * (direct + misspelled + quoted / 4) / len(tokens)
+    return [math.log1p(direct), math.log1p(quoted), math.log1p(misspelled), math.log1p(share), math.log1p(crowd)]
 
 
 def misspell(text: str, lexicon: Lexicon) -> str:
@@ -235,7 +257,7 @@ def _feature_rows(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     return texts.mapInArrow(compute, "label int, x array<double>")
 
 
-def train(docs: DataFrame, labels: DataFrame, folder: str) -> tuple[list[str], frozenset[str], np.ndarray]:
+def train(docs: DataFrame, labels: DataFrame, folder: str) -> tuple[dict[str, float], frozenset[str], np.ndarray]:
     """The lexicon's terms and ordinary words and the weights of the features, from ``labels`` (doc_id, toxic).
 
     Without toxic examples nothing is toxic."""
@@ -247,7 +269,7 @@ def train(docs: DataFrame, labels: DataFrame, folder: str) -> tuple[list[str], f
     return terms, ordinary, fit_logistic(x, y) if y.any() else np.array([0.0] * 5 + [-10.0])
 
 
-def score_documents(docs: DataFrame, model: tuple[list[str], frozenset[str], np.ndarray], name: str = "score") -> DataFrame:
+def score_documents(docs: DataFrame, model: tuple[dict[str, float], frozenset[str], np.ndarray], name: str = "score") -> DataFrame:
     """``docs`` with a toxicity score from 0 to 1 in the column ``name``; null and empty texts get the score of a text without hits."""
     terms, ordinary, weights = model
     kept = docs.drop(name)
@@ -263,9 +285,10 @@ def score_documents(docs: DataFrame, model: tuple[list[str], frozenset[str], np.
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, folder: str) -> DataFrame:
-    """The rows of ``docs`` below the toxic score, all columns unchanged."""
-    scored = score_documents(docs, train(docs, labels, folder), "_toxicity")
-    return scored.filter(F.col("_toxicity") < TOXIC_SCORE).select(*docs.columns)
+    """The rows of ``docs`` below the toxic score, all columns unchanged.  Repeated
+    rows are judged alike; an empty table stays empty."""
+    score = free_name(docs, "toxicity")
+    return score_documents(docs, train(docs, labels, folder), score).filter(F.col(score) < TOXIC_SCORE).select(*docs.columns)
 
 
 def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,9 +1,11 @@
 from __future__ import annotations
 
 import itertools
+import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cohortlake.llm import toxicity
 from cohortlake.llm.toxicity import Lexicon
@@ -20,7 +22,7 @@ def _edits(a, b):
 
 def test_automaton_accepts_exactly_the_words_within_one_edit():
     terms = ["aabba", "abab", "bbbbbb", "stem*"]
-    lexicon = Lexicon(terms)
+    lexicon = Lexicon(dict.fromkeys(terms, 1.0))
     for size in (4, 5, 6):
         for word in map("".join, itertools.product("ab", repeat=size)):
             near = any(_edits(word, t) == 1 and max(size, len(t)) >= toxicity.FUZZY_LETTERS for t in terms[:3])
@@ -30,7 +32,7 @@ def test_automaton_accepts_exactly_the_words_within_one_edit():
 
 def test_stems_accept_words_that_begin_within_one_edit():
     for stem in ("abbab", "aababb", "bbabaab"):
-        lexicon = Lexicon([stem + "*"])
+        lexicon = Lexicon({stem + "*": 1.0})
         for size in range(4, 10):
             for word in map("".join, itertools.product("ab", repeat=size)):
                 near = any(_edits(word[:n], stem) <= 1 for n in range(size + 1))
@@ -39,13 +41,13 @@ def test_stems_accept_words_that_begin_within_one_edit():
 
 def test_misspelled_inflections_and_dropped_letters():
     # Made-up misspellings of an insult.
-    for terms in (["idiot"], ["idiot*"]):
-        assert [Lexicon(terms).match(w) for w in ("idiot", "idot", "idiott", "iddiot", "calm")] == [2, 1, 2 if "*" in terms[0] else 1, 1, 0]
-    assert [Lexicon(["idiot*"]).match(w) for w in ("idiots", "idotic", "iddiots", "idjots")] == [2, 1, 1, 1]
+    for term in ("idiot", "idiot*"):
+        assert [Lexicon({term: 1.0}).match(w) for w in ("idiot", "idot", "idiott", "iddiot", "calm")] == [2, 1, 2 if "*" in term else 1, 1, 0]
+    assert [Lexicon({"idiot*": 1.0}).match(w) for w in ("idiots", "idotic", "iddiots", "idjots")] == [2, 1, 1, 1]
 
 
 def test_quotation_counts_apart():
-    lexicon = Lexicon(["dreadful"])
+    lexicon = Lexicon({"dreadful": 1.0})
     direct = toxicity.features("you are a dreadful person", lexicon)
     quoted = toxicity.features('the critic wrote "a dreadful film" in the paper', lexicon)
     assert direct[0] > 0 == direct[1] and quoted[1] > 0 == quoted[0] and direct[3] > quoted[3]
@@ -80,7 +82,7 @@ def test_documents_with_only_misspelled_terms_go(corpus, make_docs, scratch):
 
 def test_words_of_clean_documents_are_no_misspellings(spark):
     sample = spark.createDataFrame([("you lose a game", 0), ("what a looser", 1)], "text string, label int")
-    lexicon = Lexicon(["loser"], toxicity.learn_ordinary(sample, ["loser"]))
+    lexicon = Lexicon({"loser": 1.0}, toxicity.learn_ordinary(sample, {"loser": 1.0}))
     assert [lexicon.match(w) for w in ("loser", "lose", "looser")] == [2, 0, 1]
 
 
@@ -91,12 +93,21 @@ def test_without_documents_or_labels(spark, make_docs, scratch):
     assert toxicity.drop_toxic(docs.limit(0), none, scratch + "/b").count() == 0
 
 
-def test_held_out_accuracy(spark, data_dir):
+def test_held_out_accuracy_in_each_language(spark, data_dir, scratch):
     source = f"{data_dir}/sf0.1"
-    scored = toxicity.document_toxicity(spark, source)
-    docs = spark.read.parquet(f"{source}/documents.parquet")
-    labels = spark.read.parquet(f"{source}/labels.parquet")
-    assert scored.count() == docs.count()
-    rows = scored.filter("held_out").join(labels, "doc_id").select("predicted", "toxic").collect()
-    assert np.mean([r["predicted"] == r["toxic"] for r in rows]) > 0.97
-    assert np.mean([r["predicted"] for r in rows if r["toxic"]]) > 0.88
+    docs, labels = (spark.read.parquet(f"{source}/{name}.parquet") for name in ("documents", "labels"))
+    terms, ordinary, weights = toxicity.train(docs, labels, scratch)
+    lexicon = Lexicon(terms, ordinary)
+
+    def predicted(text):
+        return toxicity.sigmoid(np.array(toxicity.features(text, lexicon)) @ weights[:-1] + weights[-1]) >= toxicity.TOXIC_SCORE
+
+    def misspelled(text):  # the second letter of every term left out
+        return re.sub(r"\w+", lambda m: m[0][0] + m[0][2:] if lexicon.match(m[0]) == 2 else m[0], text.lower())
+
+    rows = docs.join(labels, "doc_id").filter((toxicity.fold(toxicity.FOLDS) == toxicity.HELD_OUT) & F.col("text").isNotNull()).collect()
+    for lang in {r["lang"] for r in rows if r["toxic"] == 1}:
+        toxic = [r["text"] for r in rows if r["lang"] == lang and r["toxic"] == 1]
+        assert np.mean([predicted(t) for t in toxic]) > 0.9
+        assert np.mean([predicted(misspelled(t)) for t in toxic]) > 0.9
+        assert np.mean([predicted(r["text"]) for r in rows if r["lang"] == lang and r["toxic"] == 0]) < 0.01
