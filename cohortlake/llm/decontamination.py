@@ -1,10 +1,11 @@
 """Find and remove benchmark text in a corpus by shared word windows.
 
 The windows of all benchmark items become a hash set that every task gets
-with the plan.  Documents are scanned once, in place, with built-in
-expressions: a cheap test on a window's first two words, then one on the
-whole window.  Hits are verified word by word in a join with the benchmark's
-windows, so hash collisions never count.
+with the plan.  It is a table of flags of a fixed size, so a large benchmark
+only lets more windows pass it.  Documents are scanned once, in place, with
+built-in expressions: a cheap test on a window's first two words, then one on
+the whole window.  The hashes that pass are joined with the benchmark's, and
+what they find is verified word by word, so hash collisions never count.
 """
 
 from __future__ import annotations
@@ -14,13 +15,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohortlake.llm.names import free_name
 from cohortlake.session import new_run_folder
 
 # Words in a window.
 WINDOW_WORDS = 13
-# Distinct benchmark windows that may travel with the plan as a hash set.  A
-# larger benchmark is matched by the join alone, which Spark then shuffles.
-HASH_SET_WINDOWS = 100_000
+# Slots of the hash set that travels with the plan, one byte each.
+SLOTS = 1 << 20
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # ASCII characters that are neither digits nor lower-case letters, once A-Z are lowered.
@@ -34,7 +35,7 @@ def _words(text):
 
 
 def benchmark_windows(benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
-    """Distinct (window, length, head, item) of the benchmark's (item_id, text) rows.
+    """Distinct (window, length, head, item, hash) of the benchmark's (item_id, text) rows.
 
     An item of fewer than ``size`` words is one window; one without words has none.
     """
@@ -46,30 +47,70 @@ def benchmark_windows(benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFra
         .select(
             F.expr("array_join(slice(words, start, length), ' ')").alias("window"),
             "length",
-            F.expr("xxhash64(words[start - 1], get(words, if(length > 1, start, -1)))").alias("head"),
+            F.expr("xxhash64(words[start - 1], words[if(length > 1, start, start - 1)])").alias("head"),
             "item",
         )
+        .withColumn("hash", F.xxhash64("window"))
         .distinct()
     )
 
 
-def _candidates(windows: DataFrame) -> str:
-    """SQL for the windows of the column ``words`` that may be benchmark windows."""
+def _flags(hashes: DataFrame) -> bytes:
+    """One byte for each of SLOTS slots: 1 if one of the hashes falls into it."""
+    flags = bytearray(SLOTS)
+    for row in hashes.select(F.pmod(hashes.columns[0], F.lit(SLOTS)).cast("int")).distinct().collect():
+        flags[row[0]] = 1
+    return bytes(flags)
+
+
+def _candidates(windows: DataFrame):
+    """The windows of the column ``words`` that may be benchmark windows: start, past and hash."""
     lengths = sorted(r[0] for r in windows.select("length").distinct().collect())
-    known = windows.select("length", "head", F.xxhash64("window").alias("hash")).distinct()
-    rows = known.limit(HASH_SET_WINDOWS + 1).collect()
-    parts = []
-    for n in lengths:
-        starts = f"if(size(words) >= {n}, sequence(0, size(words) - {n}), array())"
-        text = f"array_join(slice(words, i + 1, {n}), ' ')"
-        if len(rows) <= HASH_SET_WINDOWS:
-            heads = ",".join({f"{r['head']}L" for r in rows if r["length"] == n})
-            hashes = ",".join({f"{r['hash']}L" for r in rows if r["length"] == n})
-            second = "words[i + 1]" if n > 1 else "cast(null as string)"
-            starts = f"filter({starts}, i -> xxhash64(words[i], {second}) in ({heads}))"
-            starts = f"filter({starts}, i -> xxhash64({text}) in ({hashes}))"
-        parts.append(f"transform({starts}, i -> struct(i as start, i + {n} as past, {text} as window))")
-    return f"concat({', '.join(parts)})" if parts else "cast(array() as array<struct<start:int,past:int,window:string>>)"
+    heads, wholes = F.lit(_flags(windows.select("head"))), F.lit(_flags(windows.select("hash")))
+    words = F.col("words")
+
+    def flagged(flags, value):
+        return F.substring(flags, (F.pmod(value, F.lit(SLOTS)) + 1).cast("int"), F.lit(1)) == F.lit(b"\x01")
+
+    def of_length(n: int):
+        head = lambda i: F.xxhash64(F.get(words, i), F.get(words, i + int(n > 1)))
+        starts = F.when(F.size(words) >= n, F.sequence(F.lit(0), F.size(words) - n)).otherwise(F.array().cast("array<int>"))
+        hashed = F.transform(
+            F.filter(starts, lambda i: flagged(heads, head(i))),
+            lambda i: F.struct(i.alias("start"), (i + n).alias("past"), F.xxhash64(_window(words, i, n)).alias("hash")),
+        )
+        return F.filter(hashed, lambda w: flagged(wholes, w["hash"]))
+
+    return F.concat(*map(of_length, lengths)) if lengths else F.lit(None).cast("array<struct<start:int,past:int,hash:bigint>>")
+
+
+def _window(words, start, length):
+    return F.array_join(F.slice(words, start + 1, length), " ")
+
+
+def _verified(docs: DataFrame, scanned: DataFrame, windows: DataFrame) -> DataFrame:
+    """The benchmark windows in each distinct text: text_key, start, past and window.
+
+    Candidates are 8-byte hashes until they equal a benchmark window's; only the
+    texts with such a hit are read again, and their windows compared as text.
+    """
+    candidates = scanned.filter(F.size("found") > 0).select("text_key", F.explode("found").alias("hit")).select("text_key", "hit.*").distinct()
+    near = candidates.join(windows.select("hash").distinct(), "hash", "left_semi")
+    places = near.groupBy("text_key").agg(F.collect_list(F.struct("start", "past")).alias("places"))
+    texts = docs.select(_text_key().alias("text_key"), "text").join(near.select("text_key").distinct(), "text_key", "left_semi")
+    hits = (
+        texts.groupBy("text_key")
+        .agg(F.first("text").alias("text"))
+        .join(places, "text_key")
+        .select("text_key", "places", _words(F.col("text")).alias("words"))
+        .select("text_key", F.explode(F.transform("places", lambda p: F.struct(p["start"], p["past"], _window(F.col("words"), p["start"], p["past"] - p["start"]).alias("window")))).alias("hit"))
+        .select("text_key", "hit.*")
+    )
+    return hits.join(windows.select("window").distinct(), "window", "left_semi")
+
+
+def _text_key():
+    return F.md5(F.coalesce("text", F.lit("")))
 
 
 def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, folder: str, size: int = WINDOW_WORDS) -> DataFrame:
@@ -83,23 +124,17 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, folder: str, size
     no rows or no hits.  ``folder`` is a new folder shared by all executors.
     """
     spark = docs.sparkSession
-    windows_path, scanned_path = os.path.join(folder, "windows"), os.path.join(folder, "scanned")
+    windows_path, scanned_path, hits_path = (os.path.join(folder, name) for name in ("windows", "scanned", "hits"))
     benchmark_windows(benchmark, size).write.parquet(windows_path)
     windows = spark.read.parquet(windows_path)
     (
-        docs.select("doc_id", F.md5(F.coalesce("text", F.lit(""))).alias("text_key"), _words(F.col("text")).alias("words"))
-        .select("doc_id", "text_key", F.size("words").cast("long").alias("n_words"), F.expr(_candidates(windows)).alias("found"))
+        docs.select("doc_id", _text_key().alias("text_key"), _words(F.col("text")).alias("words"))
+        .select("doc_id", "text_key", F.size("words").cast("long").alias("n_words"), _candidates(windows).alias("found"))
         .write.parquet(scanned_path)
     )
     scanned = spark.read.parquet(scanned_path)
-
-    hits = (
-        scanned.filter(F.size("found") > 0)
-        .select("text_key", F.explode("found").alias("hit"))
-        .select("text_key", "hit.*")
-        .distinct()
-        .join(windows.select("window").distinct(), "window", "left_semi")
-    )
+    _verified(docs, scanned, windows).write.parquet(hits_path)
+    hits = spark.read.parquet(hits_path)
     before = Window.partitionBy("text_key").orderBy("start", "past").rowsBetween(Window.unboundedPreceding, -1)
     reached = F.coalesce(F.max("past").over(before), F.lit(-1))
     run = Window.partitionBy("text_key").orderBy("start", "past").rowsBetween(Window.unboundedPreceding, 0)
@@ -119,7 +154,7 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, folder: str, size
     )
     columns = ["doc_id", "text_key", "n_words", "n_hit", "items", "spans"]
     touched = scanned.filter(F.size("found") > 0).join(spans.join(items, "text_key"), "text_key", "left")
-    clean = scanned.filter(F.size("found") == 0).select(
+    clean = scanned.filter(F.coalesce(F.size("found"), F.lit(0)) <= 0).select(
         "doc_id", "text_key", "n_words", F.lit(None).cast("long").alias("n_hit"),
         F.lit(None).cast("array<string>").alias("items"), F.lit(None).cast("array<struct<start:int,past:int>>").alias("spans"),
     )
@@ -136,30 +171,31 @@ def is_contaminated():
     return (F.col("n_hit") > 0) & (F.col("n_hit") * 20 >= F.col("n_words"))
 
 
-def _with_overlap(docs: DataFrame, found: DataFrame, condition) -> tuple[DataFrame, DataFrame]:
-    keyed = docs.withColumn("_text_key", F.md5(F.coalesce("text", F.lit(""))))
-    per_text = found.filter(condition).select(F.col("text_key").alias("_text_key"), F.col("spans").alias("_spans"))
-    return keyed, per_text.dropDuplicates(["_text_key"])
+def _with_overlap(docs: DataFrame, found: DataFrame, condition) -> tuple[DataFrame, DataFrame, str, str]:
+    """``docs`` with a text key, the spans of each text that meets the condition, and both columns' names."""
+    key, spans = free_name(docs, "text_key"), free_name(docs, "spans")
+    per_text = found.filter(condition).select(F.col("text_key").alias(key), F.col("spans").alias(spans))
+    return docs.withColumn(key, _text_key()), per_text.dropDuplicates([key]), key, spans
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, folder: str) -> DataFrame:
     """The rows of ``docs``, all columns unchanged, without contaminated documents."""
-    keyed, texts = _with_overlap(docs, find_benchmark_text(docs, benchmark, folder), is_contaminated())
-    return keyed.join(texts, "_text_key", "left_anti").select(*docs.columns)
+    keyed, texts, key, _ = _with_overlap(docs, find_benchmark_text(docs, benchmark, folder), is_contaminated())
+    return keyed.join(texts, key, "left_anti").select(*docs.columns)
 
 
 def remove_spans(docs: DataFrame, benchmark: DataFrame, folder: str) -> DataFrame:
     """``docs`` with every word that lies in a benchmark window cut from ``text``,
     together with the separators after it; other documents stay as they are."""
-    keyed, texts = _with_overlap(docs, find_benchmark_text(docs, benchmark, folder), F.col("n_hit") > 0)
+    keyed, texts, key, spans = _with_overlap(docs, find_benchmark_text(docs, benchmark, folder), F.col("n_hit") > 0)
     word = r"[^\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]"
     other = word.replace("[^", "[")
     cut = F.expr(
         f"concat(regexp_extract(text, '^{other}*', 0), array_join(filter(regexp_extract_all(text, '{word}+{other}*', 0), "
-        "(piece, i) -> not exists(_spans, s -> i >= s.start and i < s.past)), ''))"
+        f"(piece, i) -> not exists({spans}, s -> i >= s.start and i < s.past)), ''))"
     )
-    joined = keyed.join(texts, "_text_key", "left")
-    return joined.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(cut)).select(*docs.columns)
+    joined = keyed.join(texts, key, "left")
+    return joined.withColumn("text", F.when(F.col(spans).isNull(), F.col("text")).otherwise(cut)).select(*docs.columns)
 
 
 def benchmark_overlap(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.llm import binary_fuse
+from cohortlake.llm.names import free_name
 from cohortlake.session import new_run_folder
 
 # Digests in one filter, about; a shard's digests are screened in one task.
@@ -137,11 +138,12 @@ def find_copies(docs: DataFrame, folder: str) -> DataFrame:
 def drop_copies(docs: DataFrame, folder: str) -> DataFrame:
     """One row of ``docs`` for each distinct text, all columns unchanged."""
     path = os.path.join(folder, "decisions")
-    find_copies(docs, folder).filter("kept").select("doc_id", F.unhex("text_sha256").alias("_digest")).distinct().write.parquet(path)
-    stays = docs.sparkSession.read.parquet(path).withColumnRenamed("doc_id", "_keep_id")
-    keyed = docs.withColumn("_digest", F.unhex(F.sha2(normalized(F.col("text")), 256)))
-    kept = keyed.join(stays, (keyed["_digest"] == stays["_digest"]) & keyed["doc_id"].eqNullSafe(stays["_keep_id"]), "left_semi")
-    return kept.dropDuplicates(["_digest"]).select(*docs.columns)
+    find_copies(docs, folder).filter("kept").select(F.col("doc_id").alias("kept_id"), F.unhex("text_sha256").alias("kept_digest")).distinct().write.parquet(path)
+    stays = docs.sparkSession.read.parquet(path)
+    digest = free_name(docs, "digest")
+    keyed = docs.withColumn(digest, F.unhex(F.sha2(normalized(F.col("text")), 256)))
+    kept = keyed.join(stays, (keyed[digest] == stays["kept_digest"]) & keyed["doc_id"].eqNullSafe(stays["kept_id"]), "left_semi")
+    return kept.dropDuplicates([digest]).select(*docs.columns)
 
 
 def document_copies(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -31,18 +31,20 @@ MAX_SAMPLE_PAGES = 2_000
 PAGES_AT_ONCE = 128
 # Log odds that the trees start from, to which the names' odds are added.
 START = 1.0
-# Names whose odds are learned, at most, and the least number of pages with each.
-MAX_NAMES, MIN_NAME_PAGES = 5_000, 3
+# Pages that a name must be on for its odds to be learned.
+MIN_NAME_PAGES = 3
 # Pages that a name's first guess counts for, and the bound of a name's log odds.
 GUESS_PAGES, MAX_NAME_ODDS = 8, 2.0
 
 # Elements whose content is never shown as text.
-HIDDEN = frozenset("head title script style template noscript iframe object svg canvas audio video select textarea math".split())
+HIDDEN = frozenset("head title script style template noscript iframe object svg canvas audio video select textarea annotation annotation-xml".split())
 # Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements inside a line of text; all others begin and end a block.
 INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rb rp rt s samp small span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rb rp rt s samp small span strike strong sub sup time tt u var wbr "
+    # formulas
+    "math semantics mrow mi mn mo ms mtext mspace msup msub msubsup mfrac msqrt mroot munder mover munderover mmultiscripts mstyle mpadded mphantom menclose mtable mtr mtd".split()
 )
 # Elements that are seldom part of an article.
 OTHER_TAGS = frozenset("nav footer aside form button dialog menu".split())
@@ -278,7 +280,7 @@ def learn_names(pages: DataFrame) -> dict[str, float]:
     counted = pages.mapInArrow(count, "name string, other long, content long").groupBy("name").agg(F.sum("other").alias("other"), F.sum("content").alias("content"))
     total = F.col("other") + F.col("content")
     odds = dict(FIRST_ODDS)
-    for r in counted.filter(total >= MIN_NAME_PAGES).orderBy(total.desc(), "name").limit(MAX_NAMES).collect():
+    for r in counted.filter(total >= MIN_NAME_PAGES).collect():
         guess = FIRST_ODDS.get(r["name"], 0.0)
         content, other = r["content"] + (1 if guess < 0 else GUESS_PAGES), r["other"] + (1 if guess > 0 else GUESS_PAGES)
         odds[r["name"]] = max(-MAX_NAME_ODDS, min(MAX_NAME_ODDS, math.log(content / other)))

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from cohortlake.llm.components import connected_components
+from cohortlake.llm.names import free_name
 from cohortlake.session import new_run_folder
 
 SHINGLE_WORDS = 3
@@ -155,12 +156,24 @@ def _link_shards(shards: DataFrame, radius: int) -> DataFrame:
     return dealt.select("choice", "bits", "fingerprint").mapInArrow(link, "a long, b long")
 
 
+def _blocks(count: int, radius: int) -> int:
+    """The fewest blocks with which chance alone fills no shard of ``count`` fingerprints.
+
+    A fingerprint is sent once for each choice of blocks, so its copies grow in
+    small steps with the count.
+    """
+    blocks = radius + 1
+    while blocks < 2 * (radius + 1) and count > SHARD_FINGERPRINTS // 4 << (blocks - radius) * _BITS // blocks:
+        blocks += 1
+    return blocks
+
+
 def near_links(prints: DataFrame, folder: str, radius: int = MAX_DISTANCE) -> DataFrame:
     """Links that connect all distinct ``fingerprint`` values at most ``radius`` bits apart.
 
-    Shards come from radius + 1 blocks.  Members of a crowded shard (many
+    Shards come from radius + 1 blocks or, for many fingerprints, a few more.  Members of a crowded shard (many
     variants of one text) are dealt anew among themselves by twice as many
-    blocks, which loses no neighbours and splits the crowd.
+    blocks as the radius needs, which loses no neighbours and splits the crowd.
     """
     spark = prints.sparkSession
     path = os.path.join(folder, "shards")
@@ -171,7 +184,7 @@ def near_links(prints: DataFrame, folder: str, radius: int = MAX_DISTANCE) -> Da
     def sizes(shards: DataFrame) -> DataFrame:
         return shards.groupBy("choice", "bits").agg(F.count(F.lit(1)).alias("members"))
 
-    dealt(prints, radius + 1).write.parquet(path)
+    dealt(prints, _blocks(prints.count(), radius)).write.parquet(path)
     shards = spark.read.parquet(path)
     usual = sizes(shards).filter(F.col("members").between(2, SHARD_FINGERPRINTS))
     crowded = sizes(shards).filter(F.col("members") > SHARD_FINGERPRINTS)
@@ -209,12 +222,13 @@ def drop_near_duplicates(docs: DataFrame, folder: str, size: int = SHINGLE_WORDS
     """One row of ``docs`` for each group of near duplicates, the one with the
     least id (rows without an id come last); all columns unchanged."""
     path = os.path.join(folder, "kept")
-    first = F.min(F.struct(F.col("doc_id").isNull(), F.col("doc_id").alias("_kept_id"), F.col("text_key").alias("_text_key")))
-    near_duplicates(docs, folder, size, radius).groupBy("component").agg(first.alias("kept")).select("kept._kept_id", "kept._text_key").write.parquet(path)
+    first = F.min(F.struct(F.col("doc_id").isNull(), F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key")))
+    near_duplicates(docs, folder, size, radius).groupBy("component").agg(first.alias("kept")).select("kept.kept_id", "kept.kept_key").write.parquet(path)
     stays = docs.sparkSession.read.parquet(path)
-    keyed = docs.withColumn("_text_key", _text_key())
-    kept = keyed.join(stays, (keyed["_text_key"] == stays["_text_key"]) & keyed["doc_id"].eqNullSafe(stays["_kept_id"]), "left_semi")
-    return kept.dropDuplicates(["doc_id", "_text_key"]).select(*docs.columns)
+    key = free_name(docs, "text_key")
+    keyed = docs.withColumn(key, _text_key())
+    kept = keyed.join(stays, (keyed[key] == stays["kept_key"]) & keyed["doc_id"].eqNullSafe(stays["kept_id"]), "left_semi")
+    return kept.dropDuplicates(["doc_id", key]).select(*docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -59,12 +59,13 @@ def test_small_rows_match_brute_force(spark, make_docs, scratch):
     assert got == brute_force(DOCS, ITEMS)
 
 
-def test_benchmark_beyond_the_hash_set(spark, make_docs, scratch, monkeypatch):
-    monkeypatch.setattr(decontamination, "HASH_SET_WINDOWS", 2)
+def test_a_full_hash_set_only_lets_more_windows_pass(spark, make_docs, scratch, monkeypatch):
+    monkeypatch.setattr(decontamination, "SLOTS", 2)
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
     found = decontamination.find_benchmark_text(make_docs(DOCS), items, scratch).collect()
     expected = brute_force(DOCS, ITEMS)
     assert sorted(r["n_hit"] for r in found) == sorted(k[2] for k in expected.elements())
+    assert dict(spark.read.parquet(f"{scratch}/scanned").dtypes)["found"] == "array<struct<start:int,past:int,hash:bigint>>"
 
 
 def test_removal(spark, make_docs, scratch):

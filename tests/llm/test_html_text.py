@@ -45,6 +45,11 @@ def test_other_parts_of_a_page_go(trees):
     assert html_text.main_texts([_page(body)], trees)[0] == f"Title {PROSE} a&lt;b é cd"
 
 
+def test_formulas_stay_in_their_line(trees):
+    formula = "<math><semantics><mrow><msup><mi>x</mi><mn>2</mn></msup><mo>=</mo><mn>4</mn></mrow><annotation>x^2=4</annotation></semantics></math>"
+    assert html_text.main_texts([_page(f"<div><p>{PROSE} So {formula} holds.</p></div>")], trees) == [f"{PROSE} So x2=4 holds."]
+
+
 def test_ids_of_headings_and_sections_name_no_page_part(trees):
     body = f"<div><h2 id=related-work>Related</h2><p>{PROSE}</p><section id=discussion><h2>Talk</h2><p>{PROSE}</p></section></div>"
     assert html_text.main_texts([_page(body)], trees) == [f"Related {PROSE} Talk {PROSE}"]

@@ -66,6 +66,20 @@ def test_links_join_all_neighbours_in_crowded_and_usual_shards(spark, scratch, m
     assert len({(found[signed[v]], expected[v]) for v in values}) == len(set(expected.values()))
 
 
+def test_copies_grow_in_steps_with_the_count():
+    steps = [simhash._blocks(10**power, 3) for power in range(3, 16)]
+    assert steps[0] == 4 and steps[-1] > 5 and all(b - a in (0, 1) for a, b in zip(steps, steps[1:]))
+
+
+def test_links_from_more_blocks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(simhash, "_blocks", lambda count, radius: 5)
+    values = [0, 7, 7 << 20, 7 << 61, 15, 1 << 40 | 1 << 9]
+    prints = spark.createDataFrame([(v - 2**64 if v >> 63 else v,) for v in values], "fingerprint long")
+    links = {(min(a % 2**64, b % 2**64), max(a % 2**64, b % 2**64)) for a, b in simhash.near_links(prints, scratch).collect()}
+    nodes = connected_components(spark.createDataFrame([(values.index(a), values.index(b)) for a, b in links], "a long, b long"), scratch).collect()
+    assert {r["node"] for r in nodes} == set(range(6)) and {r["component"] for r in nodes} == {0}
+
+
 def test_components_of_a_chain_and_a_star(spark, scratch):
     links = [(i, i + 1) for i in range(60)] + [(1_000, i) for i in range(1_001, 1_200)] + [(5, 5), (7, 6)]
     got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long"), scratch).collect()}
