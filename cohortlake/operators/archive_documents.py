@@ -16,16 +16,23 @@ from cohortlake.operators.dedup import latest_per_key
 from cohortlake.schemas import PROCESSED_GAMES, conform
 
 
+# JSON as the standard has it, without Spark's additions.
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def _listed_games(body: Column) -> Column:
     """The elements of ``games``, or null when the body is not one valid JSON
     object with such an array.
 
-    The JSON parser stops at the end of the first value.  Reading the body as
-    the first element of a two-element array makes text after it an error.
+    The JSON parser stops at the end of the first value.  The body is therefore
+    read once as a member of an object and once as an element of an array, each
+    with a mark behind it: text after the body's end hides one of the marks.
+    Only the games become variants, so a document may be of any length.
     """
-    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]")))
-    alone = F.size(F.try_variant_get(pair, "$", "array<variant>")) == 2
-    return F.when(alone, F.try_variant_get(pair, "$[0].games", "array<variant>"))
+    inside = F.from_json(F.concat(F.lit('{"body":'), body, F.lit(',"end":0}')), "body struct<games array<variant>>, end int", _STRICT)
+    among = F.from_json(F.concat(F.lit("["), body, F.lit(',{"end":0}]')), "array<struct<end int>>", _STRICT)
+    alone = (inside["end"] == 0) & (F.size(among) == 2) & (F.get(among, F.lit(1))["end"] == 0)
+    return F.when(alone, inside["body"]["games"])
 
 
 def parse_archive_documents(documents: DataFrame) -> DataFrame:

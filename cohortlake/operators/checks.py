@@ -11,6 +11,7 @@ so each table is scanned once for them.
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -20,6 +21,7 @@ from pyspark.sql import types as T
 
 from cohortlake.functions import epoch_to_utc, month_start, normalize_username
 from cohortlake.operators.joins import fits_broadcast, lookup_join
+from cohortlake.session import new_run_folder
 
 
 def _keep(df: DataFrame, keep: Sequence[str] | None, col: str | Sequence[str]) -> list[str]:
@@ -86,13 +88,16 @@ def check_relationships(
     shuffled.  Otherwise the offending keys are found on the distinct child
     keys (combined map-side, so a hot key is one row), and the child rows with
     those keys are looked up, a hot key spread by the hash of the kept columns.
+    The offending keys are written to a new run folder, so they are found once.
     """
     columns = _keep(child, keep, col)
     rows = child.filter(F.col(col).isNotNull())
     parents = _distinct_keys(parent, field_, col)
     if fits_broadcast(parents):
         return rows.join(F.broadcast(parents), col, "left_anti").select(*columns)
-    orphans = rows.select(col).distinct().join(parents, col, "left_anti")
+    path = os.path.join(new_run_folder(child.sparkSession, "check_relationships"), "orphans")
+    rows.select(col).distinct().join(parents, col, "left_anti").write.parquet(path)
+    orphans = child.sparkSession.read.parquet(path)
     return lookup_join(rows, orphans, [col], salt_by=columns).select(*columns)
 
 

@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlake.operators import archive_documents, checks, marts, metrics, openings, player_flow
+from cohortlake.operators import archive_documents, checks, marts, metrics, openings, player_flow, unique_players
+from cohortlake.operators import player_survival as survival
+from cohortlake.operators import profile_history as player_history
 from cohortlake.operators.star import STAR_SQL
 from cohortlake.plans import clean_publish, pipeline, quality
 from cohortlake.plans.workspace import Workspace
@@ -138,6 +140,26 @@ def monthly_player_flow(spark: SparkSession, source_dir: str) -> DataFrame:
     return player_flow.monthly_player_flow(ws.table("fact_player_monthly_activity"))
 
 
+def profile_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each player's profile said, and from when to when, written as the profile history."""
+    ws = workspace(spark, source_dir, "profile_history")
+    write_table(player_history.profile_history(ws.landed("profiles")), ws.root, "profile_history")
+    return read_table(spark, ws.root, "profile_history")
+
+
+def player_survival(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of players still playing by months since joining, fair to those not seen in full."""
+    ws = workspace(spark, source_dir, "player_survival")
+    return survival.player_survival(ws.table("fact_player_monthly_activity"), ws.as_of)
+
+
+def unique_players_any_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct players for every span of months, from daily sketches written once."""
+    ws = workspace(spark, source_dir, "unique_players_any_range")
+    write_table(unique_players.daily_player_sketches(ws.table("fact_games")), ws.root, "daily_player_sketches")
+    return unique_players.players_by_month_span(read_table(spark, ws.root, "daily_player_sketches"))
+
+
 # ---------------------------------------------------------------------------
 # Checks.  Each returns its violations; no rows means the check passes.
 
@@ -342,11 +364,6 @@ def _marts(spark: SparkSession, source_dir: str, job: str, *names: str) -> list[
     return [ws.table(n) for n in names]
 
 
-# Marts that the notebook and the chatbot read; the dashboard also shows daily games and the funnel.
-ANSWER_MARTS = ("mart_retention", "mart_player_segments", "mart_time_class_performance")
-DASHBOARD_MARTS = (*ANSWER_MARTS, "mart_daily_games", "mart_growth_funnel")
-
-
 def metric_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Games and mean player rating by colour and rated flag, as the chart builder asks."""
     (fact,) = _marts(spark, source_dir, "metric_query", "fact_games")
@@ -429,18 +446,23 @@ def best_time_control(spark: SparkSession, source_dir: str) -> DataFrame:
     return metrics.best_time_control(perf)
 
 
+def published_marts(spark: SparkSession, source_dir: str, root: str) -> dict[str, DataFrame]:
+    """Publish the marts under ``root``, without the rows that would fail the
+    quality gate, and read the version that readers see: the new one, or the
+    last that passed."""
+    ws = Workspace(spark, source_dir, os.path.join(root, "built"), durable=False)
+    clean_publish.publish_clean_marts(spark, ws, os.path.join(root, "published"), ws.as_of)
+    return pipeline.published_marts(spark, os.path.join(root, "published"))
+
+
 def notebook_mart_analytics(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The notebook's retention curve, segment sizes and time controls by volume."""
-    return metrics.notebook_mart_analytics(
-        dict(zip(ANSWER_MARTS, _marts(spark, source_dir, "notebook_mart_analytics", *ANSWER_MARTS)))
-    )
+    """The notebook's retention curve, segment sizes and time controls by volume, off the published marts."""
+    return metrics.notebook_mart_analytics(published_marts(spark, source_dir, _root(spark, "notebook_mart_analytics")))
 
 
 def chatbot_demo_answers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """English answers to the three demo questions over the marts."""
-    return metrics.chatbot_demo_answers(
-        dict(zip(ANSWER_MARTS, _marts(spark, source_dir, "chatbot_demo_answers", *ANSWER_MARTS)))
-    )
+    """English answers to the three demo questions over the published marts."""
+    return metrics.chatbot_demo_answers(published_marts(spark, source_dir, _root(spark, "chatbot_demo_answers")))
 
 
 METRIC_QUERY_SQL = STAR_SQL + """
@@ -549,9 +571,9 @@ def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dashboard_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Refresh the six dashboard datasets from the marts; one row per dataset."""
-    ws = workspace(spark, source_dir, "dashboard_datasets")
-    counts = pipeline.refresh_dashboard(spark, {name: ws.table(name) for name in DASHBOARD_MARTS}, os.path.join(ws.root, "dashboard"))
+    """Refresh the six dashboard datasets from the published marts; one row per dataset."""
+    root = _root(spark, "dashboard_datasets")
+    counts = pipeline.refresh_dashboard(spark, published_marts(spark, source_dir, root), os.path.join(root, "dashboard"))
     return pipeline._counts(spark, counts, DATASET_COUNTS)
 
 

@@ -28,6 +28,10 @@ JAN, FEB = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
         ('{"games": [{"url": "x/7"}, {"url": "x/7"}, {"url": "x/8"}]}', [7, 8]),
         ('{"games": []} <html>', None),
         ('{"games": []}, {}', None),
+        ('{"games": [{"url": "x/7"}]}, {"a": 1}]', None),
+        ('{"games": [{"url": "x/7"}]}, "b": 1', None),
+        ('{"games": [{"url": "x/7"}]}}', None),
+        ("{'games': []}", None),
         ('{"games": [{"url": "x/7"}', None),
         ('{"games": {"url": "x/7"}}', None),
         ('[{"url": "x/7"}]', None),
@@ -42,6 +46,15 @@ def test_archive_bodies(spark, body, game_ids):
     assert unreadable_documents(parsed).count() == (game_ids is None)
 
 
+def test_a_valid_document_of_any_length_is_read(spark):
+    # Made up: 130 MB, more than one variant value can hold.
+    game = F.lit('{"url": "x/7", "pgn": "' + "m" * 10_000 + '"}')
+    body = F.concat(F.lit('{"games": ['), F.array_join(F.array_repeat(game, 13_000), ","), F.lit("]}"))
+    documents = spark.range(1).select(F.col("id").alias("player_key"), F.lit(JAN).alias("archive_month"), F.lit(dt.datetime(2024, 3, 1)).cast("timestamp_ntz").alias("fetched_at"), body.alias("body"))
+    parsed = parse_archive_documents(documents)
+    assert parsed.agg(F.count(F.lit(1)), F.min("game_id"), F.every("readable")).first()[:] == (13_000, 7, True)
+
+
 def test_latest_copy_of_a_listed_game_wins(spark):
     first, second = dt.datetime(2024, 3, 1), dt.datetime(2024, 3, 2)
     rows = [
