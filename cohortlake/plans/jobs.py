@@ -21,9 +21,10 @@ from cohortlake.operators import player_survival as survival
 from cohortlake.operators import profile_history as player_history
 from cohortlake.operators.star import STAR_SQL
 from cohortlake.plans import clean_publish, pipeline, quality
-from cohortlake.plans.workspace import Workspace
+from cohortlake.plans.workspace import MART_NAMES, Workspace
 from cohortlake.session import apply_job_conf, new_run_folder
 from cohortlake.schemas import PROCESSED_GAMES, STAR
+from cohortlake.sources import publish as pub
 from cohortlake.sources import warehouse as wh
 from cohortlake.sources.landing import read_landed
 from cohortlake.sources.tables import read_table, write_table
@@ -449,10 +450,11 @@ def best_time_control(spark: SparkSession, source_dir: str) -> DataFrame:
 def published_marts(spark: SparkSession, source_dir: str, root: str) -> dict[str, DataFrame]:
     """Publish the marts under ``root``, without the rows that would fail the
     quality gate, and read the version that readers see: the new one, or the
-    last that passed."""
+    last that passed.  As long as none has passed, readers see empty marts."""
     ws = Workspace(spark, source_dir, os.path.join(root, "built"), durable=False)
-    clean_publish.publish_clean_marts(spark, ws, os.path.join(root, "published"), ws.as_of)
-    return pipeline.published_marts(spark, os.path.join(root, "published"))
+    tables, _, _ = clean_publish.publish_clean_marts(spark, ws, os.path.join(root, "published"), ws.as_of)
+    published = pub.published_tables(spark, os.path.join(root, "published"), MART_NAMES)
+    return published or {name: tables[name].limit(0) for name in MART_NAMES}
 
 
 def notebook_mart_analytics(spark: SparkSession, source_dir: str) -> DataFrame:

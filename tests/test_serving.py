@@ -7,7 +7,8 @@ import os
 import pytest
 
 from cohortlake.operators import metrics
-from cohortlake.plans import pipeline
+from cohortlake.operators.checks import Check
+from cohortlake.plans import jobs, pipeline
 from cohortlake.plans.workspace import Workspace
 
 
@@ -72,3 +73,13 @@ def test_chatbot_answers_name_the_query_results(curated):
     change = metrics.retention_change(curated["mart_retention"]).collect()
     if change:
         assert f"{change[0].avg_retention:.3f}" in text and f"{change[-1].avg_retention:.3f}" in text
+
+
+def test_a_failed_gate_leaves_the_published_answers(spark, data_dir, scratch, monkeypatch):
+    answers = lambda source: _rows(metrics.chatbot_demo_answers(jobs.published_marts(spark, os.path.join(data_dir, source), scratch)))
+    first = answers("sf0.001")
+    report, never = pipeline.quality_report, Check("dim_players", "accepted_range", ("followers",), max_value=-1)
+    monkeypatch.setattr(pipeline, "quality_report", lambda tables, as_of, checks: report(tables, as_of, [never]))
+    assert answers("sf0.01") == first
+    monkeypatch.undo()
+    assert answers("sf0.01") != first
