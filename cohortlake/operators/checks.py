@@ -140,7 +140,11 @@ def reconcile_group_counts(summary: DataFrame, fact: DataFrame, key: str, count_
     one side has.  A missing count reads as -1; null keys never match, so a
     null key shows once for each side that has it.  Columns: key,
     ``count_col`` and ``n_fact``."""
-    fact_counts = fact.groupBy(key).agg(F.count(F.lit(1)).alias("n_fact"))
+    return compare_group_counts(summary, fact.groupBy(key).agg(F.count(F.lit(1)).alias("n_fact")), key, count_col)
+
+
+def compare_group_counts(summary: DataFrame, fact_counts: DataFrame, key: str, count_col: str) -> DataFrame:
+    """``reconcile_group_counts`` for a fact already counted by ``key`` (key, n_fact)."""
     joined = summary.select(key, count_col).join(fact_counts, key, "full")
     differs = F.coalesce(F.col(count_col), F.lit(-1)) != F.coalesce(F.col("n_fact"), F.lit(-1))
     return joined.filter(differs).select(key, F.col(count_col).cast("long"), F.col("n_fact").cast("long"))
@@ -149,11 +153,16 @@ def reconcile_group_counts(summary: DataFrame, fact: DataFrame, key: str, count_
 def reconcile_total(summary: DataFrame, fact: DataFrame, count_col: str) -> DataFrame:
     """One row (mart_total, fact_total) when the summary's sum of ``count_col``
     differs from the fact's row count; none when equal or the summary is empty."""
-    # One aggregate over both inputs: summary rows carry their count, fact rows a 1.
+    return compare_total(summary, fact.select(F.lit(1).alias("n_fact")), count_col)
+
+
+def compare_total(summary: DataFrame, fact_counts: DataFrame, count_col: str) -> DataFrame:
+    """``reconcile_total`` for a fact already counted in groups (n_fact)."""
+    # One aggregate over both inputs, each with its counts in a column of its own.
     both = summary.select(F.col(count_col).cast("long").alias("_m"), F.lit(None).cast("long").alias("_f")).unionByName(
-        fact.select(F.lit(None).cast("long").alias("_m"), F.lit(1).cast("long").alias("_f"))
+        fact_counts.select(F.lit(None).cast("long").alias("_m"), F.col("n_fact").cast("long").alias("_f"))
     )
-    totals = both.agg(F.sum("_m").alias("mart_total"), F.count("_f").cast("long").alias("fact_total"))
+    totals = both.agg(F.sum("_m").alias("mart_total"), F.coalesce(F.sum("_f"), F.lit(0)).alias("fact_total"))
     return totals.filter(F.col("mart_total") != F.col("fact_total"))
 
 
@@ -288,7 +297,8 @@ class Check:
     accepted_range, relationships, not_null_proportion, expression,
     not_in_future; a named row check given by ``violation``, a SQL predicate
     that is true for offending rows; or a named table-level check given by
-    ``custom``, a function from the dict of tables to its violations.
+    ``custom``, a function of the dict of tables and of the row counts (column,
+    n_fact) that it asks for in ``counted`` as (table, column), to its violations.
     """
 
     table: str
@@ -302,6 +312,7 @@ class Check:
     parent: tuple[str, str] | None = None
     violation: str | None = None
     custom: object = field(default=None, compare=False)
+    counted: tuple[str, str] | None = None
 
     @property
     def name(self) -> str:
@@ -339,7 +350,55 @@ def _fused_failures(check: Check, df: DataFrame, as_of: dt.date) -> Column:
     raise ValueError(check.kind)
 
 
-def _standalone_failures(check: Check, tables: dict[str, DataFrame]) -> DataFrame:
+def _counted_column(check: Check) -> tuple[str, str] | None:
+    """The table and column whose row counts per value decide the check, if any."""
+    return (check.table, check.columns[0]) if check.kind == "relationships" else check.counted
+
+
+class _Reduced:
+    """Tables reduced in one scan each: row counts per value of some columns, and
+    the results of all count checks."""
+
+    def __init__(self, tables: dict[str, DataFrame], checks: Sequence[Check], as_of: dt.date):
+        self.columns: dict[str, list[str]] = {}
+        for table, column in filter(None, map(_counted_column, checks)):
+            if column not in self.columns.setdefault(table, []):
+                self.columns[table].append(column)
+        for check in checks:  # these count distinct values, which the row counts also give
+            if check.kind == "accepted_values" and check.table in self.columns and check.columns[0] not in self.columns[check.table]:
+                self.columns[check.table].append(check.columns[0])
+        self.tables = {}
+        for table, columns in self.columns.items():
+            df = tables[table]
+            counts = [
+                _fused_failures(c, df, as_of).cast("long").alias(f"_c{i}") for i, c in enumerate(checks) if c.table == table and self.fuses(c)
+            ]
+            sets = df.groupingSets([*([c] for c in columns), []], *columns)
+            path = os.path.join(new_run_folder(df.sparkSession, "run_checks"), table)
+            sets.agg(F.grouping_id().alias("_set"), F.count(F.lit(1)).alias("n_fact"), *counts).write.parquet(path)
+            self.tables[table] = df.sparkSession.read.parquet(path)
+
+    def fuses(self, check: Check) -> bool:
+        """True for checks that are a plain count in their table's aggregate."""
+        if check.kind == "accepted_values" and check.table in self.columns:
+            return False
+        return check.violation is not None or (check.custom is None and check.kind in _FUSED)
+
+    def counts(self, table: str, column: str) -> DataFrame:
+        """(column, n_fact) for each value of the column, null included."""
+        columns = self.columns[table]
+        # The grouping id has a bit for every column, the first one highest, that is not grouped by.
+        own = (1 << len(columns)) - 1 - (1 << (len(columns) - 1 - columns.index(column)))
+        return self.tables[table].filter(F.col("_set") == own).select(column, "n_fact")
+
+    def totals(self, table: str) -> DataFrame | None:
+        """The row with the results of the table's count checks, if it was reduced."""
+        if table not in self.tables:
+            return None
+        return self.tables[table].filter(F.col("_set") == (1 << len(self.columns[table])) - 1)
+
+
+def _standalone_failures(check: Check, tables: dict[str, DataFrame], reduced: _Reduced) -> DataFrame:
     """One-row DataFrame (failures) for a check that is not a plain count."""
     df = tables[check.table]
     if check.kind == "unique":
@@ -349,12 +408,14 @@ def _standalone_failures(check: Check, tables: dict[str, DataFrame]) -> DataFram
     elif check.kind == "relationships":
         col = check.columns[0]
         parent, field_ = check.parent
-        # Count offending rows per distinct key, so hot keys never meet in one task.
-        per_key = df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_rows"))
+        per_key = reduced.counts(check.table, col).filter(F.col(col).isNotNull())
         orphans = per_key.join(_parent_keys(tables[parent], field_, col), col, "left_anti")
-        return orphans.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("failures"))
+        return orphans.agg(F.coalesce(F.sum("n_fact"), F.lit(0)).cast("long").alias("failures"))
+    elif check.kind == "accepted_values":
+        col = F.col(check.columns[0])
+        bad = reduced.counts(check.table, check.columns[0]).filter(col.isNotNull() & ~col.isin(*check.values))
     elif check.custom is not None:
-        bad = check.custom(tables)
+        bad = check.custom(tables, reduced.counts(*check.counted) if check.counted else None)
     else:
         raise ValueError(check.kind)
     return bad.agg(F.count(F.lit(1)).cast("long").alias("failures"))
@@ -364,16 +425,18 @@ def run_checks(tables: dict[str, DataFrame], checks: Sequence[Check], as_of: dt.
     """Run a suite; one row per check: table_name, check_name, failures, status.
 
     Rows come in suite order.  Count checks over the same table share one
-    aggregate (one scan of the table); uniqueness, relationship and custom
-    checks are one aggregate each.
+    aggregate.  For tables with relationships or reconciliations it also gives
+    the row counts that decide those, and is written to a new run folder, so such
+    a table is scanned once for everything but uniqueness.
     """
+    reduced = _Reduced(tables, checks, as_of)
     parts: list[DataFrame] = []
     by_table: dict[str, list[tuple[int, Check]]] = {}
     for i, check in enumerate(checks):
-        if check.violation is not None or (check.custom is None and check.kind in _FUSED):
+        if reduced.fuses(check):
             by_table.setdefault(check.table, []).append((i, check))
         else:
-            one = _standalone_failures(check, tables)
+            one = _standalone_failures(check, tables, reduced)
             parts.append(
                 one.select(
                     F.lit(i).alias("_ordinal"),
@@ -384,7 +447,9 @@ def run_checks(tables: dict[str, DataFrame], checks: Sequence[Check], as_of: dt.
             )
     for table, members in by_table.items():
         df = tables[table]
-        agg = df.agg(*[_fused_failures(c, df, as_of).cast("long").alias(f"_c{i}") for i, c in members])
+        agg = reduced.totals(table)
+        if agg is None:
+            agg = df.agg(*[_fused_failures(c, df, as_of).cast("long").alias(f"_c{i}") for i, c in members])
         entries = ", ".join(f"{i}, '{table}', '{c.name}', _c{i}" for i, c in members)
         parts.append(
             agg.selectExpr(f"stack({len(members)}, {entries}) as (_ordinal, table_name, check_name, failures)")

@@ -101,17 +101,19 @@ def default_suite() -> list[Check]:
         Check(
             "mart_daily_games",
             "reconcile_daily_games",
-            custom=lambda t: C.reconcile_group_counts(t["mart_daily_games"], t["fct_games"], "game_date", "games_played"),
+            custom=lambda t, games: C.compare_group_counts(t["mart_daily_games"], games, "game_date", "games_played"),
+            counted=("fct_games", "game_date"),
         ),
         Check(
             "mart_time_class_performance",
             "reconcile_time_class_total",
-            custom=lambda t: C.reconcile_total(t["mart_time_class_performance"], t["fct_games"], "games"),
+            custom=lambda t, games: C.compare_total(t["mart_time_class_performance"], games, "games"),
+            counted=("fct_games", "time_class_key"),
         ),
         Check(
             "mart_player_segments",
             "reconcile_segment_coverage",
-            custom=lambda t: C.reconcile_key_coverage(t["mart_player_segments"], t["dim_players"], "player_key"),
+            custom=lambda t, _: C.reconcile_key_coverage(t["mart_player_segments"], t["dim_players"], "player_key"),
         ),
         Check(
             "fct_games",

@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cohortlake.operators import marts, star
+from cohortlake.plans.quality import quality_report
 from cohortlake.plans.workspace import Workspace
 
 
@@ -54,3 +56,16 @@ def test_quartiles_use_no_single_partition_exchange_over_players(ws):
     assert single, "the bucket offsets are expected to be summed in one small task"
     for i in single:
         assert "HashAggregate" in lines[i + 1] and "_range" in lines[i + 1]
+
+
+def test_quality_report_scans_the_games_once_for_uniqueness_and_once_for_all_else(ws, monkeypatch):
+    games_scans = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("Relation [game_key#")
+    tables, reductions, writer = ws.curated(), [], DataFrameWriter.parquet
+
+    def counted(self, path, *args, **options):
+        reductions.append(games_scans(self._df))
+        return writer(self, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted)
+    report = quality_report(tables, ws.as_of)
+    assert sum(reductions) == 1 and games_scans(report) == 1
