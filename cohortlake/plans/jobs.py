@@ -10,13 +10,14 @@ summary of what it wrote).
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlake.operators import archive_documents, checks, marts, metrics, openings, player_flow, unique_players
+from cohortlake.operators import archive_documents, checks, churn, marts, metrics, openings, player_flow, unique_players
 from cohortlake.operators import player_survival as survival
 from cohortlake.operators import profile_history as player_history
 from cohortlake.operators.star import STAR_SQL
@@ -30,6 +31,10 @@ from cohortlake.sources.landing import read_landed
 from cohortlake.sources.tables import read_table, write_table
 
 
+# The day at which the churn forecast is made; the games of the next 90 days tell how good it was.
+FORECAST_CUT = dt.date(2024, 10, 1)
+
+
 def workspace(spark: SparkSession, source_dir: str, job: str) -> Workspace:
     """A workspace in a fresh run folder for one run of ``job``; a fresh folder
     has nothing to resume, so no step log is kept."""
@@ -154,6 +159,16 @@ def player_survival(spark: SparkSession, source_dir: str) -> DataFrame:
     return survival.player_survival(ws.table("fact_player_monthly_activity"), ws.as_of)
 
 
+def churn_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chance that each active player stops playing, with what happened; how good
+    the forecast was is written beside it."""
+    ws = workspace(spark, source_dir, "churn_forecast")
+    write_table(churn.churn_forecast(ws.table("fact_games"), FORECAST_CUT), ws.root, "churn_forecast")
+    forecast = read_table(spark, ws.root, "churn_forecast")
+    write_table(churn.forecast_quality(forecast), ws.root, "forecast_quality")
+    return forecast
+
+
 def unique_players_any_range(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct players for every span of months, from daily sketches written once."""
     ws = workspace(spark, source_dir, "unique_players_any_range")
