@@ -21,7 +21,7 @@ from cohortlake.operators import archive_documents, checks, churn, marts, metric
 from cohortlake.operators import player_survival as survival
 from cohortlake.operators import profile_history as player_history
 from cohortlake.operators.star import STAR_SQL
-from cohortlake.plans import clean_publish, pipeline, quality
+from cohortlake.plans import backfill, clean_publish, pipeline, quality
 from cohortlake.plans.workspace import MART_NAMES, Workspace
 from cohortlake.session import apply_job_conf, new_run_folder
 from cohortlake.schemas import PROCESSED_GAMES, STAR
@@ -577,6 +577,15 @@ def publish_clean_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def backfill_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the landed raw archives into the processed games and rebuild everything;
+    rows of each curated table before and after."""
+    root = _root(spark, "backfill_history")
+    processed = pipeline.ingest(spark, source_dir, os.path.join(root, "processed"), durable=False)
+    counts = backfill.backfill_history(spark, processed, read_landed(spark, source_dir, "archive_documents"), root)
+    return spark.createDataFrame([(name, *rows) for name, rows in counts.items()], "table_name string, rows_before bigint, rows_after bigint")
+
+
 def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """The whole chain as one restartable job: (published, failed_checks, fact_games)."""
     root = _root(spark, "full_refresh")
