@@ -97,11 +97,10 @@ def _verified(docs: DataFrame, scanned: DataFrame, windows: DataFrame) -> DataFr
     candidates = scanned.filter(F.size("found") > 0).select("text_key", F.explode("found").alias("hit")).select("text_key", "hit.*").distinct()
     near = candidates.join(windows.select("hash").distinct(), "hash", "left_semi")
     places = near.groupBy("text_key").agg(F.collect_list(F.struct("start", "past")).alias("places"))
-    texts = docs.select(_text_key().alias("text_key"), "text").join(near.select("text_key").distinct(), "text_key", "left_semi")
+    # Copies of a text are combined before the shuffle, so they do not gather in one task.
+    texts = docs.select(_text_key().alias("text_key"), "text").groupBy("text_key").agg(F.first("text").alias("text"))
     hits = (
-        texts.groupBy("text_key")
-        .agg(F.first("text").alias("text"))
-        .join(places, "text_key")
+        texts.join(places, "text_key")
         .select("text_key", "places", _words(F.col("text")).alias("words"))
         .select("text_key", F.explode(F.transform("places", lambda p: F.struct(p["start"], p["past"], _window(F.col("words"), p["start"], p["past"] - p["start"]).alias("window")))).alias("hit"))
         .select("text_key", "hit.*")
