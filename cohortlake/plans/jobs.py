@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlake.operators import archive_documents, checks, churn, marts, metrics, openings, player_flow, unique_players
+from cohortlake.operators import player_strength as strength
 from cohortlake.operators import player_survival as survival
 from cohortlake.operators import profile_history as player_history
 from cohortlake.operators.star import STAR_SQL
@@ -169,6 +170,12 @@ def churn_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return forecast
 
 
+def opponent_strength(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All players, opponents included, on one scale by whom they beat."""
+    ws = workspace(spark, source_dir, "opponent_strength")
+    return strength.player_strength(ws.table("processed_games"), ws.root)
+
+
 def unique_players_any_range(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct players for every span of months, from daily sketches written once."""
     ws = workspace(spark, source_dir, "unique_players_any_range")
