@@ -37,10 +37,6 @@ from cohortlake.sources.commits import CommitLog, Markers, is_missing_path
 from cohortlake.sources.tables import read_table, write_table
 from cohortlake.streaming.keyed_table import KeyedTable
 
-# Width of the game-id ranges the processed game table is partitioned by.
-GAME_ID_RANGE = 10_000_000
-# Width of the player-key ranges the processed profile table is partitioned by.
-PLAYER_KEY_RANGE = 10_000_000
 AVAILABLE_NOW = {"availableNow": True}
 
 
@@ -50,17 +46,11 @@ def _job_root(root: str, job: str) -> str:
 
 
 def processed_games_table(spark: SparkSession, root: str) -> KeyedTable:
-    return KeyedTable(
-        spark, os.path.join(root, "processed_games"), PROCESSED_GAMES, ["game_id", "player_key"], "fetched_at",
-        "game_id", GAME_ID_RANGE,
-    )
+    return KeyedTable(spark, os.path.join(root, "processed_games"), PROCESSED_GAMES, ["game_id", "player_key"], "fetched_at")
 
 
 def processed_profiles_table(spark: SparkSession, root: str) -> KeyedTable:
-    return KeyedTable(
-        spark, os.path.join(root, "processed_profiles"), PROCESSED_PROFILES, ["player_key"], "fetched_at",
-        "player_key", PLAYER_KEY_RANGE,
-    )
+    return KeyedTable(spark, os.path.join(root, "processed_profiles"), PROCESSED_PROFILES, ["player_key"], "fetched_at")
 
 
 def _stream(spark: SparkSession, landing_dir: str, schema, max_files: int | None) -> DataFrame:
@@ -179,7 +169,7 @@ def daily_games(
         # The batch is read several times below; keep it (bounded by the batch size).
         rows = star.process_archive_games(batch).persist()
         if not markers.is_set(f"staged-{batch_id}"):
-            replaced = games.rows_for_keys(rows).persist()
+            replaced = games.rows_for_keys(rows, batch_id).persist()
             latest = latest_per_key(rows.unionByName(replaced), ["game_id", "player_key"], "fetched_at")
             delta = (
                 _signed_daily_counts(star.place_games(latest, profiles, small), 1)
@@ -284,7 +274,7 @@ def monthly_activity(
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = star.process_archive_games(batch).persist()
         if not markers.is_set(f"counted-{batch_id}"):
-            replaced = games.rows_for_keys(rows)
+            replaced = games.rows_for_keys(rows, batch_id)
             latest = latest_per_key(rows.unionByName(replaced), ["game_id", "player_key"], "fetched_at")
             counts = signed(latest, 1).unionByName(signed(replaced, -1)).groupBy("player_key", "activity_month").agg(F.sum("games").alias("games"))
             counts.filter("games != 0").join(cohorts, "player_key", "left").write.mode("overwrite").parquet(

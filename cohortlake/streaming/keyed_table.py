@@ -1,13 +1,12 @@
 """A Parquet table kept current by key: the latest row per key wins.
 
-The table is partitioned by a range of one integral key column (for games,
-``game_id div range_width``), a pure function of the key, so every version
-of a key lands in the same partition.  Merging a batch reads only the
-partitions the batch's keys fall in, keeps the latest row per key, writes the
-merged partitions to a staging folder for that batch, and then swaps them in
-with a dynamic partition overwrite.  The staging write is recorded before the
-swap, so a batch replayed after a crash repeats the swap from its staged
-rows instead of merging again: no key is lost or doubled.
+Each merge writes one new folder and changes none.  The folders are merged as
+a binary counter carries: every second batch takes in the folder before it,
+every fourth the two before it, and so on.  So after N batches at most
+log2(N) + 1 folders make up the table, a row is rewritten at most log2(N)
+times however its keys are spread, and which folders count follows from the
+number of finished batches alone.  A batch replayed after a crash reads the
+same folders as before and replaces only its own: no key is lost or doubled.
 """
 
 from __future__ import annotations
@@ -15,92 +14,67 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlake.operators.dedup import latest_per_key
-from cohortlake.sources.commits import Markers, is_missing_path
+from cohortlake.sources.commits import CommitLog
 
-RANGE_COL = "_key_range"
+
+def current_folders(batches: int) -> list[int]:
+    """Batches whose folders make up the table after the first ``batches`` ones."""
+    folders = []
+    while batches:
+        folders.append(batches - 1)
+        batches &= batches - 1
+    return folders
 
 
 class KeyedTable:
-    """Latest row per ``keys`` by ``order_col``, partitioned by ranges of ``range_key``."""
+    """Latest row per ``keys`` by ``order_col``; batches are numbered 0, 1, 2, ..."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        schema: T.StructType,
-        keys: Sequence[str],
-        order_col: str,
-        range_key: str,
-        range_width: int,
-    ):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str], order_col: str):
         self.spark = spark
         self.root = root
         self.schema = schema
         self.keys = list(keys)
         self.order_col = order_col
-        self.range_key = range_key
-        self.range_width = range_width
-        self.data_path = os.path.join(root, "data")
-        self.markers = Markers(spark, root)
-
-    def _with_range(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(RANGE_COL, F.floor(F.col(self.range_key) / F.lit(self.range_width)).cast("long"))
+        self.log = CommitLog(spark, root)
 
-    @property
-    def _stored_schema(self) -> T.StructType:
-        return T.StructType(self.schema.fields + [T.StructField(RANGE_COL, T.LongType())])
+    def _folder(self, batch_id: int) -> str:
+        return os.path.join(self.root, "data", str(batch_id))
 
-    def _stored(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(self._stored_schema).parquet(self.data_path)
-        except AnalysisException as error:
-            if is_missing_path(error):
-                return None
-            raise
+    def _stored(self, folders: Sequence[int]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*map(self._folder, folders))
 
     def read(self) -> DataFrame:
         """The current table (empty when nothing was merged yet)."""
-        stored = self._stored()
-        if stored is None:
-            return self.spark.createDataFrame([], self.schema)
-        return stored.select(*self.schema.fieldNames())
+        records = self.log.records()
+        last = None if records is None else records.agg(F.max(F.col("value").cast("int"))).first()[0]
+        folders = [] if last is None else current_folders(last + 1)
+        stored = self._stored(folders)
+        return stored if len(folders) < 2 else latest_per_key(stored, self.keys, self.order_col)
 
-    def rows_for_keys(self, batch: DataFrame) -> DataFrame:
-        """Current rows whose key occurs in ``batch``, reading only the batch's ranges."""
-        stored = self._stored()
-        if stored is None:
-            return self.spark.createDataFrame([], self.schema)
-        ranges = [r[0] for r in self._with_range(batch).select(RANGE_COL).distinct().collect()]
-        current = stored.filter(F.col(RANGE_COL).isin(ranges)).select(*self.schema.fieldNames())
-        return current.join(batch.select(*self.keys).distinct(), self.keys, "left_semi")
+    def rows_for_keys(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Rows that were current before batch ``batch_id`` and whose key occurs in ``batch``."""
+        stored = self._stored(current_folders(batch_id))
+        if batch_id:
+            # Files are sorted by key: what lies outside the batch's span is not read.
+            first = self.keys[0]
+            low, high = batch.agg(F.min(first), F.max(first)).first()
+            stored = stored.filter(F.col(first).between(low, high))
+        known = stored.join(batch.select(*self.keys).distinct(), self.keys, "left_semi")
+        return latest_per_key(known, self.keys, self.order_col)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Merge ``batch`` (rows of the table's schema); the latest row per key wins."""
-        staged = os.path.join(self.root, "staging", str(batch_id))
-        step = f"staged-{batch_id}"
-        if not self.markers.is_set(step):
-            rows = self._with_range(batch.select(*self.schema.fieldNames()))
-            # The set of touched ranges is bounded by the batch, not the table.
-            ranges = [r[0] for r in rows.select(RANGE_COL).distinct().collect()]
-            if not ranges:
-                return
-            stored = self._stored()
-            if stored is not None and ranges:
-                rows = rows.unionByName(stored.filter(F.col(RANGE_COL).isin(ranges)))
-            merged = latest_per_key(rows, self.keys, self.order_col)
-            # Rebalance by range: one file per touched range, large ranges split by AQE.
-            merged.hint("rebalance", RANGE_COL).write.mode("overwrite").partitionBy(RANGE_COL).parquet(staged)
-            self.markers.set(step)
-        swap = self.spark.read.schema(self._stored_schema).parquet(staged)
-        (
-            swap.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(RANGE_COL)
-            .parquet(self.data_path)
-        )
+        kept = current_folders(batch_id & (batch_id + 1))
+        taken_in = [b for b in current_folders(batch_id) if b not in kept]
+        rows = batch.select(*self.schema.fieldNames())
+        if taken_in:
+            rows = rows.unionByName(self._stored(taken_in))
+        latest_per_key(rows, self.keys, self.order_col).write.mode("overwrite").parquet(self._folder(batch_id))
+        self.log.record("merged", str(batch_id))

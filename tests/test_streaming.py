@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql.types import StructType
+
 from cohortlake.operators import marts, star
 from cohortlake.schemas import LANDED_ARCHIVE_GAMES, LANDED_PROFILES
 from cohortlake.streaming import jobs as streaming
+from cohortlake.streaming.keyed_table import KeyedTable
 
 T = dt.datetime
 
@@ -92,3 +95,22 @@ def test_profile_upsert_latest_fetch_wins(spark, scratch):
     streaming.profile_upsert(spark, landing, scratch, max_files=1)
     got = streaming.processed_profiles_table(spark, scratch).read().collect()
     assert [(r.player_key, r.username, r.title, r.followers) for r in got] == [(10, "ann", "GM", 2)]
+
+
+def test_a_keyed_table_stays_in_few_folders(spark, scratch):
+    schema = StructType.fromDDL("k long, v string, at long")
+    table, latest = KeyedTable(spark, scratch, schema, ["k"], "at"), {}
+    for batch_id in range(7):
+        # Keys far apart, a key that every batch has, and an older copy that lands late.
+        rows = [(batch_id * 10**9, "new", batch_id), (-1, f"v{batch_id}", batch_id), (0, "late", -batch_id)]
+        batch = spark.createDataFrame(rows, schema)
+        before = {r["k"]: tuple(r) for r in table.rows_for_keys(batch, batch_id).collect()}
+        assert before == {k: latest[k] for k, _, _ in rows if k in latest}
+        table.merge(batch, batch_id)
+        if batch_id in (2, 3):
+            table.merge(batch, batch_id)  # replayed after a stop
+        for row in rows:
+            latest[row[0]] = max(latest.get(row[0], row), row, key=lambda r: r[2])
+        assert sorted(map(tuple, table.read().collect())) == sorted(latest.values())
+        folders = {os.path.dirname(f) for f in table.read().inputFiles()}
+        assert len(folders) == (batch_id + 1).bit_count()
