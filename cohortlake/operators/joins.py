@@ -113,10 +113,14 @@ def lookup_join(
 
 
 def _shuffled_join(big, renamed, names, keys, how, null_safe, salt_by, hot_key_rows) -> DataFrame:
-    """Shuffle join on the keys, salting hot keys of ``big`` when ``salt_by`` is given."""
+    """Shuffle join on the keys, salting hot keys of ``big`` when ``salt_by`` is given.
+
+    The hint keeps Spark from broadcasting a lookup side that it takes for small.
+    """
     dim_columns = [c for c in renamed.columns if c not in names.values()]
     hot = hot_keys(big, keys, hot_key_rows) if salt_by else None
     if hot is None:
+        renamed = renamed.hint("merge")
         joined = big.join(renamed, _condition(big, renamed, keys, names, null_safe), how)
         return joined.drop(*names.values()).select(*big.columns, *dim_columns)
 
@@ -143,6 +147,7 @@ def _shuffled_join(big, renamed, names, keys, how, null_safe, salt_by, hot_key_r
         renamed.join(hot_dim, matches(renamed, [names[k] for k in keys], hot_dim, [f"_hotdim_{k}" for k in keys]), "left")
         .withColumn("_lookup_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)))
         .drop("_salts", *[f"_hotdim_{k}" for k in keys])
+        .hint("merge")
     )
     cond = _condition(salted_big, salted_dim, keys, names, null_safe) & (
         salted_big["_salt"] == salted_dim["_lookup_salt"]

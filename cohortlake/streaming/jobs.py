@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortlake.functions import month_offset, month_start, rounded_ratio
 from cohortlake.operators import star
 from cohortlake.operators.dedup import latest_per_key
-from cohortlake.operators.joins import fits_broadcast
+from cohortlake.operators.joins import fits_broadcast, lookup_join
 from cohortlake.schemas import (
     FACT_MONTHLY_ACTIVITY,
     LANDED_ARCHIVE_GAMES,
@@ -38,6 +38,9 @@ from cohortlake.sources.tables import read_table, write_table
 from cohortlake.streaming.keyed_table import KeyedTable
 
 AVAILABLE_NOW = {"availableNow": True}
+# Profiles up to this many rows are broadcast.  Every batch sends them anew, so
+# the limit is far below that of a single join.
+BATCH_BROADCAST_ROWS = 10_000
 
 
 def _job_root(root: str, job: str) -> str:
@@ -149,7 +152,7 @@ def daily_games(
     root = _job_root(root, "daily_games")
     games = processed_games_table(spark, root)
     # The profiles are static for the run: check their size once, not per batch.
-    small = fits_broadcast(star.owner_lookup(profiles))
+    small = fits_broadcast(profiles, BATCH_BROADCAST_ROWS)
     base = os.path.join(root, "daily_state")
     data, markers = os.path.join(base, "data"), Markers(spark, base)
     versions = os.path.join(root, "mart_daily_games", "versions")
@@ -265,7 +268,7 @@ def monthly_activity(
     root = _job_root(root, "monthly_activity")
     games, markers = processed_games_table(spark, root), Markers(spark, root)
     cohorts = profiles.select("player_key", month_start(F.col("joined")).alias("cohort_month"))
-    small = fits_broadcast(star.owner_lookup(profiles))
+    small = fits_broadcast(profiles, BATCH_BROADCAST_ROWS)
 
     def signed(rows: DataFrame, sign: int) -> DataFrame:
         placed = star.place_games(rows, profiles, small).filter(F.col("game_date").isNotNull())
@@ -274,13 +277,13 @@ def monthly_activity(
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = star.process_archive_games(batch).persist()
         if not markers.is_set(f"counted-{batch_id}"):
-            replaced = games.rows_for_keys(rows, batch_id)
+            replaced = games.rows_for_keys(rows, batch_id).persist()
             latest = latest_per_key(rows.unionByName(replaced), ["game_id", "player_key"], "fetched_at")
             counts = signed(latest, 1).unionByName(signed(replaced, -1)).groupBy("player_key", "activity_month").agg(F.sum("games").alias("games"))
-            counts.filter("games != 0").join(cohorts, "player_key", "left").write.mode("overwrite").parquet(
-                os.path.join(root, "activity", f"batch={batch_id}")
-            )
+            dated = lookup_join(counts.filter("games != 0"), cohorts, ["player_key"], "left", small=small)
+            dated.write.mode("overwrite").parquet(os.path.join(root, "activity", f"batch={batch_id}"))
             markers.set(f"counted-{batch_id}")
+            replaced.unpersist()
         games.merge(rows, batch_id)
         rows.unpersist()
 

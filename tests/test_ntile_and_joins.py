@@ -103,3 +103,12 @@ def test_salted_left_join_with_a_hot_null_key(spark, null_safe):
     )
     assert got.columns == ["game_id", "player_key", "tag", "username"]
     assert sorted(map(tuple, got.collect()), key=str) == expected
+
+
+def test_a_lookup_beyond_the_limit_is_not_broadcast(spark, capsys):
+    big, dim = spark.range(50).withColumn("v", F.lit(1)), spark.range(20).withColumn("w", F.lit(2))
+    joined = lookup_join(big, dim, ["id"], "left", small=False)
+    joined.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert joined.count() == 50 and joined.filter("w = 2").count() == 20

@@ -114,3 +114,14 @@ def test_a_keyed_table_stays_in_few_folders(spark, scratch):
         assert sorted(map(tuple, table.read().collect())) == sorted(latest.values())
         folders = {os.path.dirname(f) for f in table.read().inputFiles()}
         assert len(folders) == (batch_id + 1).bit_count()
+
+
+def test_activity_stream_with_more_profiles_than_a_batch_may_broadcast(spark, scratch, monkeypatch):
+    monkeypatch.setattr(streaming, "BATCH_BROADCAST_ROWS", 1)
+    chunks, landing = _games(spark), os.path.join(scratch, "landing")
+    profiles = star.process_profiles(_profiles(spark))
+    _land(spark, chunks, landing)
+    streaming.monthly_activity(spark, landing, profiles, scratch)
+    everything = star.process_archive_games(spark.createDataFrame([r for c in chunks for r in c], LANDED_ARCHIVE_GAMES))
+    expected = star.build_monthly_activity(star.place_games(everything, profiles), profiles)
+    assert _sorted(streaming.current_monthly_activity(spark, scratch)) == _sorted(expected)
