@@ -6,8 +6,10 @@ equals the real one; two extra drawn games against a player of 1500 tie
 everybody to the scale, also players who won or lost every game.
 
 Each step of the solution is a join of the pairs of opponents to the players
-and a grouped sum.  Its result is written to the shared folder, so a lost
-executor costs one step at most, and only a few totals reach the driver.
+and a grouped sum.  The pairs stay cached where their opponents' values are
+sent, so a step shuffles one number per pair and no table passes through the
+driver, only a few totals.  The players are written to the shared folder after
+each step, so a lost executor costs its share of the cached pairs and one step.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 
 from cohortlake.functions import normalize_username, result_bucket
 from cohortlake.operators.dedup import latest_per_key
-from cohortlake.operators.joins import fits_broadcast, lookup_join
+from cohortlake.operators.joins import lookup_join
 from cohortlake.sources.tables import read_table, write_table
 
 START = 1500.0
@@ -30,6 +32,8 @@ SCALE = 400.0
 TOLERANCE = 0.1
 # Steps after which rounding errors, not distance, must be what keeps the solution from settling.
 MAX_STEPS = 100
+# Pairs of opponents that one task handles; a player with more opponents is split into parts.
+TASK_PAIRS = 500_000
 
 
 def expected_score(difference: Column) -> Column:
@@ -71,14 +75,26 @@ def decided_games(games: DataFrame) -> DataFrame:
 
 
 class _Solution:
-    """The players and pairs of one run, and the tables written on the way."""
+    """The players and pairs of one run, and the tables written on the way.
+
+    Players go by number.  Every pair is there from both sides.
+    """
 
     def __init__(self, games: DataFrame, folder: str):
         self.spark, self.folder, self.written = games.sparkSession, folder, 0
-        self.pairs = self.write(games.groupBy("username", "opponent").agg(F.count(F.lit(1)).alias("games"), F.sum("score").alias("score")))
-        totals = self.pairs.groupBy("username").agg(F.sum("games").alias("games"), F.sum("score").alias("score"))
-        self.players = self.write(totals.withColumn("strength", F.lit(START)))
-        self.small = fits_broadcast(self.players)
+        pairs = self.write(games.groupBy("username", "opponent").agg(F.count(F.lit(1)).alias("games"), F.sum("score").alias("score")))
+        totals = pairs.groupBy("username").agg(
+            F.sum("games").alias("games"), F.sum("score").alias("score"), F.ceil(F.count(F.lit(1)) / TASK_PAIRS).cast("int").alias("parts")
+        )
+        self.totals = self.write(totals.withColumn("player", F.monotonically_increasing_id()))
+        for key, other, number, part in (("username", "opponent", "player", "part"), ("opponent", "username", "rival", "rival_part")):
+            numbers = self.totals.select(F.col("username").alias(key), F.col("player").alias(number), "parts")
+            pairs = lookup_join(pairs, numbers, [key], salt_by=[other], small=False)
+            pairs = pairs.withColumn(part, F.pmod(F.xxhash64(other), "parts").cast("int")).drop("parts")
+        self.pairs = self.write(pairs.select("player", "part", "rival", "rival_part", "games"))
+        self.tasks = self.pairs.count() // TASK_PAIRS + 1
+        self.players = self.totals.select("player", "parts", "score", F.lit(START).alias("strength"))
+        self.weighted = None
 
     def write(self, df: DataFrame) -> DataFrame:
         self.written += 1
@@ -86,11 +102,20 @@ class _Solution:
         write_table(df, self.folder, name)
         return read_table(self.spark, self.folder, name, df.schema)
 
-    def look_up(self, pairs: DataFrame, key: str, value: Column, name: str) -> DataFrame:
-        """``pairs`` with a value of the player named in column ``key``."""
-        other = "opponent" if key == "username" else "username"
-        values = self.players.select(F.col("username").alias(key), value.alias(name))
-        return lookup_join(pairs, values, [key], salt_by=[other], small=self.small)
+    def look_up(self, pairs: DataFrame, keys: list[str], value: Column, name: str) -> DataFrame:
+        """``pairs`` with a value of the player whose number and part are in columns ``keys``.
+
+        The hint keeps Spark from sending small tables of players through the driver at every step.
+        """
+        parts = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+        values = self.players.select(F.col("player").alias(keys[0]), parts.alias(keys[1]), value.alias(name))
+        return pairs.join(values.hint("merge"), keys)
+
+    def release(self) -> None:
+        """Drop the cached pairs, if any."""
+        if self.weighted is not None:
+            self.weighted.unpersist()
+            self.weighted = None
 
     def compare(self) -> float:
         """Add to each player the score not explained by the strengths (``missing``)
@@ -100,17 +125,19 @@ class _Solution:
         can only make up for a part of it, so the missing score is at least what
         the two games against START alone miss.  The same holds for too low.
         """
-        pairs = self.look_up(self.pairs, "username", F.col("strength"), "own")
-        pairs = self.look_up(pairs, "opponent", F.col("strength"), "other")
+        self.release()
+        pairs = self.look_up(self.pairs, ["player", "part"], F.col("strength"), "other")
+        pairs = pairs.repartition(self.tasks, "rival", "rival_part")
+        pairs = self.look_up(pairs, ["rival", "rival_part"], F.col("strength"), "own")
         expected = expected_score(F.col("own") - F.col("other"))
-        self.weighted = self.write(
-            pairs.select("username", "opponent", (F.col("games") * expected).alias("expected"), (F.col("games") * _slope(expected)).alias("weight"))
-        )
-        sums = self.weighted.groupBy("username").agg(F.sum("expected").alias("expected"), F.sum("weight").alias("weight"))
+        self.weighted = pairs.select(
+            "player", "rival", "rival_part", (F.col("games") * expected).alias("expected"), (F.col("games") * _slope(expected)).alias("weight")
+        ).persist()
+        sums = self.weighted.groupBy(F.col("rival").alias("player")).agg(F.sum("expected").alias("expected"), F.sum("weight").alias("weight"))
         tie = expected_score(F.col("strength") - START)
         self.players = self.write(
-            self.players.select("username", "games", "score", "strength").join(sums, "username").select(
-                "username", "games", "score", "strength",
+            sums.join(self.players.select("player", "parts", "score", "strength").hint("merge"), "player").select(
+                "player", "parts", "score", "strength",
                 (F.col("score") + 1 - F.col("expected") - 2 * tie).alias("missing"),
                 (F.col("weight") + 2 * _slope(tie)).alias("slope"),
             )
@@ -131,10 +158,10 @@ class _Solution:
         size = first_size = self.players.agg(F.sum(F.col("missing") * guess)).first()[0]
         self.players = self.players.withColumns({"change": F.lit(0.0), "direction": guess})
         while size > 1e-3 * first_size:
-            pulls = self.look_up(self.weighted, "opponent", F.col("direction"), "other").groupBy("username")
+            pulls = self.look_up(self.weighted, ["rival", "rival_part"], F.col("direction"), "other").groupBy("player")
             pulls = pulls.agg(F.sum(F.col("weight") * F.col("other")).alias("pull"))
             effect = F.col("slope") * F.col("direction") - F.col("pull")
-            self.players = self.write(self.players.join(pulls, "username").withColumn("effect", effect).drop("pull"))
+            self.players = self.write(pulls.join(self.players.hint("merge"), "player").withColumn("effect", effect).drop("pull"))
             along, overlap, square = self.players.agg(
                 F.sum(F.col("direction") * F.col("effect")),
                 F.sum(F.col("missing") * F.col("effect") / F.col("slope")),
@@ -162,8 +189,12 @@ def player_strength(games: DataFrame, folder: str) -> DataFrame:
     ``folder`` is a new folder shared by all executors.  Without games there are no rows.
     """
     solution = _Solution(decided_games(games), os.path.join(folder, "player_strength"))
-    for _ in range(MAX_STEPS):
-        if solution.compare() <= TOLERANCE:
-            return solution.players.select("username", "games", "score", "strength")
-        solution.improve()
+    try:
+        for _ in range(MAX_STEPS):
+            if solution.compare() <= TOLERANCE:
+                strengths = solution.players.select("player", "strength")
+                return solution.totals.join(strengths, "player").select("username", "games", "score", "strength")
+            solution.improve()
+    finally:
+        solution.release()
     raise ArithmeticError(f"player strengths did not settle in {MAX_STEPS} steps")

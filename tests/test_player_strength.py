@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlake.operators import joins
+from cohortlake.operators import player_strength as strength
 from cohortlake.operators.player_strength import decided_games, player_strength
 from cohortlake.plans import jobs
+from cohortlake.sources.tables import write_table
 
 COLUMNS = (
     "game_id long, player_key long, fetched_at timestamp_ntz, white_username string, white_result string, "
@@ -78,6 +80,22 @@ def test_strengths_solve_the_equations(spark, scratch, monkeypatch, limits):
     assert found.keys() == exact.keys() and all(abs(found[name] - exact[name]) < 0.1 for name in exact)
 
 
+def test_players_are_shuffled_in_every_step(spark, scratch, monkeypatch):
+    plans = []
+
+    def write(df, root, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write_table(df, root, name)
+
+    monkeypatch.setattr(strength, "write_table", write)
+    monkeypatch.setattr(strength, "TASK_PAIRS", 2, raising=False)  # most players are split into parts
+    games = _games(spark, RESULTS)
+    exact = _exact([tuple(r) for r in decided_games(games).collect()])
+    found = _strengths(games, scratch)
+    assert len(plans) > 5 and not [plan for plan in plans if "Broadcast" in plan]
+    assert found.keys() == exact.keys() and all(abs(found[name] - exact[name]) < 0.1 for name in exact)
+
+
 def test_which_games_count(spark):
     games = _games(spark, [
         (" Ann\t", "win", "BOB", "resigned"), ("ann", "stalemate", "bob", "agreed"), ("ann", "win", "bob", None),
